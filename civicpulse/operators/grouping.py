@@ -52,17 +52,24 @@ def share_of_total(
 ) -> DataFrame:
     """Rows per group with the group's share of ``total`` as a percent string.
 
-    ``total`` defaults to the row count of ``df`` itself. Sorted by count, largest first.
+    ``total`` defaults to the row count of ``df`` itself. Unordered; see :func:`sorted_small`.
     """
     keys = _keys(keys)
     denominator = as_total(total, df)
-    return (
-        group_count(df, keys, count_name)
-        .select(*keys, count_name, format_percent(F.col(count_name) / denominator).alias(percent_name))
-        .orderBy(F.col(count_name).desc(), *[F.col(k).asc_nulls_last() for k in keys])
+    return group_count(df, keys, count_name).select(
+        *keys, count_name, format_percent(F.col(count_name) / denominator).alias(percent_name)
     )
 
 
+def sorted_small(df: DataFrame, *order: Column | str) -> DataFrame:
+    """Order a result known to be small (a report of bounded size) in a single task.
+
+    A global sort would add a range-partitioning shuffle and a sampling job that
+    re-reads its input; for a bounded result, one partition is cheaper.
+    """
+    return df.coalesce(1).orderBy(*order)
+
+
 def top_values(df: DataFrame, col: str, k: int, count_name: str = "count", drop_nulls: bool = False) -> DataFrame:
     """The ``k`` most frequent values of ``col`` with their counts.
 

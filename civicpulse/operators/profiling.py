@@ -52,6 +52,7 @@ def null_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
             "null_count",
             format_percent(F.try_divide(F.col("null_count"), F.col("rows"))).alias("percentage"),
         )
+        .coalesce(1)
         .orderBy(F.col("null_count").desc(), F.col("position").asc())
         .select("column_name", "null_count", "percentage")
     )
@@ -78,6 +79,7 @@ def sparse_columns(
             "null_count",
             format_percent(F.try_divide(F.col("null_count"), F.col("rows"))).alias("percentage"),
         )
+        .coalesce(1)
         .orderBy(F.col("null_count").desc(), F.col("position").asc())
         .select("column_name", "null_count", "percentage")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from civicpulse.functions import day_units, days_from_units, duration_days, format_percent, time_part
 from civicpulse.operators.changes import dedupe_copies, duplicate_keys
 from civicpulse.operators.cleaning import keep_domain
-from civicpulse.operators.grouping import group_count, partition_count, share_in_parent, top_values
+from civicpulse.operators.grouping import group_count, partition_count, share_in_parent, sorted_small, top_values
 from civicpulse.operators.incidents import group_incidents
 from civicpulse.operators.quantiles import approx_quantiles, lower_median
 from civicpulse.operators.ranking import dense_rank_desc, group_mode, rank_within, top_per_group, top_rows_per_group
@@ -47,18 +47,16 @@ def top_complaints_of_top_agencies(raw: DataFrame, k: int = 5, n: int = 5) -> Da
         .select("agency_name")
     )
     chosen = pairs.join(F.broadcast(agencies), pairs["agency_name"].eqNullSafe(agencies["agency_name"]), "left_semi")
-    return top_rows_per_group(
-        chosen, "agency_name", [F.col("count").desc(), F.col("complaint_type").asc_nulls_last()], n
-    ).orderBy(F.col("agency_name").asc_nulls_last(), F.col("count").desc(), F.col("complaint_type").asc_nulls_last())
+    top = top_rows_per_group(chosen, "agency_name", [F.col("count").desc(), F.col("complaint_type").asc_nulls_last()], n)
+    return sorted_small(top, F.col("agency_name").asc_nulls_last(), F.col("count").desc(), F.col("complaint_type").asc_nulls_last())
 
 
 def channel_counts_by_year(raw: DataFrame) -> DataFrame:
     """Requests per creation year and valid channel."""
     valid = keep_domain(raw, "open_data_channel_type", VALID_CHANNELS)
     years = valid.select(time_part("created_date", "year").alias("created_year"), "open_data_channel_type")
-    return group_count(years, ["created_year", "open_data_channel_type"], "count").orderBy(
-        "created_year", F.col("count").desc(), "open_data_channel_type"
-    )
+    counts = group_count(years, ["created_year", "open_data_channel_type"], "count")
+    return sorted_small(counts, "created_year", F.col("count").desc(), "open_data_channel_type")
 
 
 def hotspots(raw: DataFrame, text: str, k: int = 5) -> DataFrame:
@@ -70,15 +68,14 @@ def hotspots(raw: DataFrame, text: str, k: int = 5) -> DataFrame:
     kept = raw.where(F.col("complaint_type").contains(text)).select("borough", "incident_zip")
     long = kept.unpivot([], ["borough", "incident_zip"], "dimension", "value")
     counts = group_count(long, ["dimension", "value"], "count")
-    return top_rows_per_group(counts, "dimension", [F.col("count").desc(), F.col("value").asc_nulls_last()], k).orderBy(
-        "dimension", F.col("count").desc(), F.col("value").asc_nulls_last()
-    )
+    top = top_rows_per_group(counts, "dimension", [F.col("count").desc(), F.col("value").asc_nulls_last()], k)
+    return sorted_small(top, "dimension", F.col("count").desc(), F.col("value").asc_nulls_last())
 
 
 def requests_by_hour(raw: DataFrame) -> DataFrame:
     """Requests per hour of the day of creation."""
     hours = raw.select(time_part("created_date", "hour").alias("hour_of_the_day"))
-    return group_count(hours, "hour_of_the_day", "count").orderBy("hour_of_the_day")
+    return sorted_small(group_count(hours, "hour_of_the_day", "count"), "hour_of_the_day")
 
 
 def mean_resolution(raw: DataFrame) -> DataFrame:
@@ -87,7 +84,6 @@ def mean_resolution(raw: DataFrame) -> DataFrame:
     return (
         rows.groupBy("agency")
         .agg(F.avg(duration_days("created_date", "closed_date")).alias("avg_resolution_time_in_days"))
-        .orderBy(F.col("avg_resolution_time_in_days").desc())
     )
 
 
@@ -123,9 +119,7 @@ def complaint_share_in_borough(raw: DataFrame) -> DataFrame:
 def agency_volume_rank(raw: DataFrame) -> DataFrame:
     """Agency names by request volume with a dense rank (1 = most)."""
     counts = group_count(raw, "agency_name", "requests")
-    return dense_rank_desc(counts, "requests", "volume_rank").select("agency_name", "requests", "volume_rank").orderBy(
-        "volume_rank", "agency_name"
-    )
+    return dense_rank_desc(counts, "requests", "volume_rank").select("agency_name", "requests", "volume_rank")
 
 
 def complaint_rank_in_agency(raw: DataFrame) -> DataFrame:
@@ -257,7 +251,6 @@ def daily_request_counts(raw: DataFrame) -> DataFrame:
     return (
         raw.groupBy(F.to_date("created_date").alias("day"))
         .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") == CLOSED).alias("closed_requests"))
-        .orderBy("day")
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions import format_percent, time_part
 from civicpulse.operators.cleaning import exclude_containing, exclude_sentinel
-from civicpulse.operators.grouping import as_total, group_count, share_in_parent, share_of_total
+from civicpulse.operators.grouping import as_total, group_count, share_in_parent, share_of_total, sorted_small
 from civicpulse.operators.ranking import group_mode, keep_top_dense, top_per_group
 from civicpulse.operators.stats import rounded_resolution_stats, slowest
 from civicpulse.schema import CLOSED, UNSPECIFIED
@@ -23,7 +23,8 @@ Total = int | float | Column | DataFrame | None
 
 def top_agencies(df: DataFrame, total: Total = None, k: int = 10) -> DataFrame:
     """The ``k`` agency names with the most requests and their share of ``total``."""
-    return share_of_total(df, "agency_name", total).limit(k)
+    shares = share_of_total(df, "agency_name", total)
+    return shares.orderBy(F.col("count_service_requests").desc(), F.col("agency_name").asc_nulls_last()).limit(k)
 
 
 def agency_top_complaints(df: DataFrame, k: int = 5, n: int = 3) -> DataFrame:
@@ -33,13 +34,15 @@ def agency_top_complaints(df: DataFrame, k: int = 5, n: int = 3) -> DataFrame:
         df, "agency_name", "complaint_type", "count_sr_by_agency", "count_sr_by_agency_complaint", None
     )
     kept = top_per_group(keep_top_dense(pairs, "count_sr_by_agency", k), "agency_name", "count_sr_by_agency_complaint", n)
-    return kept.select(
+    out = kept.select(
         "agency_name",
         "complaint_type",
         "count_sr_by_agency",
         "count_sr_by_agency_complaint",
         format_percent(F.col("count_sr_by_agency_complaint") / F.col("count_sr_by_agency")).alias("percentage_in_agency"),
-    ).orderBy(
+    )
+    return sorted_small(
+        out,
         F.col("count_sr_by_agency").desc(),
         F.col("agency_name").asc_nulls_last(),
         F.col("count_sr_by_agency_complaint").desc(),
@@ -49,19 +52,22 @@ def agency_top_complaints(df: DataFrame, k: int = 5, n: int = 3) -> DataFrame:
 
 def borough_share(df: DataFrame, total: Total = None) -> DataFrame:
     """Requests per borough and each borough's share of ``total``."""
-    return share_of_total(df, "borough", total)
+    shares = share_of_total(df, "borough", total)
+    return sorted_small(shares, F.col("count_service_requests").desc(), F.col("borough").asc_nulls_last())
 
 
 def channel_share(df: DataFrame, total: Total = None) -> DataFrame:
     """Requests per submission channel and each channel's share of ``total``."""
-    return share_of_total(df, "open_data_channel_type", total)
+    shares = share_of_total(df, "open_data_channel_type", total)
+    return sorted_small(shares, F.col("count_service_requests").desc(), F.col("open_data_channel_type").asc_nulls_last())
 
 
 def channel_by_year(df: DataFrame) -> DataFrame:
     """Each channel's share of each creation year's requests; empty pairs give no row."""
     years = df.select(time_part("created_date", "year").alias("year"), "open_data_channel_type")
     out = share_in_parent(years, "year", "open_data_channel_type", "count_sr_by_year", "count_sr_by_year_channel")
-    return out.orderBy(
+    return sorted_small(
+        out,
         F.col("year").asc_nulls_last(),
         F.col("count_sr_by_year_channel").desc(),
         F.col("open_data_channel_type").asc_nulls_last(),
@@ -87,7 +93,7 @@ def complaint_hotspots(df: DataFrame, k: int = 5, n: int = 3) -> DataFrame:
     kept = top_per_group(
         keep_top_dense(with_counts, "count_sr_by_complaint", k), "complaint_type", "count_sr_by_complaint_zipcode", n
     )
-    return kept.select(
+    out = kept.select(
         "complaint_type",
         "borough",
         "incident_zip",
@@ -96,7 +102,9 @@ def complaint_hotspots(df: DataFrame, k: int = 5, n: int = 3) -> DataFrame:
         format_percent(F.col("count_sr_by_complaint_zipcode") / F.col("count_sr_by_complaint")).alias(
             "percentage_in_complaint"
         ),
-    ).orderBy(
+    )
+    return sorted_small(
+        out,
         F.col("count_sr_by_complaint").desc(),
         F.col("complaint_type").asc_nulls_last(),
         F.col("count_sr_by_complaint_zipcode").desc(),
@@ -113,16 +121,15 @@ def hourly_top_complaint(df: DataFrame, total: Total = None) -> DataFrame:
     kept = exclude_sentinel(df, ["complaint_type"], UNSPECIFIED)
     hours = kept.select(time_part("created_date", "hour").alias("hour"), "complaint_type")
     pairs = share_in_parent(hours, "hour", "complaint_type", "count_sr_by_hour", "count_sr_by_hour_complaint", None)
-    return (
-        group_mode(pairs, "hour", "count_sr_by_hour_complaint")
-        .select(
+    out = group_mode(pairs, "hour", "count_sr_by_hour_complaint").select(
             "hour",
             F.col("complaint_type").alias("recurrent_complaint_type"),
             "count_sr_by_hour",
             "count_sr_by_hour_complaint",
             format_percent(F.col("count_sr_by_hour") / denominator).alias("percentage_hour"),
-        )
-        .orderBy(F.col("count_sr_by_hour").desc(), F.col("hour").asc(), F.col("recurrent_complaint_type").asc())
+    )
+    return sorted_small(
+        out, F.col("count_sr_by_hour").desc(), F.col("hour").asc(), F.col("recurrent_complaint_type").asc()
     )
 
 
@@ -147,21 +154,18 @@ def monthly_top_complaints(df: DataFrame, total: Total = None, n: int = 3) -> Da
     kept = exclude_sentinel(df, ["complaint_type"], UNSPECIFIED)
     months = kept.select(time_part("created_date", "month").alias("month"), "complaint_type")
     pairs = share_in_parent(months, "month", "complaint_type", "count_sr_by_month", "count_sr_by_month_complaint", None)
-    return (
-        top_per_group(pairs, "month", "count_sr_by_month_complaint", n)
-        .select(
+    out = top_per_group(pairs, "month", "count_sr_by_month_complaint", n).select(
             "month",
             F.col("complaint_type").alias("recurrent_complaint_types"),
             "count_sr_by_month",
             format_percent(F.col("count_sr_by_month") / denominator).alias("percentage_month"),
             "count_sr_by_month_complaint",
             format_percent(F.col("count_sr_by_month_complaint") / F.col("count_sr_by_month")).alias(
-                "percentage_complaint_month"
-            ),
-        )
-        .orderBy(
-            F.col("month").asc(), F.col("count_sr_by_month_complaint").desc(), F.col("recurrent_complaint_types").asc()
-        )
+            "percentage_complaint_month"
+        ),
+    )
+    return sorted_small(
+        out, F.col("month").asc(), F.col("count_sr_by_month_complaint").desc(), F.col("recurrent_complaint_types").asc()
     )
 
 
@@ -172,6 +176,5 @@ def channel_year_rollup(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.grouping_id().alias("_g")
     )
     level = F.when(F.col("_g") == 0, "pair").when(F.col("_g") == 1, "year").otherwise("total")
-    return rolled.select(level.alias("level"), "year", "open_data_channel_type", "requests").orderBy(
-        F.col("year").asc_nulls_last(), F.col("open_data_channel_type").asc_nulls_last()
-    )
+    out = rolled.select(level.alias("level"), "year", "open_data_channel_type", "requests")
+    return sorted_small(out, F.col("year").asc_nulls_last(), F.col("open_data_channel_type").asc_nulls_last())
