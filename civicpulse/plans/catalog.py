@@ -317,6 +317,22 @@ def borough_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     return explore.borough_hour_heatmap(requests_table(spark, folder))
 
 
+def predict_resolution_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolution days predicted for open requests by a model fit on closed ones."""
+    from civicpulse.operators.modeling import fit_resolution_model, predict_open
+
+    raw = requests_table(spark, folder)
+    return predict_open(fit_resolution_model(raw), raw)
+
+
+def location_hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Five k-means clusters of request coordinates per complaint type."""
+    from civicpulse.operators.clustering import kmeans_by_group
+
+    rows = requests_table(spark, folder).where(F.col("complaint_type").isNotNull())
+    return kmeans_by_group(rows, "complaint_type", "x_coordinate", "y_coordinate", k=5, rounds=10)
+
+
 # Reports on the cleaned rows, shares over the raw row count.
 
 
