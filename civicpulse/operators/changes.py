@@ -100,14 +100,27 @@ def duplicate_keys(df: DataFrame, key: str, columns: Sequence[str] | None = None
     """Keys with two or more rows: ``key, copies, identical``.
 
     ``identical`` is true when all the key's rows are equal in ``columns`` (default all),
-    two nulls counting as equal; computed as min == max of the row struct, which is a
-    plain partial aggregate with no distinct step.
+    two nulls counting as equal. Each row is reduced to two independent 64-bit hashes
+    and a key's rows are equal when both hashes have min == max. Only fixed-width
+    values are aggregated, so Spark uses a partial hash aggregate (no sort), and a key
+    with a huge number of copies collapses in the map tasks. Rows that differ are
+    reported identical only if both hashes collide, a chance of about 2^-128.
     """
     columns = list(columns) if columns is not None else df.columns
-    row = F.struct(*[F.col(c) for c in columns])
+    values = [F.col(c) for c in columns]
+    # Spark's hash skips null fields, so the positions of the nulls are hashed too.
+    nulls = F.concat(*[F.when(v.isNull(), F.lit("1")).otherwise(F.lit("0")) for v in values])
+    row = F.struct(*values)
+    first, second = F.xxhash64(F.lit(1), nulls, row), F.xxhash64(F.lit(2), nulls, row)
     return (
         df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min(first).alias("_lo1"),
+            F.max(first).alias("_hi1"),
+            F.min(second).alias("_lo2"),
+            F.max(second).alias("_hi2"),
+        )
         .where(F.col("copies") >= 2)
-        .select(key, "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
+        .select(key, "copies", ((F.col("_lo1") == F.col("_hi1")) & (F.col("_lo2") == F.col("_hi2"))).alias("identical"))
     )

@@ -194,7 +194,19 @@ def test_refresh_prefers_fresh_rows_and_duplicate_keys(spark):
     fresh = requests(spark, [request(unique_key="2", status="Closed"), request(unique_key="3", status="Open")])
     out = {r.unique_key: r.status for r in refresh_snapshot(snap, fresh).collect()}
     assert out == {"1": "Open", "2": "Closed", "3": "Open"}
-    dup = requests(spark, [request(unique_key="1"), request(unique_key="1"), request(unique_key="2"), request(unique_key="2", city="X"), request(unique_key="3")])
-    assert sorted(tuple(r) for r in duplicate_keys(dup, "unique_key").collect()) == [("1", 2, True), ("2", 2, False)]
+    dup = requests(
+        spark,
+        [
+            request(unique_key="1"),
+            request(unique_key="1"),
+            request(unique_key="2"),
+            request(unique_key="2", city="X"),
+            request(unique_key="3"),
+            request(unique_key="4", city="X", landmark=None),
+            request(unique_key="4", city=None, landmark="X"),
+        ],
+    )
+    got = sorted(tuple(r) for r in duplicate_keys(dup, "unique_key").collect())
+    assert got == [("1", 2, True), ("2", 2, False), ("4", 2, False)]
     lk = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 1, "z")], "k string, o int, v string")
     assert sorted(tuple(r) for r in latest_per_key(lk, "k", ["o"]).collect()) == [("a", 2, "y"), ("b", 1, "z")]
