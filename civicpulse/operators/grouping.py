@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from civicpulse.functions import format_percent
 
 # A side of a join is broadcast only when it has been counted and has at most this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS = 200_000
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:

@@ -261,9 +261,11 @@ def open_backlog_by_agency(raw: DataFrame, cutoff: dt.datetime = SNAPSHOT_CUTOFF
     ignored and copies of a key count once.
     """
     c = F.lit(cutoff).cast("timestamp_ntz")
-    rows = dedupe_copies(raw.select("unique_key", "agency_name", "created_date", "closed_date"), "unique_key")
-    open_rows = rows.where((F.col("created_date") < c) & (F.col("closed_date").isNull() | (F.col("closed_date") >= c)))
-    return open_rows.groupBy("agency_name").agg(
+    # Copies of a key are identical, so filtering first and then de-duplicating shuffles less.
+    open_rows = raw.select("unique_key", "agency_name", "created_date", "closed_date").where(
+        (F.col("created_date") < c) & (F.col("closed_date").isNull() | (F.col("closed_date") >= c))
+    )
+    return dedupe_copies(open_rows, "unique_key").groupBy("agency_name").agg(
         F.count(F.lit(1)).alias("open_requests"), F.min("created_date").alias("oldest_open_created")
     )
 
@@ -300,8 +302,11 @@ def resolution_outliers(raw: DataFrame, sigmas: float = 3.0) -> DataFrame:
 def duplicate_complaint_groups(raw: DataFrame, gap_hours: float = 24.0) -> DataFrame:
     """Repeated complaints of one type at one address grouped into incidents."""
     rows = dedupe_copies(
-        raw.select("unique_key", "incident_address", "complaint_type", "created_date"), "unique_key"
-    ).where(F.col("incident_address").isNotNull() & F.col("complaint_type").isNotNull())
+        raw.select("unique_key", "incident_address", "complaint_type", "created_date").where(
+            F.col("incident_address").isNotNull() & F.col("complaint_type").isNotNull()
+        ),
+        "unique_key",
+    )
     return group_incidents(rows, ["incident_address", "complaint_type"], "created_date", gap_hours)
 
 
