@@ -260,7 +260,7 @@ def open_backlog_by_agency(raw: DataFrame, cutoff: dt.datetime = SNAPSHOT_CUTOFF
     Open means created before the cut-off and not closed before it; status is
     ignored and copies of a key count once.
     """
-    c = F.lit(cutoff).cast("timestamp_ntz")
+    c = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     # Copies of a key are identical, so filtering first and then de-duplicating shuffles less.
     open_rows = raw.select("unique_key", "agency_name", "created_date", "closed_date").where(
         (F.col("created_date") < c) & (F.col("closed_date").isNull() | (F.col("closed_date") >= c))

@@ -67,36 +67,41 @@ def new_version_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def _filesystem(spark: SparkSession, path: str):
+    """The Hadoop FileSystem of ``path`` and the path object, for metadata operations."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def publish(df: DataFrame, table_dir: str, *, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``table_dir`` and make it current.
 
     The data goes to ``<table_dir>/version=<id>`` first. Only when that write has
-    finished is a commit marker ``<table_dir>/_commits/<id>`` written, and readers
-    only see committed versions. A run stopped halfway therefore leaves no partial
-    table visible, and the previous version stays readable until the new one commits.
+    finished is an empty commit marker ``<table_dir>/_commits/<id>`` created (an
+    exclusive create), and readers only see committed versions. A run stopped halfway
+    therefore leaves no partial table visible, and the previous version stays readable
+    until the new one commits. Old versions are kept; removing them is left to the
+    table's retention policy.
     """
     version = new_version_id()
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{table_dir}/version={version}")
-    spark = df.sparkSession
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("errorifexists").text(
-        f"{table_dir}/_commits/{version}"
-    )
+    fs, marker = _filesystem(df.sparkSession, f"{table_dir}/_commits/{version}")
+    fs.create(marker, False).close()
     return version
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """The latest committed version of a published table, or None if there is none."""
-    try:
-        commits = spark.read.option("recursiveFileLookup", "true").text(f"{table_dir}/_commits")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    row = commits.agg({"value": "max"}).first()
-    return row[0] if row else None
+    fs, commits = _filesystem(spark, f"{table_dir}/_commits")
+    if not fs.exists(commits):
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(commits)]
+    names = [n for n in names if not n.startswith(".")]
+    return max(names) if names else None
 
 
 def read_published(spark: SparkSession, table_dir: str) -> DataFrame:
