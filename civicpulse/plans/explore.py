@@ -51,6 +51,11 @@ def top_complaints_of_top_agencies(raw: DataFrame, k: int = 5, n: int = 5) -> Da
     return sorted_small(top, F.col("agency_name").asc_nulls_last(), F.col("count").desc(), F.col("complaint_type").asc_nulls_last())
 
 
+def complaints_for_agency(raw: DataFrame, agency_name: str, k: int = 5) -> DataFrame:
+    """The ``k`` most frequent complaint types of one agency name (exact spelling), null included."""
+    return top_values(raw.where(F.col("agency_name") == agency_name), "complaint_type", k)
+
+
 def channel_counts_by_year(raw: DataFrame) -> DataFrame:
     """Requests per creation year and valid channel."""
     valid = keep_domain(raw, "open_data_channel_type", VALID_CHANNELS)
@@ -361,6 +366,7 @@ __all__ = [
     "complaint_rank_in_agency",
     "complaint_share_in_borough",
     "complaint_trend_yoy",
+    "complaints_for_agency",
     "daily_request_counts",
     "duplicate_complaint_groups",
     "duplicate_request_keys",

@@ -25,7 +25,7 @@ from civicpulse.schema import (
     UPDATE_SCHEMA,
     VALID_CHANNELS,
 )
-from civicpulse.sources.exports import parse_export_lines
+from civicpulse.sources.exports import check_export_lines, parse_export_lines, split_checked
 from civicpulse.sources.tables import read_requests, read_table, write_parquet
 from civicpulse.workspace import publish, read_published
 
@@ -185,12 +185,20 @@ def parse_export_table(spark: SparkSession, lines_path: str) -> tuple[DataFrame,
     return parse_export_lines(read_table(spark, lines_path, EXPORT_LINE_SCHEMA))
 
 
+def _checked_exports(spark: SparkSession, lines_path: str) -> DataFrame:
+    return check_export_lines(read_table(spark, lines_path, EXPORT_LINE_SCHEMA)).persist()
+
+
 def convert_export_to_parquet(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
     """Parse export lines, write typed rows to ``<out_dir>/rows`` and invalid lines to
     ``<out_dir>/quarantine`` (both overwritten on rerun); returns the written rows."""
-    rows, quarantine = parse_export_table(spark, lines_path)
-    write_parquet(rows.select(*REQUEST_COLUMN_NAMES), f"{out_dir}/rows")
-    write_parquet(quarantine, f"{out_dir}/quarantine")
+    checked = _checked_exports(spark, lines_path)
+    try:
+        rows, quarantine = split_checked(checked)
+        write_parquet(rows.select(*REQUEST_COLUMN_NAMES), f"{out_dir}/rows")
+        write_parquet(quarantine, f"{out_dir}/quarantine")
+    finally:
+        checked.unpersist()
     return read_requests(spark, f"{out_dir}/rows")
 
 
@@ -206,11 +214,14 @@ def refresh_snapshot_with_exports(spark: SparkSession, snapshot_path: str, lines
     ``<out_dir>/quarantine``; the snapshot is published as a new version of
     ``<out_dir>/snapshot`` that replaces the old one atomically. Returns it.
     """
-    rows, quarantine = parse_export_table(spark, lines_path)
-    write_parquet(quarantine, f"{out_dir}/quarantine")
-    snapshot = dedupe_copies(read_requests(spark, snapshot_path), "unique_key")
-    refreshed = refresh_snapshot(snapshot, latest_export_rows(rows))
-    publish(refreshed, f"{out_dir}/snapshot")
+    checked = _checked_exports(spark, lines_path)
+    try:
+        rows, quarantine = split_checked(checked)
+        write_parquet(quarantine, f"{out_dir}/quarantine")
+        snapshot = dedupe_copies(read_requests(spark, snapshot_path), "unique_key")
+        publish(refresh_snapshot(snapshot, latest_export_rows(rows)), f"{out_dir}/snapshot")
+    finally:
+        checked.unpersist()
     return read_published(spark, f"{out_dir}/snapshot")
 
 

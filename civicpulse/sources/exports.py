@@ -89,8 +89,12 @@ def _strip_one_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - F.lit(1))).otherwise(line)
 
 
-def parse_export_lines(lines: DataFrame, broadcast_headers: bool | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split export lines into typed request rows and quarantined lines.
+def check_export_lines(lines: DataFrame, broadcast_headers: bool | None = None) -> DataFrame:
+    """Type and check every data line; ``_reason`` is null for valid lines.
+
+    Returns the 41 typed request columns plus ``file_name``, ``line_no``, ``line`` and
+    ``_reason``. Use :func:`split_checked` (ideally on a persisted result, since both
+    outputs read it) or :func:`parse_export_lines`.
 
     ``lines`` has ``file_name``, ``line_no`` and ``line``. Returns ``(rows, quarantine)``:
 
@@ -171,11 +175,28 @@ def parse_export_lines(lines: DataFrame, broadcast_headers: bool | None = None)
         .when(~all_of(time_ok), F.lit(REASON_TIME))
         .when(~all_of(number_ok), F.lit(REASON_NUMBER))
     )
-    # Both outputs read the checked lines; persisting them parses each line once
-    # (and keeps the filters below from re-expanding the parse into their conditions).
-    checked = data.select("file_name", "line_no", "line", *typed, reason.alias("_reason")).persist()
+    return data.select("file_name", "line_no", "line", *typed, reason.alias("_reason"))
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(rows, quarantine)`` from checked lines.
+
+    Persist ``checked`` first: both outputs read it, and a persisted input also keeps
+    the filters from re-expanding the whole parse into their conditions.
+    """
     rows = checked.where(F.col("_reason").isNull()).select(*[name for name, _ in REQUEST_COLUMNS], "file_name", "line_no")
     quarantine = checked.where(F.col("_reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("_reason").alias("reason")
     )
     return rows, quarantine
+
+
+def parse_export_lines(lines: DataFrame, broadcast_headers: bool | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split export lines into typed request rows and quarantined lines.
+
+    ``rows`` has the 41 request columns plus ``file_name`` and ``line_no``;
+    ``quarantine`` has ``file_name, line_no, line, reason``. The checked lines behind
+    both are persisted; callers that run long (streams) should use
+    :func:`check_export_lines` and release the cache themselves.
+    """
+    return split_checked(check_export_lines(lines, broadcast_headers).persist())

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicpulse.operators.changes import latest_per_key
 from civicpulse.schema import EXPORT_LINE_SCHEMA, REQUEST_COLUMN_NAMES, REQUEST_SCHEMA
-from civicpulse.sources.exports import parse_export_lines
+from civicpulse.sources.exports import check_export_lines, split_checked
 from civicpulse.streaming.batches import file_stream, read_batches, start, write_batch
 
 _ROW_SCHEMA = T.StructType(
@@ -49,13 +49,13 @@ def start_export_loader(
     lines = file_stream(spark, source, EXPORT_LINE_SCHEMA, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        checked = check_export_lines(batch).persist()
         try:
-            rows, quarantine = parse_export_lines(batch)
+            rows, quarantine = split_checked(checked)
             write_batch(rows, f"{table_dir}/rows", batch_id)
             write_batch(quarantine, f"{table_dir}/quarantine", batch_id)
         finally:
-            batch.unpersist()
+            checked.unpersist()
 
     return start(lines, handle, checkpoint, "append", available_now)
 

@@ -210,3 +210,12 @@ def test_refresh_prefers_fresh_rows_and_duplicate_keys(spark):
     assert got == [("1", 2, True), ("2", 2, False), ("4", 2, False)]
     lk = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 1, "z")], "k string, o int, v string")
     assert sorted(tuple(r) for r in latest_per_key(lk, "k", ["o"]).collect()) == [("a", 2, "y"), ("b", 1, "z")]
+
+
+def test_complaints_for_one_agency(spark):
+    from civicpulse.plans.explore import complaints_for_agency
+
+    rows = [request(unique_key=str(i), agency_name="A", complaint_type=t) for i, t in enumerate(["x", "x", "y", None, "z"])]
+    rows.append(request(unique_key="9", agency_name="a", complaint_type="w"))
+    got = [tuple(r) for r in complaints_for_agency(requests(spark, rows), "A", 3).collect()]
+    assert got == [("x", 2), ("y", 1), ("z", 1)]
