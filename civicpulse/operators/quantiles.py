@@ -33,28 +33,44 @@ def approx_quantiles(
     )
 
 
-def lower_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
+def lower_median(
+    df: DataFrame, keys: Sequence[str], value: str, name: str = "median", bucket_width: float = 1.0
+) -> DataFrame:
     """Exact lower median per group: the smallest ``v`` with at least half the values <= ``v``.
 
-    Values are first counted per (group, value), so copies of a value collapse in the
-    map tasks; the cumulative count then runs over distinct values only.
+    Selection in two levels, so no task ever orders a whole group:
+
+    1. Count values per (group, bucket), ``bucket = floor(value / bucket_width)``, and
+       find the bucket holding rank ``ceil(n / 2)`` with a running sum over the
+       buckets of each group (one row per occupied bucket).
+    2. Only values inside that bucket are counted per distinct value and ranked.
+
+    For durations in days made from whole seconds, a one-day bucket holds at most
+    86,400 distinct values, whatever the size of the group.
     """
     keys = list(keys)
-    counted = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
+    rows = df.where(F.col(value).isNotNull()).select(
+        *keys, F.col(value).alias("_v"), F.floor(F.col(value) / F.lit(bucket_width)).alias("_b")
     )
-    w_all = Window.partitionBy(*keys)
-    w_run = w_all.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.select(
+    buckets = rows.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    in_group = Window.partitionBy(*keys)
+    running = in_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = buckets.select(
         *keys,
-        value,
-        F.sum("_c").over(w_run).alias("_cum"),
-        F.sum("_c").over(w_all).alias("_n"),
+        "_b",
+        "_c",
+        (F.sum("_c").over(running) - F.col("_c")).alias("_before"),
+        F.sum("_c").over(in_group).alias("_n"),
+    )
+    target = F.ceil(F.col("_n") / F.lit(2))
+    chosen = located.where((F.col("_before") < target) & (F.col("_before") + F.col("_c") >= target)).select(
+        *keys, "_b", (target - F.col("_before")).alias("_rank")
     )
-    return (
-        ranked.where(F.col("_cum") * 2 >= F.col("_n"))
-        .groupBy(*keys)
-        .agg(F.min(value).alias(name))
+    inside = rows.join(chosen, [*[rows[k].eqNullSafe(chosen[k]) for k in keys], rows["_b"] == chosen["_b"]], "left_semi")
+    counted = inside.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    counted = counted.join(chosen.drop("_b"), [counted[k].eqNullSafe(chosen[k]) for k in keys]).select(
+        *[counted[k] for k in keys], "_v", "_c", "_rank"
     )
+    within = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.select(*keys, "_v", "_rank", F.sum("_c").over(within).alias("_cum"))
+    return ranked.where(F.col("_cum") >= F.col("_rank")).groupBy(*keys).agg(F.min("_v").alias(name))

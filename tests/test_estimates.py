@@ -112,3 +112,25 @@ def test_model_beats_the_mean_on_held_out_requests(spark):
     predicted = predict_open(model, raw)
     assert predicted.where(F.col("predicted_days") < 0).count() == 0
     assert predicted.count() == raw.where((F.col("status") != "Closed") | F.col("closed_date").isNull()).count()
+
+
+def test_lower_median_matches_sorting(spark):
+    import random
+
+    from civicpulse.operators.quantiles import lower_median
+
+    rnd = random.Random(4)
+    rows = []
+    for g in ["a", "b", None]:
+        for _ in range(rnd.randint(1, 60)):
+            rows.append((g, rnd.randint(-200000, 900000) / 86400))
+    rows.append(("c", None))
+    rows += [("d", 1.5), ("d", 1.5), ("d", 0.25), ("d", 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in lower_median(df, ["g"], "v").collect()}
+    groups: dict = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    want = {g: sorted(vs)[math.ceil(len(vs) / 2) - 1] for g, vs in groups.items()}
+    assert got == want
