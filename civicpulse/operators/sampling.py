@@ -34,8 +34,9 @@ def sample_rows(
 
 
 def with_row_identity(df: DataFrame, file_col: str = "_source_file", row_col: str = "_source_row") -> DataFrame:
-    """Add the source file and the row's index within it (Parquet scans only).
+    """Add the source file name and the row's index within it (Parquet scans only).
 
     Together they identify a row independently of how Spark splits the files.
     """
-    return df.select("*", F.col("_metadata.file_path").alias(file_col), F.col("_metadata.row_index").alias(row_col))
+    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+    return df.select("*", name.alias(file_col), F.col("_metadata.row_index").alias(row_col))

@@ -259,14 +259,14 @@ def exclude_school_agencies(spark: SparkSession, folder: str) -> DataFrame:
 def sample_requests(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """A repeatable ten percent sample of the requests.
 
-    Each row is identified by its source file and position in it, so the sample does
-    not change with the partitioning.
+    Each row is identified by its source file name and position in it, so the sample
+    does not change with the partitioning or with the folder the table sits in.
     """
     raw = requests_table(spark, folder).select(
         "unique_key",
         "created_date",
         "agency_name",
-        F.col("_metadata.file_path").alias("_file"),
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
     return sample_rows(raw, fraction, seed, ["_file", "_row"]).select("unique_key", "created_date", "agency_name")
@@ -415,7 +415,7 @@ def clean_requests(spark: SparkSession, folder: str) -> DataFrame:
 def read_cleaned_padded(spark: SparkSession, folder: str) -> DataFrame:
     """The written cleaned table read back under the full 41-column schema."""
     src = table_path(folder, "service_requests")
-    written = jobs.clean_requests_job(spark, src, job_dir(spark, "clean_requests", src))
+    written = jobs.clean_requests_job(spark, src, job_dir(spark, "read_cleaned_padded", src))
     return read_padded(spark, written["cleaned"])
 
 
