@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from civicpulse.operators import profiling
 from civicpulse.operators.cleaning import exclude_containing, exclude_sentinel
 from civicpulse.operators.grouping import row_total, top_values
-from civicpulse.operators.sampling import sample_rows
+from civicpulse.operators.sampling import sample_rows, with_row_identity
 from civicpulse.plans import explore, jobs, reports
 from civicpulse.schema import UNSPECIFIED, VALID_CHANNELS
 from civicpulse.sources.tables import read_padded, read_requests
@@ -262,14 +262,10 @@ def sample_requests(spark: SparkSession, folder: str, fraction: float = 0.1, see
     Each row is identified by its source file name and position in it, so the sample
     does not change with the partitioning or with the folder the table sits in.
     """
-    raw = requests_table(spark, folder).select(
-        "unique_key",
-        "created_date",
-        "agency_name",
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
+    raw = with_row_identity(requests_table(spark, folder).select("unique_key", "created_date", "agency_name"))
+    return sample_rows(raw, fraction, seed, ["_source_file", "_source_row"]).select(
+        "unique_key", "created_date", "agency_name"
     )
-    return sample_rows(raw, fraction, seed, ["_file", "_row"]).select("unique_key", "created_date", "agency_name")
 
 
 def approx_distinct_zips_by_agency(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,6 +329,23 @@ def location_hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return kmeans_by_group(rows, "complaint_type", "x_coordinate", "y_coordinate", k=5, rounds=10)
 
 
+def resolution_by_borough(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounded resolution statistics per borough over closed cleaned requests."""
+    cleaned, _ = _cleaned_and_total(spark, folder)
+    return reports.resolution_by_borough(cleaned)
+
+
+def repeat_complaint_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agency name, the share of requests repeating an open incident (same address,
+    agency and complaint type, within a day of the previous one)."""
+    return explore.repeat_complaint_rate(requests_table(spark, folder))
+
+
+def export_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected export lines per file and reason, with the file's share of rejected lines."""
+    return jobs.export_quarantine_summary(spark, table_path(folder, "request_export_lines"))
+
+
 # Reports on the cleaned rows, shares over the raw row count.
 
 

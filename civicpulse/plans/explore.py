@@ -315,6 +315,32 @@ def duplicate_complaint_groups(raw: DataFrame, gap_hours: float = 24.0) -> DataF
     return group_incidents(rows, ["incident_address", "complaint_type"], "created_date", gap_hours)
 
 
+def repeat_complaint_rate(raw: DataFrame, gap_hours: float = 24.0) -> DataFrame:
+    """Per agency name: requests, incidents and the share of requests that repeat one.
+
+    A request repeats when an earlier request with the same address, agency and
+    complaint type came at most ``gap_hours`` before it (the incidents of
+    :func:`duplicate_complaint_groups` with the agency added to the key). Copies of a
+    key count once; rows without an address or complaint type are left out.
+    """
+    rows = dedupe_copies(
+        raw.select("unique_key", "agency_name", "incident_address", "complaint_type", "created_date").where(
+            F.col("incident_address").isNotNull() & F.col("complaint_type").isNotNull()
+        ),
+        "unique_key",
+    )
+    incidents = group_incidents(rows, ["agency_name", "incident_address", "complaint_type"], "created_date", gap_hours)
+    per_agency = incidents.groupBy("agency_name").agg(
+        F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("incidents")
+    )
+    return per_agency.select(
+        "agency_name",
+        "requests",
+        "incidents",
+        ((F.col("requests") - F.col("incidents")) / F.col("requests")).alias("repeat_share"),
+    )
+
+
 def agency_monthly_kpis(raw: DataFrame) -> DataFrame:
     """Monthly volume, closed share and exact lower-median resolution days per agency name."""
     rows = raw.select(
@@ -376,6 +402,7 @@ __all__ = [
     "mean_resolution",
     "modal_channel_per_borough",
     "open_backlog_by_agency",
+    "repeat_complaint_rate",
     "request_durations",
     "request_time_parts",
     "requests_by_hour",

@@ -202,6 +202,19 @@ def convert_export_to_parquet(spark: SparkSession, lines_path: str, out_dir: str
     return read_requests(spark, f"{out_dir}/rows")
 
 
+def export_quarantine_summary(spark: SparkSession, lines_path: str) -> DataFrame:
+    """Rejected export lines per ``file_name`` and ``reason``: ``lines`` and the share of the
+    file's data lines that were rejected (empty lines and headers not counted)."""
+    checked = check_export_lines(read_table(spark, lines_path, EXPORT_LINE_SCHEMA))
+    per_file = checked.groupBy("file_name").agg(F.count(F.lit(1)).alias("_data_lines"))
+    rejected = checked.where(F.col("_reason").isNotNull()).groupBy("file_name", F.col("_reason").alias("reason")).agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    return rejected.join(per_file, "file_name").select(
+        "file_name", "reason", "lines", (F.col("lines") / F.col("_data_lines")).alias("share_of_file")
+    )
+
+
 def latest_export_rows(rows: DataFrame) -> DataFrame:
     """One parsed export row per key: the greatest file name wins, then the greatest line."""
     return latest_per_key(rows, "unique_key", ["file_name", "line_no"]).select(*REQUEST_COLUMN_NAMES)

@@ -147,6 +147,13 @@ def resolution_by_acronym(df: DataFrame, k: int = 15) -> DataFrame:
     return slowest(rounded_resolution_stats(closed, "agency", "agency_acronym"), "agency_acronym", k)
 
 
+def resolution_by_borough(df: DataFrame) -> DataFrame:
+    """Rounded resolution statistics per borough over closed requests, slowest first."""
+    closed = df.where(F.col("status") == CLOSED)
+    stats = rounded_resolution_stats(closed, "borough")
+    return sorted_small(stats, F.col("avg_time").desc_nulls_last(), F.col("borough").asc_nulls_last())
+
+
 def monthly_top_complaints(df: DataFrame, total: Total = None, n: int = 3) -> DataFrame:
     """Top ``n`` complaint types (dense rank) of each calendar month, all years pooled,
     with the month's share of ``total`` and each type's share of its month."""

@@ -205,3 +205,18 @@ def test_time_rule(spark, text, ok):
 
     got = spark.createDataFrame([(text,)], "t string").select(parse_export_time("t")).first()[0]
     assert (got is not None) == ok
+
+
+def test_quarantine_summary_counts_rejected_lines(spark, odd_dir):
+    from civicpulse.plans.catalog import export_quarantine_summary
+
+    lines = spark.read.schema(EXPORT_LINE_SCHEMA).parquet(os.path.join(odd_dir, "request_export_lines.parquet"))
+    raw = [(r.file_name, r.line_no, r.line) for r in lines.collect()]
+    _, bad = brute_force(raw)
+    out = export_quarantine_summary(spark, odd_dir).collect()
+    assert sum(r.lines for r in out) == len(bad)
+    per_file: dict = {}
+    for f, _ in bad:
+        per_file[f] = per_file.get(f, 0) + 1
+    assert {r.file_name: 0 for r in out}.keys() == per_file.keys()
+    assert all(0 < r.share_of_file <= 1 for r in out)
