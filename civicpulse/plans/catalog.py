@@ -3,7 +3,7 @@
 ``folder`` holds ``service_requests.parquet``, ``request_export_lines.parquet`` and
 ``request_updates.parquet``. Queries that write (cleaning, report jobs, merges,
 streams) keep their outputs in a stable folder per query and input under the
-session's shared folder (see :mod:`civicpulse.workspace`), so a rerun overwrites
+session's shared folder (see :mod:`civicpulse.workspace`), so a rerun replaces
 its earlier output and a restarted stream resumes from its checkpoint.
 """
 

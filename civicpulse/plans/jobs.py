@@ -1,15 +1,16 @@
 """Batch jobs: cleaning, the exploration run, the report job, export loads and merges.
 
-Jobs read their inputs from paths, write their outputs under a folder they are
-given, and return what they wrote. Reruns overwrite; the report job and snapshot
-refreshes publish new table versions that become visible only once complete.
+Jobs read their inputs from paths, publish their outputs under a folder they are
+given, and return what they wrote. Every output is a new table version that becomes
+visible only once complete, so a rerun replaces the previous result and a stopped
+run leaves nothing partial in view. Nothing is deleted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicpulse.functions import format_percent
@@ -26,8 +27,8 @@ from civicpulse.schema import (
     VALID_CHANNELS,
 )
 from civicpulse.sources.exports import check_export_lines, parse_export_lines, split_checked
-from civicpulse.sources.tables import read_requests, read_table, write_parquet
-from civicpulse.workspace import publish, read_published
+from civicpulse.sources.tables import read_requests, read_table
+from civicpulse.workspace import publish, published_path, read_published
 
 CHANNEL = "open_data_channel_type"
 
@@ -54,11 +55,11 @@ def clean_requests_job(
 ) -> dict:
     """Profile, clean and write a raw request table.
 
-    Writes ``<out_dir>/null_profile`` (one row per column, most-null first) and
-    ``<out_dir>/cleaned`` as Parquet, overwriting earlier runs. Sparse columns are
-    chosen from the raw profile before any row is removed; the job fails if the
-    channel column would be dropped. Returns the paths, the raw row count and the
-    dropped columns.
+    Publishes ``<out_dir>/null_profile`` (one row per column, most-null first) and
+    ``<out_dir>/cleaned`` as new Parquet versions that replace earlier runs. Sparse
+    columns are chosen from the raw profile before any row is removed; the job fails
+    if the channel column would be dropped. Returns the folders of the written
+    versions, the raw row count and the dropped columns.
     """
     from decimal import Decimal
 
@@ -74,12 +75,12 @@ def clean_requests_job(
     profile = listed.orderBy(F.col("null_count").desc(), "position").select(
         "column_name", "null_count", format_percent(F.try_divide(F.col("null_count"), F.lit(rows))).alias("percentage")
     )
-    write_parquet(profile.coalesce(1), f"{out_dir}/null_profile")
+    publish(profile.coalesce(1), f"{out_dir}/null_profile")
     cleaned = fill_strings(keep_domain(raw, CHANNEL, VALID_CHANNELS).drop(*dropped), UNSPECIFIED)
-    write_parquet(cleaned, f"{out_dir}/cleaned")
+    publish(cleaned, f"{out_dir}/cleaned")
     return {
-        "null_profile": f"{out_dir}/null_profile",
-        "cleaned": f"{out_dir}/cleaned",
+        "null_profile": published_path(spark, f"{out_dir}/null_profile"),
+        "cleaned": published_path(spark, f"{out_dir}/cleaned"),
         "raw_rows": rows,
         "dropped": dropped,
     }
@@ -89,6 +90,10 @@ def _written_rows(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
+def _published_rows(spark: SparkSession, table_dir: str) -> int:
+    return read_published(spark, table_dir).count()
+
+
 EXPLORATION_REPORTS: list[tuple[str, Callable[[DataFrame, int], DataFrame]]] = [
     ("top_agencies", lambda df, t: reports.top_agencies(df, t)),
     ("agency_top_complaints", lambda df, t: reports.agency_top_complaints(df)),
@@ -105,8 +110,9 @@ EXPLORATION_REPORTS: list[tuple[str, Callable[[DataFrame, int], DataFrame]]] = [
 def run_exploration(spark: SparkSession, raw_path: str, out_dir: str) -> DataFrame:
     """Profile and clean the raw table, then write the nine reports on the cleaned rows.
 
-    Shares of the total use the raw row count. Every output is written under
-    ``out_dir`` (overwriting); returns ``output, rows`` for the eleven outputs.
+    Shares of the total use the raw row count. Every output is published under
+    ``out_dir`` as a new version replacing the last run's; returns ``output, rows`` for
+    the eleven outputs.
     """
     cleaning = clean_requests_job(spark, raw_path, out_dir)
     total = cleaning["raw_rows"]
@@ -116,9 +122,9 @@ def run_exploration(spark: SparkSession, raw_path: str, out_dir: str) -> DataFra
         ("cleaned", cleaned.count()),
     ]
     for name, build in EXPLORATION_REPORTS:
-        path = f"{out_dir}/reports/{name}"
-        write_parquet(build(cleaned, total).coalesce(1), path)
-        written.append((name, _written_rows(spark, path)))
+        table = f"{out_dir}/reports/{name}"
+        publish(build(cleaned, total).coalesce(1), table)
+        written.append((name, _published_rows(spark, table)))
     cleaned.unpersist()
     return spark.createDataFrame(written, "output string, rows bigint")
 
@@ -176,8 +182,8 @@ def quarantine_invalid_requests_job(spark: SparkSession, raw_path: str, out_dir:
     """Write rows failing the channel or time-order checks, with reasons, to a quarantine
     table; the passing rows are returned for the clean flow."""
     passing, quarantined = split_invalid_requests(read_requests(spark, raw_path))
-    write_parquet(quarantined, f"{out_dir}/quarantine")
-    return {"quarantine": f"{out_dir}/quarantine", "passing": passing}
+    publish(quarantined, f"{out_dir}/quarantine")
+    return {"quarantine": published_path(spark, f"{out_dir}/quarantine"), "passing": passing}
 
 
 def parse_export_table(spark: SparkSession, lines_path: str) -> tuple[DataFrame, DataFrame]:
@@ -190,28 +196,31 @@ def _checked_exports(spark: SparkSession, lines_path: str) -> DataFrame:
 
 
 def convert_export_to_parquet(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
-    """Parse export lines, write typed rows to ``<out_dir>/rows`` and invalid lines to
-    ``<out_dir>/quarantine`` (both overwritten on rerun); returns the written rows."""
+    """Parse export lines and publish typed rows to ``<out_dir>/rows`` and invalid lines
+    to ``<out_dir>/quarantine``; a rerun publishes new versions that replace them.
+    Returns the written rows."""
     checked = _checked_exports(spark, lines_path)
     try:
         rows, quarantine = split_checked(checked)
-        write_parquet(rows.select(*REQUEST_COLUMN_NAMES), f"{out_dir}/rows")
-        write_parquet(quarantine, f"{out_dir}/quarantine")
+        publish(rows.select(*REQUEST_COLUMN_NAMES), f"{out_dir}/rows")
+        publish(quarantine, f"{out_dir}/quarantine")
     finally:
         checked.unpersist()
-    return read_requests(spark, f"{out_dir}/rows")
+    return read_requests(spark, published_path(spark, f"{out_dir}/rows"))
 
 
 def export_quarantine_summary(spark: SparkSession, lines_path: str) -> DataFrame:
     """Rejected export lines per ``file_name`` and ``reason``: ``lines`` and the share of the
     file's data lines that were rejected (empty lines and headers not counted)."""
     checked = check_export_lines(read_table(spark, lines_path, EXPORT_LINE_SCHEMA))
-    per_file = checked.groupBy("file_name").agg(F.count(F.lit(1)).alias("_data_lines"))
-    rejected = checked.where(F.col("_reason").isNotNull()).groupBy("file_name", F.col("_reason").alias("reason")).agg(
-        F.count(F.lit(1)).alias("lines")
-    )
-    return rejected.join(per_file, "file_name").select(
-        "file_name", "reason", "lines", (F.col("lines") / F.col("_data_lines")).alias("share_of_file")
+    # One aggregation by (file, reason); valid lines form the null-reason group. Filtering
+    # only after it keeps the parse from being expanded into a filter condition.
+    counts = checked.groupBy("file_name", F.col("_reason").alias("reason")).agg(F.count(F.lit(1)).alias("lines"))
+    per_file = F.sum("lines").over(Window.partitionBy("file_name"))
+    return (
+        counts.withColumn("_data_lines", per_file)
+        .where(F.col("reason").isNotNull())
+        .select("file_name", "reason", "lines", (F.col("lines") / F.col("_data_lines")).alias("share_of_file"))
     )
 
 
@@ -223,14 +232,14 @@ def latest_export_rows(rows: DataFrame) -> DataFrame:
 def refresh_snapshot_with_exports(spark: SparkSession, snapshot_path: str, lines_path: str, out_dir: str) -> DataFrame:
     """Add valid export rows to the de-duplicated snapshot and publish the new snapshot.
 
-    A key present in both takes the export row. Invalid export lines are written to
+    A key present in both takes the export row. Invalid export lines are published to
     ``<out_dir>/quarantine``; the snapshot is published as a new version of
     ``<out_dir>/snapshot`` that replaces the old one atomically. Returns it.
     """
     checked = _checked_exports(spark, lines_path)
     try:
         rows, quarantine = split_checked(checked)
-        write_parquet(quarantine, f"{out_dir}/quarantine")
+        publish(quarantine, f"{out_dir}/quarantine")
         snapshot = dedupe_copies(read_requests(spark, snapshot_path), "unique_key")
         publish(refresh_snapshot(snapshot, latest_export_rows(rows)), f"{out_dir}/snapshot")
     finally:
@@ -246,6 +255,6 @@ def apply_request_updates(spark: SparkSession, snapshot_path: str, updates_path:
     merged, quarantine = apply_changes(
         read_requests(spark, snapshot_path), read_table(spark, updates_path, UPDATE_SCHEMA)
     )
-    write_parquet(quarantine, f"{out_dir}/quarantine")
+    publish(quarantine, f"{out_dir}/quarantine")
     publish(merged, f"{out_dir}/snapshot")
     return read_published(spark, f"{out_dir}/snapshot")

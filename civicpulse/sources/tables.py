@@ -68,8 +68,12 @@ def read_csv(
     )
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet; by default a rerun replaces the earlier output."""
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as Parquet at a new ``path`` (pass ``mode`` to append or replace).
+
+    Jobs in this package publish versions with :func:`civicpulse.workspace.publish`
+    instead, so that reruns replace the visible table without deleting anything.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -77,6 +81,8 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
 
 
 def csv_to_parquet(spark: SparkSession, src: str, dst: str, schema: T.StructType = REQUEST_SCHEMA) -> DataFrame:
-    """Convert CSV export files to Parquet under the declared schema; returns the written table."""
-    write_parquet(read_csv(spark, src, schema), dst)
-    return read_requests(spark, dst, schema)
+    """Convert CSV export files to a new version of the Parquet table at ``dst``; returns it."""
+    from civicpulse.workspace import publish, read_published
+
+    publish(read_csv(spark, src, schema), dst)
+    return read_published(spark, dst, schema)

@@ -1,9 +1,10 @@
 """Structured Streaming jobs.
 
 Each job reads a folder where files arrive, keeps its progress and state in a
-checkpoint, and writes every micro-batch's output to its own folder keyed by the
-batch id. A replayed batch (after a crash) has the same id and the same input, so
-it overwrites its own folder: restarts neither lose nor double rows. The keyed
+checkpoint, and publishes every micro-batch's output as a committed version of its
+own folder keyed by the batch id. A replayed batch (after a crash) has the same id
+and the same input, and its new version replaces the earlier attempt: restarts
+neither lose nor double rows. The keyed
 output table is read by taking the latest row per key across batch folders
 (merge on read), which keeps each batch's write proportional to its own size.
 """

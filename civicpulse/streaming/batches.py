@@ -1,4 +1,8 @@
-"""Batch-keyed output folders shared by the streaming jobs."""
+"""Batch-keyed output folders shared by the streaming jobs.
+
+Every micro-batch publishes its rows as a committed version of its own folder
+``batch_id=<id>``; readers take the committed version of each batch.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from civicpulse.workspace import current_version, publish, subfolders
+
 
 def stream_source(path: str) -> str:
     """A file-stream source path: folders and globs as given, a single file as a glob.
@@ -32,19 +38,26 @@ def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_file
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``<folder>/batch_id=<id>``, replacing a replay's."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    """Publish one micro-batch's rows as a new version of ``<folder>/batch_id=<id>``.
+
+    A batch replayed after a failure has the same id and input; its new version
+    replaces the earlier attempt for readers, and nothing is deleted.
+    """
+    publish(df, f"{folder}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """All batch folders under ``folder`` with their ``batch_id``; empty if none exist yet."""
+    """The committed rows of every batch under ``folder``, with their ``batch_id``."""
+    paths = []
+    for name in subfolders(spark, folder, "batch_id="):
+        version = current_version(spark, f"{folder}/{name}")
+        if version is not None:
+            paths.append(f"{folder}/{name}/version={version}")
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
-    try:
-        return spark.read.schema(full).parquet(folder)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], full)
-        raise
+    if not paths:
+        return spark.createDataFrame([], full)
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=([0-9]+)", 1).cast("long")
+    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames(), batch.alias("batch_id"))
 
 
 def start(

@@ -1,5 +1,9 @@
 """Where jobs keep intermediate and output data.
 
+Outputs are published as versions, never overwritten in place: a rerun writes a new
+version and commits it, and readers see the latest committed one. The library never
+deletes files; retiring old versions is left to the storage's retention policy.
+
 Jobs that must write (cleaned tables, reports, stream state) work under one shared
 folder: the one the cluster names in ``spark.checkpoint.dir``. On a cluster that folder
 is on shared storage, so a lost executor or a restarted driver finds everything again.
@@ -55,7 +59,7 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, under the shared folder.
 
     The same job over the same inputs always gets the same folder, so a rerun
-    overwrites its earlier outputs and a restarted stream finds its checkpoint.
+    replaces its earlier outputs and a restarted stream finds its checkpoint.
     """
     digest = hashlib.sha1("\0".join(os.path.abspath(p) if "://" not in p else p for p in inputs).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/jobs/{job}/{digest}"
@@ -104,9 +108,23 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
     return max(names) if names else None
 
 
-def read_published(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Read the current committed version of a table written by :func:`publish`."""
+def published_path(spark: SparkSession, table_dir: str) -> str:
+    """Folder of the current committed version of a published table."""
     version = current_version(spark, table_dir)
     if version is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
-    return spark.read.parquet(f"{table_dir}/version={version}")
+    return f"{table_dir}/version={version}"
+
+
+def read_published(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
+    """Read the current committed version of a table written by :func:`publish`."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(published_path(spark, table_dir))
+
+
+def subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``folder`` starting with ``prefix`` (empty if none)."""
+    fs, path = _filesystem(spark, folder)
+    if not fs.exists(path):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory() and st.getPath().getName().startswith(prefix))

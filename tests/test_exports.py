@@ -183,7 +183,9 @@ def test_convert_job_overwrites_on_rerun(spark, small_dir, scratch):
     first = jobs.convert_export_to_parquet(spark, src, scratch).count()
     second = jobs.convert_export_to_parquet(spark, src, scratch).count()
     assert first == second > 0
-    assert spark.read.parquet(scratch + "/quarantine").count() > 0
+    from civicpulse.workspace import read_published
+
+    assert read_published(spark, scratch + "/quarantine").count() > 0
 
 
 def test_csv_reader_keeps_doubled_quotes_in_one_field(spark, scratch):

@@ -33,7 +33,7 @@ def test_exploration_writes_eleven_outputs_equal_to_each_report(spark, small_dir
     assert len(written) == 11 and written["null_profile"] == 41
     for name in ["top_agencies", "complaint_hotspots", "resolution_by_agency", "monthly_top_complaints"]:
         expected = getattr(catalog, name)(spark, small_dir)
-        table = spark.read.parquet(f"{scratch}/reports/{name}")
+        table = read_published(spark, f"{scratch}/reports/{name}")
         assert written[name] == expected.count()
         assert sorted(map(str, table.collect())) == sorted(map(str, expected.collect()))
 
@@ -65,7 +65,7 @@ def test_merge_job_publishes_and_quarantines(spark, small_dir, scratch):
     merged = jobs.apply_request_updates(spark, snap, upd, scratch)
     assert merged.count() == merged.select("unique_key").distinct().count()
     known = spark.read.parquet(snap).select("unique_key").distinct()
-    q = spark.read.parquet(f"{scratch}/quarantine")
+    q = read_published(spark, f"{scratch}/quarantine")
     assert q.join(known, "unique_key").count() == 0
     again = jobs.apply_request_updates(spark, snap, upd, scratch)
     assert sorted(map(str, again.collect())) == sorted(map(str, merged.collect()))
