@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicpulse.functions import format_percent
+from civicpulse.operators.reshape import melt
 
 
 def _columns(df: DataFrame, cols: list[str] | None) -> list[str]:
@@ -118,8 +119,7 @@ def value_profile(df: DataFrame, cols: list[str], k: int = 20) -> DataFrame:
     and null last. Values are counted with partial aggregation, and the per-column
     limit is a row-number filter that Spark applies before the final shuffle.
     """
-    as_text = df.select(*[F.col(c).cast("string").alias(c) for c in cols])
-    long = as_text.unpivot([], cols, "column_name", "value")
+    long = melt(df, cols, "column_name", "value", as_text=True)
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
     order = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc_nulls_last())
     return (

@@ -10,11 +10,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicpulse.functions import day_units, days_from_units, duration_days, format_percent, time_part
+from civicpulse.functions import day_units, days_from_units, duration_days, time_part
 from civicpulse.operators.changes import dedupe_copies, duplicate_keys
 from civicpulse.operators.cleaning import keep_domain
 from civicpulse.operators.grouping import group_count, partition_count, share_in_parent, sorted_small, top_values
 from civicpulse.operators.incidents import group_incidents
+from civicpulse.operators.reshape import melt
 from civicpulse.operators.quantiles import approx_quantiles, lower_median
 from civicpulse.operators.ranking import dense_rank_desc, group_mode, rank_within, top_per_group, top_rows_per_group
 from civicpulse.operators.stats import partition_stats
@@ -71,7 +72,7 @@ def hotspots(raw: DataFrame, text: str, k: int = 5) -> DataFrame:
     unpivoted and counted together, then limited per dimension.
     """
     kept = raw.where(F.col("complaint_type").contains(text)).select("borough", "incident_zip")
-    long = kept.unpivot([], ["borough", "incident_zip"], "dimension", "value")
+    long = melt(kept, ["borough", "incident_zip"], "dimension", "value")
     counts = group_count(long, ["dimension", "value"], "count")
     top = top_rows_per_group(counts, "dimension", [F.col("count").desc(), F.col("value").asc_nulls_last()], k)
     return sorted_small(top, "dimension", F.col("count").desc(), F.col("value").asc_nulls_last())
@@ -397,7 +398,6 @@ __all__ = [
     "duplicate_complaint_groups",
     "duplicate_request_keys",
     "filter_closed_requests",
-    "format_percent",
     "hotspots",
     "mean_resolution",
     "modal_channel_per_borough",
