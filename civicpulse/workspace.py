@@ -24,28 +24,32 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Folders made for local sessions without a configured checkpoint directory, per application.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared working folder of this session (``spark.checkpoint.dir``).
 
-    If the setting is missing and the session runs in local mode, a fresh folder is
-    made under the system temporary directory and set as the checkpoint directory.
-    A cluster session without the setting is an error: a machine-local folder would
-    not survive the loss of the machine.
+    If the setting is missing and the session runs in local mode, one fresh folder is
+    made under the system temporary directory for the application and used as its
+    checkpoint directory. A cluster session without the setting is an error: a
+    machine-local folder would not survive the loss of the machine.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    if sc.applicationId in _LOCAL_FOLDERS:
+        return _LOCAL_FOLDERS[sc.applicationId]
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; set it to a folder on shared storage for cluster jobs"
-        )
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; set it to a folder on shared storage for cluster jobs")
     folder = tempfile.mkdtemp(prefix="civicpulse-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    sc.setCheckpointDir(folder + "/rdd-checkpoints")
+    _LOCAL_FOLDERS[sc.applicationId] = folder
     return folder
 
 
