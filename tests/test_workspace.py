@@ -15,10 +15,13 @@ class _Conf:
         return self.values.get(key, default)
 
 
+_APPS = iter(range(1_000_000))
+
+
 class _Context:
     def __init__(self, master, conf=None):
         self.master = master
-        self.applicationId = f"app-{id(self)}"
+        self.applicationId = f"app-{next(_APPS)}"
         self._conf = _Conf(conf or {})
         self.checkpoint = None
 
