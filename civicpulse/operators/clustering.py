@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicpulse.workspace import ensure_checkpoint_dir
+
 # Centres are refined in the driver's memory only while there are at most this many.
 MAX_CENTRES = 2_000_000
 
@@ -110,6 +112,8 @@ def kmeans_by_group(
             F.col("cy").alias("center_y"),
             F.coalesce("requests", F.lit(0)).alias("requests"),
         )
-        return spark.createDataFrame(result.collect(), result.schema)
+        # Materialised in the shared checkpoint folder so the points can be released.
+        ensure_checkpoint_dir(spark)
+        return result.checkpoint(eager=True)
     finally:
         points.unpersist()
