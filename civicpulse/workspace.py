@@ -23,6 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Version of the folder layout under the shared folder. State written by an older
+# layout (for example a stream checkpoint whose outputs were stored differently) is
+# never resumed by a newer one.
+LAYOUT_VERSION = "v2"
+
 
 # Folders made for local sessions without a configured checkpoint directory, per application.
 _LOCAL_FOLDERS: dict[str, str] = {}
@@ -66,7 +71,7 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     replaces its earlier outputs and a restarted stream finds its checkpoint.
     """
     digest = hashlib.sha1("\0".join(os.path.abspath(p) if "://" not in p else p for p in inputs).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/jobs/{job}/{digest}"
+    return f"{shared_dir(spark)}/civicpulse/{LAYOUT_VERSION}/{job}/{digest}"
 
 
 def new_version_id() -> str:
