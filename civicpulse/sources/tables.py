@@ -53,7 +53,8 @@ def read_csv(
     Quotes inside quoted fields are doubled in the export, so the escape character is
     the quote itself; with Spark's default backslash escape a field holding ``""`` and
     commas would be split and shift every later column. Timestamps are wall-clock
-    ``MM/dd/yyyy hh:mm:ss AM`` values read as ``TIMESTAMP_NTZ``. Rows that do not fit
+    ``MM/dd/yyyy hh:mm:ss AM`` values read as ``TIMESTAMP_NTZ``. Blanks around values
+    are kept (a ZIP such as ``" 20412"`` stays as written). Rows that do not fit
     the schema are dropped (use :func:`civicpulse.sources.parse_export_lines` to keep
     them in a quarantine instead).
     """
@@ -62,6 +63,8 @@ def read_csv(
         .option("header", True)
         .option("escape", '"')
         .option("multiLine", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", timestamp_format)
         .option("mode", "DROPMALFORMED")
         .csv(path)

@@ -222,3 +222,33 @@ def test_quarantine_summary_counts_rejected_lines(spark, odd_dir):
         per_file[f] = per_file.get(f, 0) + 1
     assert {r.file_name: 0 for r in out}.keys() == per_file.keys()
     assert all(0 < r.share_of_file <= 1 for r in out)
+
+
+def test_csv_round_trip_returns_the_table(spark, odd_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from civicpulse.schema import REQUEST_SCHEMA, TIMESTAMP_COLUMNS
+    from civicpulse.sources.tables import csv_to_parquet
+
+    raw = spark.read.schema(REQUEST_SCHEMA).parquet(os.path.join(odd_dir, "service_requests.parquet"))
+    # The export layout keeps whole seconds only.
+    whole = raw.select(
+        *[
+            F.expr(f"make_timestamp_ntz(year({c}), month({c}), day({c}), hour({c}), minute({c}), floor(second({c})))").alias(c)
+            if c in TIMESTAMP_COLUMNS
+            else F.col(c)
+            for c in raw.columns
+        ]
+    )
+    csv_dir = os.path.join(scratch, "export")
+    (
+        whole.write.option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", "MM/dd/yyyy hh:mm:ss a")
+        .csv(csv_dir)
+    )
+    back = csv_to_parquet(spark, csv_dir, os.path.join(scratch, "table"))
+    assert back.columns == raw.columns
+    assert sorted(map(tuple, back.collect()), key=_order) == sorted(map(tuple, whole.collect()), key=_order)
