@@ -341,6 +341,15 @@ def repeat_complaint_rate(spark: SparkSession, folder: str) -> DataFrame:
     return explore.repeat_complaint_rate(requests_table(spark, folder))
 
 
+def late_change_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agency acronym, the share of change-feed rows published over a day after the agency acted."""
+    from civicpulse.schema import UPDATE_SCHEMA
+    from civicpulse.sources.tables import read_table
+
+    changes = read_table(spark, table_path(folder, "request_updates"), UPDATE_SCHEMA)
+    return explore.late_change_share(requests_table(spark, folder), changes)
+
+
 def export_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected export lines per file and reason, with the file's share of rejected lines."""
     return jobs.export_quarantine_summary(spark, table_path(folder, "request_export_lines"))

@@ -342,6 +342,28 @@ def repeat_complaint_rate(raw: DataFrame, gap_hours: float = 24.0) -> DataFrame:
     )
 
 
+def late_change_share(raw: DataFrame, changes: DataFrame, late_hours: float = 24.0) -> DataFrame:
+    """Per agency acronym: changes, late changes and their share.
+
+    A change is late when it was published more than ``late_hours`` after the agency
+    acted (``resolution_action_updated_date``); changes without that time are counted
+    but never late. Repeated deliveries count once, and changes for keys not in the
+    snapshot are left out. Agencies come from the snapshot through a join on the key,
+    where adaptive execution splits a key with very many changes.
+    """
+    keys = raw.select("unique_key", "agency").distinct()
+    delivered = changes.dropDuplicates(["change_id"]).select("unique_key", "change_ts", "resolution_action_updated_date")
+    late = F.timestamp_diff("MICROSECOND", F.col("resolution_action_updated_date"), F.col("change_ts")) > F.lit(
+        int(late_hours * 3_600_000_000)
+    )
+    return (
+        delivered.join(keys, "unique_key")
+        .groupBy("agency")
+        .agg(F.count(F.lit(1)).alias("changes"), F.count_if(late).alias("late_changes"))
+        .withColumn("late_share", F.col("late_changes") / F.col("changes"))
+    )
+
+
 def agency_monthly_kpis(raw: DataFrame) -> DataFrame:
     """Monthly volume, closed share and exact lower-median resolution days per agency name."""
     rows = raw.select(
@@ -399,6 +421,7 @@ __all__ = [
     "duplicate_request_keys",
     "filter_closed_requests",
     "hotspots",
+    "late_change_share",
     "mean_resolution",
     "modal_channel_per_borough",
     "open_backlog_by_agency",
