@@ -16,6 +16,29 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from civicpulse.workspace import current_version, publish, subfolders
 
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A child session for a stateful stream, keeping state in RocksDB.
+
+    The default state store holds every key in executor memory; RocksDB keeps state
+    on local disk with a memory cache and checkpoints it with the stream, so state
+    with very many keys fits. The child shares the SparkContext and copies the
+    caller's SQL settings, so the caller's own session is left unchanged. A provider
+    the caller chose explicitly is kept.
+    """
+    child = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            child.conf.set(key, value)
+    if spark.conf.get(STATE_PROVIDER_CONF, DEFAULT_STATE_PROVIDER) == DEFAULT_STATE_PROVIDER:
+        child.conf.set(STATE_PROVIDER_CONF, ROCKSDB_STATE_PROVIDER)
+    return child
+
+
 def stream_source(path: str) -> str:
     """A file-stream source path: folders and globs as given, a single file as a glob.
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicpulse.operators.changes import latest_per_key
 from civicpulse.schema import UPDATE_SCHEMA
-from civicpulse.streaming.batches import file_stream, read_batches, start, write_batch
+from civicpulse.streaming.batches import file_stream, read_batches, start, stateful_session, write_batch
 
 STATE_COLUMNS = [
     "change_id",
@@ -43,7 +43,7 @@ def start_latest_state(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the stream from change files under ``source`` into ``table_dir``."""
-    changes = file_stream(spark, source, UPDATE_SCHEMA, max_files_per_trigger)
+    changes = file_stream(stateful_session(spark), source, UPDATE_SCHEMA, max_files_per_trigger)
     packed = F.struct(*[F.col(c) for c in ["change_ts", "change_id", "op", *STATE_COLUMNS[3:]]])
     state = changes.groupBy("unique_key").agg(F.max(packed).alias("_latest"))
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicpulse.operators.changes import latest_per_key
 from civicpulse.schema import REQUEST_SCHEMA
-from civicpulse.streaming.batches import file_stream, read_batches, start, write_batch
+from civicpulse.streaming.batches import file_stream, read_batches, start, stateful_session, write_batch
 
 _COUNT_SCHEMA = T.StructType(
     [
@@ -37,7 +37,9 @@ def start_hourly_counts(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start counting requests from files under ``source`` into ``table_dir``."""
-    rows = file_stream(spark, source, REQUEST_SCHEMA, max_files_per_trigger).select("created_date", "agency_name")
+    rows = file_stream(stateful_session(spark), source, REQUEST_SCHEMA, max_files_per_trigger).select(
+        "created_date", "agency_name"
+    )
     counts = rows.groupBy(F.window("created_date", "1 hour").alias("w"), "agency_name").agg(
         F.count(F.lit(1)).alias("requests")
     )
