@@ -124,9 +124,11 @@ def attach_aggregates(
     return null_safe_join(df, groups, keys, "left")
 
 
-def partition_count(df: DataFrame, keys: str | Sequence[str], name: str = "count") -> DataFrame:
+def partition_count(
+    df: DataFrame, keys: str | Sequence[str], name: str = "count", max_broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Every row with the size of its group."""
-    return attach_aggregates(df, keys, [F.count(F.lit(1)).alias(name)])
+    return attach_aggregates(df, keys, [F.count(F.lit(1)).alias(name)], max_broadcast_rows)
 
 
 def share_in_parent(

@@ -53,3 +53,19 @@ def test_hot_agency_reports_are_exact(spark, skewed):
     assert [(r.complaint_type, r.count_sr_by_agency_complaint, r.percentage_in_agency) for r in top] == [("Noise", 1000, "100.00 %")]
     stats = {r.agency_name: r for r in explore.resolution_vs_agency_stats(skewed).collect()}
     assert stats["Hot Agency"].agency_max_days == 49 / 24
+
+
+def test_group_counts_without_broadcast_shuffle_and_agree(spark, skewed):
+    from civicpulse.operators.grouping import partition_count
+
+    rows = skewed.select("unique_key", "agency_name")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = partition_count(rows, "agency_name", "n", max_broadcast_rows=0)
+        got = sorted(map(tuple, shuffled.collect()))
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastExchange" not in plan
+    broadcast = partition_count(rows, "agency_name", "n")
+    assert got == sorted(map(tuple, broadcast.collect()))
