@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicpulse.functions import day_units, days_from_units, duration_days, time_part
-from civicpulse.operators.changes import dedupe_copies, duplicate_keys
+from civicpulse.operators.changes import duplicate_keys
 from civicpulse.operators.cleaning import keep_domain
 from civicpulse.operators.grouping import group_count, partition_count, share_in_parent, sorted_small, top_values
 from civicpulse.operators.incidents import group_incidents
@@ -267,11 +267,12 @@ def open_backlog_by_agency(raw: DataFrame, cutoff: dt.datetime = SNAPSHOT_CUTOFF
     ignored and copies of a key count once.
     """
     c = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    # Copies of a key are identical, so filtering first and then de-duplicating shuffles less.
+    # Copies of a key are identical: filter first, then drop copies of the few columns
+    # kept with a hash aggregate (no sort).
     open_rows = raw.select("unique_key", "agency_name", "created_date", "closed_date").where(
         (F.col("created_date") < c) & (F.col("closed_date").isNull() | (F.col("closed_date") >= c))
     )
-    return dedupe_copies(open_rows, "unique_key").groupBy("agency_name").agg(
+    return open_rows.distinct().groupBy("agency_name").agg(
         F.count(F.lit(1)).alias("open_requests"), F.min("created_date").alias("oldest_open_created")
     )
 
@@ -307,11 +308,11 @@ def resolution_outliers(raw: DataFrame, sigmas: float = 3.0) -> DataFrame:
 
 def duplicate_complaint_groups(raw: DataFrame, gap_hours: float = 24.0) -> DataFrame:
     """Repeated complaints of one type at one address grouped into incidents."""
-    rows = dedupe_copies(
-        raw.select("unique_key", "incident_address", "complaint_type", "created_date").where(
-            F.col("incident_address").isNotNull() & F.col("complaint_type").isNotNull()
-        ),
-        "unique_key",
+    # Copies of a key are identical, so distinct rows of these columns count each key once.
+    rows = (
+        raw.select("unique_key", "incident_address", "complaint_type", "created_date")
+        .where(F.col("incident_address").isNotNull() & F.col("complaint_type").isNotNull())
+        .distinct()
     )
     return group_incidents(rows, ["incident_address", "complaint_type"], "created_date", gap_hours)
 
@@ -324,11 +325,10 @@ def repeat_complaint_rate(raw: DataFrame, gap_hours: float = 24.0) -> DataFrame:
     :func:`duplicate_complaint_groups` with the agency added to the key). Copies of a
     key count once; rows without an address or complaint type are left out.
     """
-    rows = dedupe_copies(
-        raw.select("unique_key", "agency_name", "incident_address", "complaint_type", "created_date").where(
-            F.col("incident_address").isNotNull() & F.col("complaint_type").isNotNull()
-        ),
-        "unique_key",
+    rows = (
+        raw.select("unique_key", "agency_name", "incident_address", "complaint_type", "created_date")
+        .where(F.col("incident_address").isNotNull() & F.col("complaint_type").isNotNull())
+        .distinct()
     )
     incidents = group_incidents(rows, ["agency_name", "incident_address", "complaint_type"], "created_date", gap_hours)
     per_agency = incidents.groupBy("agency_name").agg(
