@@ -154,18 +154,24 @@ INSIGHT_REPORTS: list[tuple[str, Callable[[DataFrame, int], DataFrame]]] = [
 ]
 
 
-def publish_insight_reports(spark: SparkSession, args: Sequence[str], out_dir: str) -> DataFrame:
+def publish_insight_reports(
+    spark: SparkSession, args: Sequence[str], out_dir: str, persist_input: bool = True
+) -> DataFrame:
     """Submittable report job: ``args`` must be exactly one Parquet path.
 
     Reads it under the declared schema (a missing path fails the job), counts the
     rows, and publishes eight report tables under ``out_dir/<report>`` as new
-    versions, each visible only once completely written. The needed columns are
-    persisted once, so the eight reports share one scan. Returns ``output, rows``.
+    versions, each visible only once completely written. With ``persist_input`` the
+    nine needed columns are persisted once and the eight reports share one scan;
+    without it each report scans only its own columns from Parquet, which suits
+    inputs too large to keep. Returns ``output, rows``.
     """
     if len(args) != 1:
         raise ValueError("usage: publish_insight_reports <path to the requests in Parquet>")
     raw = read_requests(spark, args[0])
-    narrow = raw.select(*INSIGHT_COLUMNS).persist()
+    narrow = raw.select(*INSIGHT_COLUMNS)
+    if persist_input:
+        narrow = narrow.persist()
     try:
         total = narrow.count()
         written = [("row_total", total)]
@@ -174,7 +180,8 @@ def publish_insight_reports(spark: SparkSession, args: Sequence[str], out_dir: s
             publish(build(narrow, total).coalesce(1), table)
             written.append((name, read_published(spark, table).count()))
     finally:
-        narrow.unpersist()
+        if persist_input:
+            narrow.unpersist()
     return spark.createDataFrame(written, "output string, rows bigint")
 
 

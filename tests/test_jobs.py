@@ -81,3 +81,14 @@ def test_refresh_keeps_one_row_per_key(spark, small_dir, scratch):
     assert out.count() == out.select("unique_key").distinct().count()
     assert out.count() == spark.read.parquet(snap).select("unique_key").union(fresh).distinct().count()
     assert out.count() >= keys
+
+
+def test_report_job_gives_the_same_tables_without_persisting(spark, small_dir, scratch):
+    src = os.path.join(small_dir, "service_requests.parquet")
+    kept = {r.output: r.rows for r in jobs.publish_insight_reports(spark, [src], scratch + "/a").collect()}
+    scanned = {r.output: r.rows for r in jobs.publish_insight_reports(spark, [src], scratch + "/b", persist_input=False).collect()}
+    assert kept == scanned
+    for name in ["agency_top_complaints", "resolution_by_acronym"]:
+        a = read_published(spark, f"{scratch}/a/{name}").collect()
+        b = read_published(spark, f"{scratch}/b/{name}").collect()
+        assert sorted(map(str, a)) == sorted(map(str, b))
