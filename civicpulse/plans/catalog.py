@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from civicpulse.operators import profiling
 from civicpulse.operators.cleaning import exclude_containing, exclude_sentinel
-from civicpulse.operators.grouping import row_total, top_values
+from civicpulse.operators.clustering import kmeans_by_group
+from civicpulse.operators.grouping import group_count, row_total, top_values
+from civicpulse.operators.modeling import fit_resolution_model, predict_open
 from civicpulse.operators.sampling import sample_rows, with_row_identity
 from civicpulse.plans import explore, jobs, reports
-from civicpulse.schema import UNSPECIFIED, VALID_CHANNELS
-from civicpulse.sources.tables import read_padded, read_requests
+from civicpulse.schema import UNSPECIFIED, UPDATE_SCHEMA, VALID_CHANNELS
+from civicpulse.sources.tables import read_padded, read_requests, read_table
 from civicpulse.streaming import (
     read_hourly_counts,
     read_latest_state,
@@ -120,8 +122,6 @@ def status_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def requests_by_agency_status(spark: SparkSession, folder: str) -> DataFrame:
     """Request counts per agency acronym and status."""
-    from civicpulse.operators.grouping import group_count
-
     return group_count(requests_table(spark, folder), ["agency", "status"], "count")
 
 
@@ -315,16 +315,12 @@ def borough_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_resolution_days(spark: SparkSession, folder: str) -> DataFrame:
     """Resolution days predicted for open requests by a model fit on closed ones."""
-    from civicpulse.operators.modeling import fit_resolution_model, predict_open
-
     raw = requests_table(spark, folder)
     return predict_open(fit_resolution_model(raw), raw)
 
 
 def location_hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Five k-means clusters of request coordinates per complaint type."""
-    from civicpulse.operators.clustering import kmeans_by_group
-
     rows = requests_table(spark, folder).where(F.col("complaint_type").isNotNull())
     return kmeans_by_group(rows, "complaint_type", "x_coordinate", "y_coordinate", k=5, rounds=10)
 
@@ -343,9 +339,6 @@ def repeat_complaint_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_change_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per agency acronym, the share of change-feed rows published over a day after the agency acted."""
-    from civicpulse.schema import UPDATE_SCHEMA
-    from civicpulse.sources.tables import read_table
-
     changes = read_table(spark, table_path(folder, "request_updates"), UPDATE_SCHEMA)
     return explore.late_change_share(requests_table(spark, folder), changes)
 

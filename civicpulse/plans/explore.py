@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from civicpulse.functions import day_units, days_from_units, duration_days, time_part
 from civicpulse.operators.changes import duplicate_keys
 from civicpulse.operators.cleaning import keep_domain
-from civicpulse.operators.grouping import group_count, partition_count, share_in_parent, sorted_small, top_values
+from civicpulse.operators.grouping import (
+    group_count,
+    partition_count,
+    share_in_parent,
+    share_of_total,
+    sorted_small,
+    top_values,
+)
 from civicpulse.operators.incidents import group_incidents
 from civicpulse.operators.reshape import melt
 from civicpulse.operators.quantiles import approx_quantiles, lower_median
@@ -107,8 +114,6 @@ def resolution_stats_by_complaint(raw: DataFrame) -> DataFrame:
 
 def status_share(raw: DataFrame) -> DataFrame:
     """Requests per status value and each status's share of all rows."""
-    from civicpulse.operators.grouping import share_of_total
-
     return share_of_total(raw, "status")
 
 
