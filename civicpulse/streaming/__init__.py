@@ -7,13 +7,18 @@ and the same input, and its new version replaces the earlier attempt: restarts
 neither lose nor double rows. The keyed
 output table is read by taking the latest row per key across batch folders
 (merge on read), which keeps each batch's write proportional to its own size.
+``compact_*`` folds all committed batches into one table from time to time, so reads
+only merge that table with the batches written since.
 """
 
-from civicpulse.streaming.change_state import read_latest_state, start_latest_state
-from civicpulse.streaming.export_loader import read_loaded_exports, start_export_loader
-from civicpulse.streaming.hourly_counts import read_hourly_counts, start_hourly_counts
+from civicpulse.streaming.change_state import compact_latest_state, read_latest_state, start_latest_state
+from civicpulse.streaming.export_loader import compact_loaded_exports, read_loaded_exports, start_export_loader
+from civicpulse.streaming.hourly_counts import compact_hourly_counts, read_hourly_counts, start_hourly_counts
 
 __all__ = [
+    "compact_hourly_counts",
+    "compact_latest_state",
+    "compact_loaded_exports",
     "read_hourly_counts",
     "read_latest_state",
     "read_loaded_exports",

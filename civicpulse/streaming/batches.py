@@ -69,18 +69,66 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     publish(df, f"{folder}/batch_id={batch_id}")
 
 
+def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    return sorted(int(name.split("=", 1)[1]) for name in subfolders(spark, folder, "batch_id="))
+
+
+def _compaction(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    """The last batch covered by the latest committed compaction and its folder."""
+    done = []
+    for name in subfolders(spark, f"{folder}/_compacted", "through="):
+        version = current_version(spark, f"{folder}/_compacted/{name}")
+        if version is not None:
+            done.append((int(name.split("=", 1)[1]), f"{folder}/_compacted/{name}/version={version}"))
+    return max(done) if done else (-1, None)
+
+
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The committed rows of every batch under ``folder``, with their ``batch_id``."""
+    """Committed rows under ``folder`` with their ``batch_id``: the latest compaction, if
+    any, followed by every batch written after it."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
+    through, compacted = _compaction(spark, folder)
     paths = []
-    for name in subfolders(spark, folder, "batch_id="):
-        version = current_version(spark, f"{folder}/{name}")
+    for batch in _batch_ids(spark, folder):
+        if batch <= through:
+            continue
+        version = current_version(spark, f"{folder}/batch_id={batch}")
         if version is not None:
-            paths.append(f"{folder}/{name}/version={version}")
-    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
-    if not paths:
+            paths.append(f"{folder}/batch_id={batch}/version={version}")
+    parts = []
+    if compacted is not None:
+        parts.append(spark.read.schema(full).parquet(compacted))
+    if paths:
+        batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=([0-9]+)", 1).cast("long")
+        parts.append(spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames(), batch.alias("batch_id")))
+    if not parts:
         return spark.createDataFrame([], full)
-    batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=([0-9]+)", 1).cast("long")
-    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames(), batch.alias("batch_id"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def compact_batches(
+    spark: SparkSession, folder: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame]
+) -> int:
+    """Fold every committed batch into one compacted table; returns the last batch covered.
+
+    ``merge`` reduces rows to the keyed result (for example the latest row per key) and
+    must keep ``batch_id``; folding is safe because merging merged rows again gives the
+    same result. The compaction is published as ``_compacted/through=<batch>``; readers
+    then skip the batches it covers. Nothing is deleted.
+    """
+    # Only up to the newest committed batch: a batch being written (or replayed after a
+    # failure) is always newer than every committed one, and stays outside the fold.
+    through = next(
+        (b for b in reversed(_batch_ids(spark, folder)) if current_version(spark, f"{folder}/batch_id={b}")), -1
+    )
+    if through <= _compaction(spark, folder)[0]:
+        return through
+    rows = read_batches(spark, folder, schema).where(F.col("batch_id") <= through)
+    publish(merge(rows), f"{folder}/_compacted/through={through}")
+    return through
 
 
 def start(

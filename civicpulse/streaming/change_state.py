@@ -17,7 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicpulse.operators.changes import latest_per_key
 from civicpulse.schema import UPDATE_SCHEMA
-from civicpulse.streaming.batches import file_stream, read_batches, start, stateful_session, write_batch
+from civicpulse.streaming.batches import (
+    compact_batches,
+    file_stream,
+    read_batches,
+    start,
+    stateful_session,
+    write_batch,
+)
 
 STATE_COLUMNS = [
     "change_id",
@@ -54,10 +61,18 @@ def start_latest_state(
     return start(state, handle, checkpoint, "update", available_now)
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, "unique_key", ["change_ts", "change_id"]).select(*_STATE_SCHEMA.fieldNames(), "batch_id")
+
+
+def compact_latest_state(spark: SparkSession, table_dir: str) -> int:
+    """Fold the emitted batches into one table; returns the last batch covered."""
+    return compact_batches(spark, f"{table_dir}/batches", _STATE_SCHEMA, _latest)
+
+
 def read_latest_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """The keyed state table: one row per key whose latest change is an upsert."""
-    emitted = read_batches(spark, f"{table_dir}/batches", _STATE_SCHEMA).drop("batch_id")
-    latest = latest_per_key(emitted, "unique_key", ["change_ts", "change_id"])
+    latest = _latest(read_batches(spark, f"{table_dir}/batches", _STATE_SCHEMA))
     return latest.where(F.col("op") != "delete").select(
         "unique_key",
         "change_id",

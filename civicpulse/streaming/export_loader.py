@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civicpulse.operators.changes import latest_per_key
 from civicpulse.schema import EXPORT_LINE_SCHEMA, REQUEST_COLUMN_NAMES, REQUEST_SCHEMA
 from civicpulse.sources.exports import check_export_lines, split_checked
-from civicpulse.streaming.batches import file_stream, read_batches, start, write_batch
+from civicpulse.streaming.batches import compact_batches, file_stream, read_batches, start, write_batch
 
 _ROW_SCHEMA = T.StructType(
     [
@@ -60,10 +60,21 @@ def start_export_loader(
     return start(lines, handle, checkpoint, "append", available_now)
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, "unique_key", ["file_name", "line_no"]).select(*_ROW_SCHEMA.fieldNames(), "batch_id")
+
+
+def compact_loaded_exports(spark: SparkSession, table_dir: str) -> tuple[int, int]:
+    """Fold loaded rows (latest per key) and quarantined lines (all kept) into one table
+    each; returns the last batch covered by each."""
+    rows = compact_batches(spark, f"{table_dir}/rows", _ROW_SCHEMA, _latest)
+    quarantine = compact_batches(spark, f"{table_dir}/quarantine", QUARANTINE_SCHEMA, lambda df: df)
+    return rows, quarantine
+
+
 def read_loaded_exports(spark: SparkSession, table_dir: str) -> DataFrame:
     """The keyed table: one row per ``unique_key``, latest file then line winning."""
-    rows = read_batches(spark, f"{table_dir}/rows", _ROW_SCHEMA).drop("batch_id")
-    return latest_per_key(rows, "unique_key", ["file_name", "line_no"]).select(*REQUEST_COLUMN_NAMES)
+    return _latest(read_batches(spark, f"{table_dir}/rows", _ROW_SCHEMA)).select(*REQUEST_COLUMN_NAMES)
 
 
 def read_export_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:

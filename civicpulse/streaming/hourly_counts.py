@@ -16,7 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicpulse.operators.changes import latest_per_key
 from civicpulse.schema import REQUEST_SCHEMA
-from civicpulse.streaming.batches import file_stream, read_batches, start, stateful_session, write_batch
+from civicpulse.streaming.batches import (
+    compact_batches,
+    file_stream,
+    read_batches,
+    start,
+    stateful_session,
+    write_batch,
+)
 
 _COUNT_SCHEMA = T.StructType(
     [
@@ -53,8 +60,18 @@ def start_hourly_counts(
     return start(counts, handle, checkpoint, "update", available_now)
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["window_start", "agency_name"], ["batch_id"]).select(
+        *_COUNT_SCHEMA.fieldNames(), "batch_id"
+    )
+
+
+def compact_hourly_counts(spark: SparkSession, table_dir: str) -> int:
+    """Fold the emitted batches into one table; returns the last batch covered."""
+    return compact_batches(spark, f"{table_dir}/batches", _COUNT_SCHEMA, _latest)
+
+
 def read_hourly_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current count per (window_start, agency_name): the latest batch's total wins."""
-    emitted = read_batches(spark, f"{table_dir}/batches", _COUNT_SCHEMA)
-    latest = latest_per_key(emitted, ["window_start", "agency_name"], ["batch_id"])
+    latest = _latest(read_batches(spark, f"{table_dir}/batches", _COUNT_SCHEMA))
     return latest.select("window_start", "window_end", "agency_name", "requests")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from civicpulse.operators.changes import latest_changes
 from civicpulse.schema import EXPORT_LINE_SCHEMA, REQUEST_SCHEMA, UPDATE_SCHEMA
 from civicpulse.streaming import (
+    compact_hourly_counts,
+    compact_latest_state,
+    compact_loaded_exports,
     read_hourly_counts,
     read_latest_state,
     read_loaded_exports,
@@ -48,6 +51,8 @@ def test_latest_state_independent_of_batching_and_restarts(spark, small_dir, scr
         piece.write.mode("overwrite").parquet(os.path.join(landing, f"part={i}"))
         # A stop after every arrival: each run resumes from the checkpoint.
         _run(start_latest_state(spark, landing, table, ckpt, max_files_per_trigger=1))
+        if i == 1:
+            assert compact_latest_state(spark, table) >= 1
     # A rerun with nothing new changes nothing.
     _run(start_latest_state(spark, landing, table, ckpt))
     got = read_latest_state(spark, table)
@@ -62,6 +67,8 @@ def test_hourly_counts_equal_batch_counts(spark, small_dir, scratch):
     for i, piece in enumerate(raw.orderBy(F.col("created_date").desc()).randomSplit([1.0] * 3, seed=2)):
         piece.write.mode("overwrite").parquet(os.path.join(landing, f"part={i}"))
         _run(start_hourly_counts(spark, landing, table, ckpt))
+        if i == 0:
+            compact_hourly_counts(spark, table)
     got = read_hourly_counts(spark, table)
     want = raw.groupBy(F.window("created_date", "1 hour").alias("w"), "agency_name").count().select(
         F.col("w.start"), F.col("w.end"), "agency_name", "count"
@@ -79,6 +86,8 @@ def test_export_loader_matches_batch_parse(spark, small_dir, scratch):
         lines.where(F.col("file_name") == name).coalesce(1).write.mode("overwrite").parquet(os.path.join(landing, f"f={i:03d}"))
         if i % 3 == 2:
             _run(start_export_loader(spark, landing, table, ckpt))
+        if i == 5:
+            compact_loaded_exports(spark, table)
     _run(start_export_loader(spark, landing, table, ckpt))
     _run(start_export_loader(spark, landing, table, ckpt))
     rows, quarantine = parse_export_lines(lines)
