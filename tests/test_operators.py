@@ -219,3 +219,12 @@ def test_complaints_for_one_agency(spark):
     rows.append(request(unique_key="9", agency_name="a", complaint_type="w"))
     got = [tuple(r) for r in complaints_for_agency(requests(spark, rows), "A", 3).collect()]
     assert got == [("x", 2), ("y", 1), ("z", 1)]
+
+
+def test_noise_hotspots_match_every_noise_type(spark):
+    from civicpulse.plans.explore import hotspots
+
+    types = ["Noise", "Noise - Commercial", "HEATING", "noise", None]
+    rows = [request(unique_key=str(i), complaint_type=t, borough="EASTBANK", incident_zip="20001") for i, t in enumerate(types)]
+    out = {(r.dimension, r.value): r["count"] for r in hotspots(requests(spark, rows), "Noise").collect()}
+    assert out == {("borough", "EASTBANK"): 2, ("incident_zip", "20001"): 2}
