@@ -92,3 +92,14 @@ def test_report_job_gives_the_same_tables_without_persisting(spark, small_dir, s
         a = read_published(spark, f"{scratch}/a/{name}").collect()
         b = read_published(spark, f"{scratch}/b/{name}").collect()
         assert sorted(map(str, a)) == sorted(map(str, b))
+
+
+def test_command_line_job_requires_one_path(spark, small_dir, scratch):
+    from civicpulse.plans.submit import main
+
+    src = os.path.join(small_dir, "service_requests.parquet")
+    with pytest.raises(ValueError):
+        main(["insights", src, src, "--out", scratch + "/x"], spark)
+    written = dict(main(["insights", src, "--out", scratch + "/y"], spark))
+    assert written["row_total"] == spark.read.parquet(src).count() and len(written) == 9
+    assert len(main(["explore", src, "--out", scratch + "/z"], spark)) == 11
