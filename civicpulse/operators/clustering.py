@@ -52,11 +52,14 @@ def kmeans_by_group(
     Returns ``group, cluster_id, center_x, center_y, requests``. Starting centres are
     the ``k`` points of each group with the smallest hash of ``seed`` and ``id_col``
     (a repeatable choice); a cluster that loses all its points keeps its centre.
-    Rows with a null coordinate or group are left out.
+    Rows with a null, NaN or infinite coordinate, or a null group, are left out.
     """
     spark = df.sparkSession
     points = (
         df.where(F.col(x).isNotNull() & F.col(y).isNotNull() & F.col(group).isNotNull())
+        .where(~F.isnan(F.col(x).cast("double")) & ~F.isnan(F.col(y).cast("double")))
+        .where(F.abs(F.col(x).cast("double")) < F.lit(float("inf")))
+        .where(F.abs(F.col(y).cast("double")) < F.lit(float("inf")))
         .select(group, F.col(id_col).alias("_id"), F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
         .persist()
     )

@@ -76,11 +76,12 @@ def test_kmeans_matches_plain_lloyd_iterations(spark):
                 x, y = rng.normal(cx + offset, 5), rng.normal(cy, 5)
                 rows.append((f"{g}-{i}-{j}", g, float(x), float(y)))
     rows.append(("missing", "Noise", None, 1.0))
+    rows.append(("not-a-number", "Noise", float("nan"), 1.0))
     df = spark.createDataFrame(rows, "unique_key string, complaint_type string, x double, y double")
     out = kmeans_by_group(df, "complaint_type", "x", "y", k=3, rounds=8)
     got = {(r.complaint_type, r.cluster_id): (r.center_x, r.center_y, r.requests) for r in out.collect()}
     starts = (
-        df.where(F.col("x").isNotNull())
+        df.where(F.col("x").isNotNull() & ~F.isnan("x"))
         .withColumn("_h", F.xxhash64(F.lit(7), "unique_key"))
         .orderBy("complaint_type", "_h", "x", "y")
         .collect()
@@ -95,7 +96,7 @@ def test_kmeans_matches_plain_lloyd_iterations(spark):
 
 
 def rows_of(df, group):
-    return df.where((F.col("complaint_type") == group) & F.col("x").isNotNull()).collect()
+    return df.where((F.col("complaint_type") == group) & F.col("x").isNotNull() & ~F.isnan("x")).collect()
 
 
 def test_model_beats_the_mean_on_held_out_requests(spark):
