@@ -116,11 +116,12 @@ def check_export_lines(lines: DataFrame, broadcast_headers: bool | None = None)
     files (``broadcast_headers=None``), otherwise both sides are shuffled by file.
     """
     base = lines.select("file_name", "line_no", "line", _strip_one_cr(F.col("line")).alias("_text"))
-    names = header_names("_text")
-    positions = F.array(*[F.array_position(names, F.lit(name)).cast("int") for name, _ in REQUEST_COLUMNS])
-    headers = base.where(F.col("line_no") == 1).select(
-        F.col("file_name").alias("_header_file"), positions.alias("_positions")
+    # Header names are parsed once per file, then looked up once per declared column.
+    names = base.where(F.col("line_no") == 1).select(
+        F.col("file_name").alias("_header_file"), header_names("_text").alias("_names")
     )
+    positions = F.array(*[F.array_position(F.col("_names"), F.lit(name)).cast("int") for name, _ in REQUEST_COLUMNS])
+    headers = names.select("_header_file", positions.alias("_positions"))
     if broadcast_headers is None:
         broadcast_headers = headers.count() <= MAX_BROADCAST_HEADERS
     if broadcast_headers:
@@ -143,7 +144,8 @@ def check_export_lines(lines: DataFrame, broadcast_headers: bool | None = None)
     values = []
     for index, (name, _) in enumerate(REQUEST_COLUMNS):
         position = F.element_at(F.col("_positions"), index + 1)
-        raw = F.element_at(F.col("_fields"), F.greatest(position, F.lit(1)))
+        # A header may name more columns than a line has fields; such values are missing.
+        raw = F.try_element_at(F.col("_fields"), F.greatest(position, F.lit(1)))
         values.append(F.when(position > 0, F.nullif(raw, F.lit(""))).alias(f"_v{index}"))
     data = data.select("file_name", "line_no", "line", "_no_header", "_shape_ok", *values)
 

@@ -252,3 +252,27 @@ def test_csv_round_trip_returns_the_table(spark, odd_dir, scratch):
     back = csv_to_parquet(spark, csv_dir, os.path.join(scratch, "table"))
     assert back.columns == raw.columns
     assert sorted(map(tuple, back.collect()), key=_order) == sorted(map(tuple, whole.collect()), key=_order)
+
+
+def test_reordered_and_wider_headers(spark):
+    # Made-up export files for the test: one with its columns in another order, one whose
+    # header names an extra column that no line carries.
+    names = HEADER.split(",")
+    order = list(range(41))
+    order[0], order[3] = order[3], order[0]
+    values = _values(agency="DEP", open_data_channel_type="PHONE")
+    reordered = [values[i] for i in order]
+    lines = [
+        ("a.csv", 1, ",".join(names[i] for i in order)),
+        ("a.csv", 2, _line(reordered)),
+        ("b.csv", 1, "Extra Column," + HEADER),
+        ("b.csv", 2, _line(values)),
+    ]
+    df = spark.createDataFrame([(i, f, n, l) for i, (f, n, l) in enumerate(lines)], EXPORT_LINE_SCHEMA)
+    rows, quarantine = parse_export_lines(df)
+    got = {r.file_name: r for r in rows.collect()}
+    assert (got["a.csv"].unique_key, got["a.csv"].agency) == ("42000001", "DEP")
+    assert got["a.csv"].open_data_channel_type == "PHONE"
+    # The wider header shifts every value by one place: the line fails its checks and is
+    # quarantined instead of failing the job.
+    assert [(r.file_name, r.reason) for r in quarantine.collect()] == [("b.csv", "bad_timestamp")]
