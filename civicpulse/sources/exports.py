@@ -69,9 +69,9 @@ def parse_export_time(text: str | Column) -> Column:
     part = F.split(text, "[/ :]")
 
     def num(i: int) -> Column:
-        return F.element_at(part, i).cast("int")
+        return F.try_element_at(part, F.lit(i)).try_cast("int")
 
-    hour24 = F.pmod(num(4), F.lit(12)) + F.when(F.element_at(part, 7) == "PM", F.lit(12)).otherwise(F.lit(0))
+    hour24 = F.pmod(num(4), F.lit(12)) + F.when(F.try_element_at(part, F.lit(7)) == "PM", F.lit(12)).otherwise(F.lit(0))
     made = F.try_make_timestamp_ntz(num(3), num(1), num(2), hour24, num(5), num(6))
     return F.when(text.rlike(TIME_PATTERN), made)
 
