@@ -161,7 +161,7 @@ def check_export_lines(lines: DataFrame, broadcast_headers: bool | None = None)
         elif name in DOUBLE_COLUMNS:
             is_number = value.rlike(NUMBER_PATTERN)
             number_ok.append(value.isNull() | is_number)
-            typed.append(F.when(is_number, value.cast("double")).alias(name))
+            typed.append(F.when(is_number, value.try_cast("double")).alias(name))
         else:
             typed.append(value.alias(name))
 
