@@ -49,30 +49,34 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def split_csv_fields(text: str | Column) -> Column:
-    """The 41 fields of a well-formed export line as an array of strings, unquoted.
+def raw_csv_fields(text: str | Column) -> Column:
+    """The 41 fields of a well-formed export line as written, quotes still on.
 
     Only meaningful where ``text`` matches :data:`EXPORT_LINE_PATTERN`.
     """
     text = F.col(text) if isinstance(text, str) else text
-    raw = F.slice(F.regexp_extract_all(text, F.lit(_FIELD_WITH_SEPARATOR), 1), 1, N_FIELDS)
-    return F.transform(raw, _unquote)
+    return F.slice(F.regexp_extract_all(text, F.lit(_FIELD_WITH_SEPARATOR), 1), 1, N_FIELDS)
+
+
+def split_csv_fields(text: str | Column) -> Column:
+    """The 41 fields of a well-formed export line as an array of strings, unquoted."""
+    return F.transform(raw_csv_fields(text), _unquote)
 
 
 def parse_export_time(text: str | Column) -> Column:
     """``MM/dd/yyyy hh:mm:ss AM`` text to ``TIMESTAMP_NTZ``; null unless it is a real time.
 
-    Built from the parts with ``try_make_timestamp_ntz``, so the session time zone
-    plays no part and impossible dates such as 02/30 give null instead of an error.
+    The layout has fixed widths, so once the text matches it the parts are plain
+    substrings. The time is built with ``try_make_timestamp_ntz``, so the session time
+    zone plays no part and impossible dates such as 02/30 give null, not an error.
     """
     text = F.col(text) if isinstance(text, str) else text
-    part = F.split(text, "[/ :]")
 
-    def num(i: int) -> Column:
-        return F.try_element_at(part, F.lit(i)).try_cast("int")
+    def num(pos: int, length: int) -> Column:
+        return text.substr(pos, length).try_cast("int")
 
-    hour24 = F.pmod(num(4), F.lit(12)) + F.when(F.try_element_at(part, F.lit(7)) == "PM", F.lit(12)).otherwise(F.lit(0))
-    made = F.try_make_timestamp_ntz(num(3), num(1), num(2), hour24, num(5), num(6))
+    hour24 = F.pmod(num(12, 2), F.lit(12)) + F.when(text.substr(21, 2) == "PM", F.lit(12)).otherwise(F.lit(0))
+    made = F.try_make_timestamp_ntz(num(7, 4), num(1, 2), num(4, 2), hour24, num(15, 2), num(18, 2))
     return F.when(text.rlike(TIME_PATTERN), made)
 
 
