@@ -103,3 +103,15 @@ def test_command_line_job_requires_one_path(spark, small_dir, scratch):
     written = dict(main(["insights", src, "--out", scratch + "/y"], spark))
     assert written["row_total"] == spark.read.parquet(src).count() and len(written) == 9
     assert len(main(["explore", src, "--out", scratch + "/z"], spark)) == 11
+
+
+def test_reruns_replace_outputs_with_equal_ones(spark, small_dir, scratch):
+    snap = os.path.join(small_dir, "service_requests.parquet")
+    lines = os.path.join(small_dir, "request_export_lines.parquet")
+    first = sorted(map(str, jobs.refresh_snapshot_with_exports(spark, snap, lines, scratch + "/r").collect()))
+    version = current_version(spark, scratch + "/r/snapshot")
+    second = sorted(map(str, jobs.refresh_snapshot_with_exports(spark, snap, lines, scratch + "/r").collect()))
+    assert first == second and current_version(spark, scratch + "/r/snapshot") > version
+    a = {r.output: r.rows for r in jobs.run_exploration(spark, snap, scratch + "/e").collect()}
+    b = {r.output: r.rows for r in jobs.run_exploration(spark, snap, scratch + "/e").collect()}
+    assert a == b
