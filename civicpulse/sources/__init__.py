@@ -2,7 +2,11 @@
 
 from civicpulse.sources.exports import (
     EXPORT_LINE_PATTERN,
+    check_export_lines,
     parse_export_lines,
+    parse_export_time,
+    split_checked,
+    split_csv_fields,
 )
 from civicpulse.sources.tables import (
     csv_to_parquet,
@@ -16,12 +20,16 @@ from civicpulse.sources.tables import (
 
 __all__ = [
     "EXPORT_LINE_PATTERN",
+    "check_export_lines",
     "csv_to_parquet",
     "normalize_names",
     "parse_export_lines",
+    "parse_export_time",
     "read_csv",
     "read_padded",
     "read_requests",
     "read_table",
+    "split_checked",
+    "split_csv_fields",
     "write_parquet",
 ]
