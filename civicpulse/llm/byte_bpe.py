@@ -140,7 +140,8 @@ def bpe_functions(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PAT
         codec = _codec(content.value, pattern)
         return pa.array([codec.decode(run.as_py()) for run in ids], pa.binary())
 
-    encode_column = F.arrow_udf(encode_batch, "binary")
+    # Marked so that Spark never repeats the encoding inside an expression that uses its result.
+    encode_column = F.arrow_udf(encode_batch, "binary").asNondeterministic()
     decode_column = F.arrow_udf(decode_batch, "binary")
 
     def encode(text: Column) -> Column:

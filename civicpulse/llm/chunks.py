@@ -18,15 +18,15 @@ _CHUNK_START = re.compile(r" (?=\S)")
 REMEMBERED_CHUNKS = 1_000_000
 
 
-class ChunkMemory(dict):
+class ChunkMemory:
     """Encoded bytes per chunk without its leading space.
 
     ``encode_many`` turns a list of strings into the encoded bytes of each.
     """
 
     def __init__(self, encode_many: Callable[[list[str]], list[bytes]]):
-        super().__init__()
         self._encode_many = encode_many
+        self._known: dict[str, bytes] = {}
 
     def encode_text(self, text: str) -> bytes:
         """The encoded bytes of a whole text."""
@@ -34,9 +34,9 @@ class ChunkMemory(dict):
             first, *rest = _CHUNK_START.split(text)
         else:
             first, *rest = text.split(" ")
-        if len(self) > REMEMBERED_CHUNKS:
-            self.clear()
-        if new := list(set(rest).difference(self)):
-            self.update(zip(new, self._encode_many([" " + chunk for chunk in new])))
+        if len(self._known) > REMEMBERED_CHUNKS:
+            self._known.clear()
+        if new := list(set(rest).difference(self._known)):
+            self._known.update(zip(new, self._encode_many([" " + chunk for chunk in new])))
         start = self._encode_many([first])[0] if first else b""
-        return start + b"".join(map(self.__getitem__, rest))
+        return start + b"".join(map(self._known.__getitem__, rest))
