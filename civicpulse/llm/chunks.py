@@ -15,7 +15,7 @@ _SPACE_BEFORE_BLANK = re.compile(r" (?:\s|\Z)")
 _CHUNK_START = re.compile(r" (?=\S)")
 
 # Chunks a worker remembers before it starts afresh; bounds its memory, not the result.
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 600_000
 
 
 class ChunkMemory:

@@ -1,11 +1,13 @@
 """Exact Jaccard join of texts on their distinct word n-grams.
 
 Two texts link when their sets of n-grams overlap by at least ``percent`` per cent of their
-union. All n-grams have one global order. It serves twice:
+union. All n-grams have one global order. It serves three steps:
 
 * *Candidates.* Texts that overlap this much share an n-gram among the first few of their
   sets (the prefix filter). The order puts n-grams that many texts share last, so that
   common passages rarely make candidates.
+* *Counts.* Each set has a histogram of its hashes. Histograms differ by no more than the
+  sets do, which rules out most candidates without reading their sets.
 * *Verification.* The order is cut into fragments. Overlaps are counted fragment by
   fragment, each in its own task, and summed per pair.
 
@@ -37,7 +39,7 @@ FRAGMENTS = 8
 COMMON_IN_TASK = 8
 MAX_COMMON = 200_000
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 400_000
 
 
 class _WordHashes(dict):
@@ -102,11 +104,13 @@ def _sketches(docs: DataFrame, n: int, percent: int) -> DataFrame:
     def sketch(batches):
         late = common.value
         for batch in batches:
-            sizes, digests, firsts = [], [], []
+            sizes, digests, firsts, counts = [], [], [], []
             for text in batch.column("text"):
                 grams = ngram_set(text.as_py(), n)
                 sizes.append(len(grams))
                 digests.append(int.from_bytes(blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True))
+                histogram = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=256)
+                counts.append(np.minimum(histogram, 255).astype(np.uint8).tobytes())
                 length = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
                 if len(late) and length:
                     at = np.minimum(np.searchsorted(late, grams), len(late) - 1)
@@ -116,17 +120,33 @@ def _sketches(docs: DataFrame, n: int, percent: int) -> DataFrame:
             values = np.concatenate(firsts) if firsts else np.empty(0, np.int64)
             ends = np.cumsum([0] + [len(f) for f in firsts])
             prefix = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
-            yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), prefix],
-                names=["doc_id", "n", "digest", "prefix"],
-            )
+            values = [pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), prefix, pa.array(counts, pa.binary())]
+            yield pa.record_batch([batch.column("doc_id"), *values], names=["doc_id", "n", "digest", "prefix", "counts"])
 
-    columns = "doc_id long, n long, digest long, prefix array<long>"
+    columns = "doc_id long, n long, digest long, prefix array<long>, counts binary"
     return storage.written(docs.select("doc_id", "text").mapInArrow(sketch, columns), "ngram-sketches")
 
 
-def _fragments(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """The sets of the ``wanted`` documents, cut into fragments of the n-gram order."""
+def _distances(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Sum of the differences between two histograms."""
+    a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, 256).astype(np.int16) for c in (left, right))
+    return pa.array(np.abs(a - b).sum(axis=1, dtype=np.int64))
+
+
+def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose histograms allow an overlap of ``percent``. Capped counts only differ less."""
+    counts = sketches.where("n > 0").dropDuplicates(["doc_id"])
+    left = counts.select(F.col("doc_id").alias("a"), F.col("counts").alias("counts_a"))
+    right = counts.select(F.col("doc_id").alias("b"), F.col("counts").alias("counts_b"))
+    distance = F.arrow_udf(_distances, "long")("counts_a", "counts_b")
+    near = distance * (100 + percent) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    possible = pairs.join(left, "a").join(right, "b").where(near).select("a", "n_a", "b", "n_b")
+    return storage.written(possible, "ngram-pairs")
+
+
+def _fragments(docs: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
+    """The sets of the documents in ``pairs``, cut into fragments of the n-gram order."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
     bounds = np.array([(k << 64) // FRAGMENTS for k in range(1, FRAGMENTS)], np.uint64)
 
@@ -149,14 +169,16 @@ def _fragments(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     return storage.written(texts.mapInArrow(cut, "doc_id long, fragment int, grams array<long>"), "ngram-fragments")
 
 
-def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+def _linked(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``n_a``, ``b``, ``n_b``) that overlap enough, by overlaps summed over fragments."""
+    fragments = _fragments(docs, pairs, n)
     left = fragments.select(F.col("doc_id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
     right = fragments.select(F.col("doc_id").alias("b"), "fragment", F.col("grams").alias("grams_b"))
     common = F.size(F.array_intersect("grams_a", "grams_b"))
     partial = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "n_a", "n_b", common.alias("common"))
     shared = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
-    return shared.where(f"100 * common >= {percent} * (n_a + n_b - common)").select("a", "b")
+    linked = shared.where(f"100 * common >= {percent} * (n_a + n_b - common)").select("a", "b")
+    return storage.written(linked, "ngram-links")
 
 
 def similar_documents(docs: DataFrame, *, n: int = 5, percent: int = 80) -> DataFrame:
@@ -172,7 +194,7 @@ def similar_documents(docs: DataFrame, *, n: int = 5, percent: int = 80) -> Data
 
     # One row per class and prefix n-gram; those that only one class has are dropped at once.
     firsts = known.join(classes.select(F.col("class_id").alias("doc_id"), "digest", "n"), ["doc_id", "digest", "n"], "left_semi")
-    firsts = firsts.select("doc_id", "n", F.explode("prefix").alias("gram"))
+    firsts = firsts.select("doc_id", "n", F.explode("prefix").alias("gram")).repartition("gram")
     repeated = firsts.groupBy("gram").agg(F.count("*").alias("texts")).where("texts > 1").select("gram")
     # Sizes of linked sets differ by one size band at most, so a text joins its own band and the next.
     band = F.floor(F.log("n") / float(np.log(100 / percent)) + 1e-9)
@@ -191,9 +213,7 @@ def similar_documents(docs: DataFrame, *, n: int = 5, percent: int = 80) -> Data
         F.col("first.doc_id").alias("a"), F.col("first.n").alias("n_a"), F.col("doc_id").alias("b"), F.col("n").alias("n_b")
     )
     stars = storage.written(stars.where(near).distinct(), "ngram-stars")
-    candidates = grouped.join(least, ["gram", "band"], "left_semi").select("doc_id").distinct()
-    fragments = _fragments(docs, candidates, n)
-    links = storage.written(_linked(stars, fragments, percent), "ngram-links")
+    links = _linked(docs, _possible(stars, sketches, percent), n, percent)
     found = connected_components(links)
 
     # What is left: candidates that the first comparisons did not connect.
@@ -206,7 +226,7 @@ def similar_documents(docs: DataFrame, *, n: int = 5, percent: int = 80) -> Data
     rest = a.join(b, ["gram", "band"]).where("a < b and c_a <> c_b").where(near).select("a", "n_a", "b", "n_b").distinct()
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = rest.join(tested, ["a", "b"], "left_anti")
-    more = storage.written(_linked(rest, fragments, percent), "ngram-links")
+    more = _linked(docs, _possible(rest, sketches, percent), n, percent)
     found = connected_components(links.unionByName(more))
     return members.join(found, members["class_id"] == found["node"], "left").select(
         "doc_id", F.col("n").alias("n_ngrams"), F.coalesce("component", "class_id", "doc_id").alias("component_id")
