@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from civicpulse.schema import UNDEFINED
 
 SECONDS_PER_DAY = 86400
-MICROS_PER_SECOND = 1_000_000
 
 
 def _col(c: str | Column) -> Column:
@@ -27,12 +26,17 @@ def format_percent(ratio: str | Column) -> Column:
 def epoch_seconds(ts: str | Column) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of a wall-clock timestamp, floored.
 
-    Computed with ``timestampdiff`` against a ``TIMESTAMP_NTZ`` epoch, so the session
-    time zone never shifts the value (no daylight-saving jumps), and with integer
-    floor division so fractional seconds are cut before any subtraction.
+    Built from the calendar date and the clock fields, which do not depend on the
+    session time zone, so hours that a zone skips or repeats count like any others.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
-    return ((micros - F.pmod(micros, F.lit(MICROS_PER_SECOND))) / F.lit(MICROS_PER_SECOND)).cast("long")
+    ts = _col(ts)
+    clock = F.hour(ts) * F.lit(3600) + F.minute(ts) * F.lit(60) + F.second(ts)
+    return F.unix_date(F.to_date(ts)).cast("long") * F.lit(SECONDS_PER_DAY) + clock
+
+
+def longer_than(start: str | Column, end: str | Column, hours: float) -> Column:
+    """Whether ``end`` is more than ``hours`` after ``start``, both wall-clock times."""
+    return _col(end) - _col(start) > F.make_dt_interval(hours=F.lit(0), secs=F.lit(hours * 3600.0))
 
 
 def duration_seconds(start: str | Column, end: str | Column) -> Column:

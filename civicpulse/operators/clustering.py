@@ -1,29 +1,23 @@
 """Geographic hotspots: k-means clusters of request coordinates, per group, in parallel.
 
 All groups (for example complaint types) are refined together. Each round is one
-distributed pass over the points: every point is matched to the nearest of its
-group's centres (a group's centres travel as one array, broadcast to the points),
-and each cluster's new centre is the mean of its points. As in Spark's own k-means,
-the centres themselves are model state: at most ``k`` rows per group, brought to
-the driver between rounds and sent out again as a small local table, which keeps
-the plan of every round short. Refinement stops early once no centre moves.
+distributed pass over the points of the groups that still change: every point is matched
+to the nearest of its group's centres, and each cluster's new centre is the mean of its
+points. Centres stay in a table in the shared checkpoint folder, which also keeps the plan of
+every round short. A group is done once none of its centres moves.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from civicpulse.workspace import ensure_checkpoint_dir
 
-# Centres are refined in the driver's memory only while there are at most this many.
-MAX_CENTRES = 2_000_000
 
-
-def _assign(points: DataFrame, arrays: DataFrame, group: str) -> DataFrame:
+def _assign(points: DataFrame, centres: DataFrame, group: str) -> DataFrame:
     """Each point with the id of its nearest centre (ties to the smaller id)."""
-    joined = points.join(F.broadcast(arrays), group)
+    arrays = centres.groupBy(group).agg(F.collect_list(F.struct("cluster_id", "cx", "cy")).alias("_centres"))
     nearest = F.array_min(
         F.transform(
             F.col("_centres"),
@@ -33,7 +27,7 @@ def _assign(points: DataFrame, arrays: DataFrame, group: str) -> DataFrame:
             ),
         )
     )
-    return joined.select(group, "_x", "_y", nearest["cluster_id"].alias("cluster_id"))
+    return points.join(arrays, group).select(group, "_x", "_y", nearest["cluster_id"].alias("cluster_id"))
 
 
 def kmeans_by_group(
@@ -42,73 +36,64 @@ def kmeans_by_group(
     x: str,
     y: str,
     k: int = 5,
-    rounds: int = 10,
     seed: int = 7,
     id_col: str = "unique_key",
     tolerance: float = 1e-6,
+    max_rounds: int = 1000,
 ) -> DataFrame:
     """Cluster the points of every group into at most ``k`` clusters.
 
     Returns ``group, cluster_id, center_x, center_y, requests``. Starting centres are
     the ``k`` points of each group with the smallest hash of ``seed`` and ``id_col``
     (a repeatable choice); a cluster that loses all its points keeps its centre.
-    Rows with a null, NaN or infinite coordinate, or a null group, are left out.
+    Refinement runs until no centre moves by more than ``tolerance``; if that takes more
+    than ``max_rounds`` it fails instead of returning unsettled clusters. Rows that share an
+    id count once. Rows with a null, NaN or infinite coordinate, or a null group, are left out.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    finite = [F.abs(F.col(c).cast("double")) < F.lit(float("inf")) for c in (x, y)]  # false for NaN and null too
     points = (
-        df.where(F.col(x).isNotNull() & F.col(y).isNotNull() & F.col(group).isNotNull())
-        .where(~F.isnan(F.col(x).cast("double")) & ~F.isnan(F.col(y).cast("double")))
-        .where(F.abs(F.col(x).cast("double")) < F.lit(float("inf")))
-        .where(F.abs(F.col(y).cast("double")) < F.lit(float("inf")))
+        df.where(finite[0] & finite[1] & F.col(group).isNotNull())
         .select(group, F.col(id_col).alias("_id"), F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
+        .dropDuplicates(["_id"])
         .persist()
     )
     try:
         order = Window.partitionBy(group).orderBy(F.xxhash64(F.lit(seed), "_id"), "_x", "_y")
-        first = (
+        centres = (
             points.withColumn("_rn", F.row_number().over(order))
             .where(F.col("_rn") <= k)
-            .select(group, (F.col("_rn") - 1).cast("int").alias("cluster_id"), F.col("_x").alias("cx"), F.col("_y").alias("cy"))
-        )
-        schema = first.schema
-        centres = [tuple(r) for r in first.collect()]
-        if len(centres) > MAX_CENTRES:
-            raise ValueError(f"{len(centres)} centres exceed the limit of {MAX_CENTRES}")
-
-        array_schema = T.StructType(
-            [
-                schema[group],
-                T.StructField(
-                    "_centres",
-                    T.ArrayType(T.StructType([schema["cluster_id"], schema["cx"], schema["cy"]])),
-                    False,
-                ),
-            ]
-        )
-
-        def arrays_of(rows):
-            by_group: dict = {}
-            for g, c, cx, cy in rows:
-                by_group.setdefault(g, []).append((c, cx, cy))
-            return spark.createDataFrame(list(by_group.items()), array_schema)
-
-        for _ in range(rounds):
-            means = (
-                _assign(points, arrays_of(centres), group)
-                .groupBy(group, "cluster_id")
-                .agg(F.avg("_x").alias("mx"), F.avg("_y").alias("my"))
-                .collect()
+            .select(
+                group,
+                (F.col("_rn") - 1).cast("int").alias("cluster_id"),
+                F.col("_x").alias("cx"),
+                F.col("_y").alias("cy"),
+                F.lit(True).alias("_moving"),
             )
-            moved = {(r[0], r[1]): (r[2], r[3]) for r in means}
-            updated = [(g, c, *moved.get((g, c), (cx, cy))) for g, c, cx, cy in centres]
-            shift = max((abs(a[2] - b[2]) + abs(a[3] - b[3]) for a, b in zip(centres, updated)), default=0.0)
-            centres = updated
-            if shift <= tolerance:
+            .checkpoint()
+        )
+        for _ in range(max_rounds):
+            moving = centres.where("_moving")
+            if moving.isEmpty():
                 break
+            means = _assign(points, moving, group).groupBy(group, "cluster_id").agg(F.avg("_x").alias("mx"), F.avg("_y").alias("my"))
+            moved = moving.join(means, [group, "cluster_id"], "left").select(
+                group,
+                "cluster_id",
+                F.coalesce("mx", "cx").alias("cx"),
+                F.coalesce("my", "cy").alias("cy"),
+                (F.abs(F.coalesce("mx", "cx") - F.col("cx")) + F.abs(F.coalesce("my", "cy") - F.col("cy"))).alias("_shift"),
+            )
+            # At most k centres per group, so this window is bounded.
+            still = F.max("_shift").over(Window.partitionBy(group)) > tolerance
+            moved = moved.withColumn("_moving", still).drop("_shift")
+            centres = centres.where("not _moving").unionByName(moved).coalesce(8).checkpoint()
+        else:
+            raise RuntimeError(f"centres still move after {max_rounds} rounds")
 
-        final = arrays_of(centres)
-        sizes = _assign(points, final, group).groupBy(group, "cluster_id").agg(F.count(F.lit(1)).alias("requests"))
-        result = spark.createDataFrame(centres, schema).join(sizes, [group, "cluster_id"], "left").select(
+        sizes = _assign(points, centres, group).groupBy(group, "cluster_id").agg(F.count(F.lit(1)).alias("requests"))
+        result = centres.join(sizes, [group, "cluster_id"], "left").select(
             group,
             "cluster_id",
             F.col("cx").alias("center_x"),
@@ -116,7 +101,6 @@ def kmeans_by_group(
             F.coalesce("requests", F.lit(0)).alias("requests"),
         )
         # Materialised in the shared checkpoint folder so the points can be released.
-        ensure_checkpoint_dir(spark)
-        return result.checkpoint(eager=True)
+        return result.checkpoint()
     finally:
         points.unpersist()

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions import format_percent
 
-# A side of a join is broadcast only when it has been counted and has at most this many rows.
-BROADCAST_MAX_ROWS = 200_000
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
@@ -65,9 +63,10 @@ def sorted_small(df: DataFrame, *order: Column | str) -> DataFrame:
     """Order a result known to be small (a report of bounded size) in a single task.
 
     A global sort would add a range-partitioning shuffle and a sampling job that
-    re-reads its input; for a bounded result, one partition is cheaper.
+    re-reads its input; for a bounded result, one partition is cheaper. Only the final
+    rows go to that task: everything before stays parallel.
     """
-    return df.coalesce(1).orderBy(*order)
+    return df.repartition(1).sortWithinPartitions(*order)
 
 
 def top_values(df: DataFrame, col: str, k: int, count_name: str = "count", drop_nulls: bool = False) -> DataFrame:
@@ -86,19 +85,6 @@ def top_values(df: DataFrame, col: str, k: int, count_name: str = "count", drop_
     )
 
 
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Cache ``small``, count it, and mark it for broadcast only if it is within ``max_rows``.
-
-    Returns ``(frame, broadcast)``. Beyond the limit the frame is returned unmarked and
-    Spark joins by shuffle, where adaptive execution splits skewed partitions.
-    """
-    small = small.persist()
-    rows = small.count()
-    if rows <= max_rows:
-        return F.broadcast(small), True
-    return small, False
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null matches null, keeping one copy of each key column."""
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
@@ -110,25 +96,24 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def attach_aggregates(
-    df: DataFrame, keys: str | Sequence[str], aggregates: Sequence[Column], max_broadcast_rows: int = BROADCAST_MAX_ROWS
+    df: DataFrame, keys: str | Sequence[str], aggregates: Sequence[Column]
 ) -> DataFrame:
     """Add group aggregates (count, mean, ...) of each row's group to every row.
 
     Instead of a window over all rows, which would put a hot key's rows in one task,
     the groups are aggregated first (partial aggregation absorbs skew) and joined
-    back. The group table is counted and broadcast when small; null keys match.
+    back. Spark picks the join from the measured size of the groups; null keys match.
     """
     keys = _keys(keys)
     groups = df.groupBy(*keys).agg(*aggregates)
-    groups, _ = checked_broadcast(groups, max_broadcast_rows)
     return null_safe_join(df, groups, keys, "left")
 
 
 def partition_count(
-    df: DataFrame, keys: str | Sequence[str], name: str = "count", max_broadcast_rows: int = BROADCAST_MAX_ROWS
+    df: DataFrame, keys: str | Sequence[str], name: str = "count"
 ) -> DataFrame:
     """Every row with the size of its group."""
-    return attach_aggregates(df, keys, [F.count(F.lit(1)).alias(name)], max_broadcast_rows)
+    return attach_aggregates(df, keys, [F.count(F.lit(1)).alias(name)])
 
 
 def share_in_parent(

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicpulse.functions.expressions import longer_than
+
 DAY_MICROS = 86_400_000_000
 
 
@@ -38,7 +40,6 @@ def group_incidents(
     if gap_hours < 24:
         raise ValueError("gap_hours must be at least 24")
     keys = list(keys)
-    gap_micros = int(gap_hours * 3_600_000_000)
     days = (
         df.where(F.col(ts).isNotNull())
         .groupBy(*keys, F.to_date(F.col(ts)).alias("_day"))
@@ -47,7 +48,7 @@ def group_incidents(
     by_day = Window.partitionBy(*keys).orderBy("_day")
     prev_last = F.lag("_last").over(by_day)
     starts = F.when(
-        prev_last.isNull() | (F.timestamp_diff("MICROSECOND", prev_last, F.col("_first")) > F.lit(gap_micros)), 1
+        prev_last.isNull() | longer_than(prev_last, "_first", gap_hours), 1
     ).otherwise(0)
     numbered = days.withColumn("_start", starts).withColumn(
         "_incident", F.sum("_start").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -24,9 +24,6 @@ from civicpulse.workspace import ensure_checkpoint_dir
 CATEGORICAL = ["agency", "complaint_type", "borough", "open_data_channel_type"]
 TIME_PARTS = ["hour", "dayofweek", "month", "year"]
 
-# Durations outside this range (negative times, placeholder dates) are not learned from.
-MAX_TRAINING_DAYS = 365.0
-
 
 def with_features(df: DataFrame, categorical: Sequence[str] = CATEGORICAL) -> DataFrame:
     """Add the creation-time parts and null-safe categorical text used by the model."""
@@ -38,12 +35,16 @@ def with_features(df: DataFrame, categorical: Sequence[str] = CATEGORICAL) -> Da
 
 
 def training_rows(df: DataFrame) -> DataFrame:
-    """Closed requests with a usable resolution time, labelled with it in days."""
+    """Closed requests with a non-negative resolution time: ``label`` in days, ``log_label`` its logarithm.
+
+    The model learns the logarithm, so that a few very slow requests don't drown the others.
+    """
     days = duration_days("created_date", "closed_date")
     return (
         df.where((F.col("status") == CLOSED) & F.col("closed_date").isNotNull())
         .withColumn("label", days)
-        .where((F.col("label") >= 0) & (F.col("label") <= MAX_TRAINING_DAYS))
+        .where(F.col("label") >= 0)
+        .withColumn("log_label", F.log1p("label"))
     )
 
 
@@ -57,7 +58,7 @@ def resolution_pipeline(categorical: Sequence[str] = CATEGORICAL, max_iter: int
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
             VectorAssembler(inputCols=encoded + [f"_{p}" for p in TIME_PARTS], outputCol="features"),
             GBTRegressor(
-                featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth, seed=seed, checkpointInterval=5
+                featuresCol="features", labelCol="log_label", maxIter=max_iter, maxDepth=max_depth, seed=seed, checkpointInterval=5
             ),
         ]
     )
@@ -70,12 +71,12 @@ def fit_resolution_model(df: DataFrame, **params) -> PipelineModel:
 
 
 def predict_open(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Predicted resolution days of requests that are not closed yet.
+    """Predicted resolution days of requests without a closing time, one row per key.
 
     ``unique_key, agency_name, complaint_type, borough, created_date, predicted_days``;
     predictions below zero are raised to zero.
     """
-    open_rows = df.where((F.col("status") != CLOSED) | F.col("closed_date").isNull())
+    open_rows = df.where(F.col("closed_date").isNull()).dropDuplicates(["unique_key"])
     scored = model.transform(with_features(open_rows))
     return scored.select(
         "unique_key",
@@ -83,7 +84,7 @@ def predict_open(model: PipelineModel, df: DataFrame) -> DataFrame:
         "complaint_type",
         "borough",
         "created_date",
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_days"),
+        F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_days"),
     )
 
 
@@ -97,4 +98,4 @@ def split_by_key(df: DataFrame, key: str = "unique_key", test_fraction: float =
 def mean_absolute_error(model: PipelineModel, df: DataFrame) -> float:
     """Mean absolute error of the model on the closed requests of ``df`` (one row to the driver)."""
     scored = model.transform(with_features(training_rows(df)))
-    return scored.agg(F.avg(F.abs(F.col("prediction") - F.col("label")))).first()[0]
+    return scored.agg(F.avg(F.abs(F.expm1("prediction") - F.col("label")))).first()[0]

@@ -1,42 +1,30 @@
 """Repeatable random samples.
 
 Spark's ``DataFrame.sample`` draws per partition, so the same seed gives another
-sample when the input is split differently. :func:`sample_rows` instead decides each
-row from a hash of the seed and a stable row identity, such as the source file and
-the row's position in it, so the sample depends only on the data and the seed.
+sample when the input is split differently. :func:`sample_rows` decides each row from a
+hash of the seed, the row's values and, among equal rows, the number of the copy. The
+sample then depends on the rows and the seed only, not on files or partitions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _BUCKETS = 1 << 30
 
 
-def sample_rows(
-    df: DataFrame, fraction: float = 0.1, seed: int = 0, id_cols: Sequence[str] | None = None
-) -> DataFrame:
-    """Keep each row independently with probability ``fraction``.
+def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
+    """Keep each row independently with probability ``fraction``, equal rows each on their own.
 
-    With ``id_cols`` (columns that tell every row apart, copies included), the choice
-    is a hash of ``seed`` and those columns: the same input and seed give the same
-    sample under any partitioning. Without them Spark's Bernoulli sampler is used.
+    Equal rows are counted (a partial aggregation, so very many copies cost one row per
+    task), then numbered again, and each copy is drawn by itself.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must be between 0 and 1")
-    if id_cols is None:
-        return df.sample(withReplacement=False, fraction=fraction, seed=seed)
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in id_cols])
-    return df.where(F.pmod(h, F.lit(_BUCKETS)) < F.lit(int(round(fraction * _BUCKETS))))
-
-
-def with_row_identity(df: DataFrame, file_col: str = "_source_file", row_col: str = "_source_row") -> DataFrame:
-    """Add the source file name and the row's index within it (Parquet scans only).
-
-    Together they identify a row independently of how Spark splits the files.
-    """
-    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
-    return df.select("*", name.alias(file_col), F.col("_metadata.row_index").alias(row_col))
+    columns = df.columns
+    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copy = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_copy")
+    numbered = copies.select(*columns, copy)
+    h = F.xxhash64(F.lit(seed), *columns, "_copy")
+    return numbered.where(F.pmod(h, F.lit(_BUCKETS)) < F.lit(int(round(fraction * _BUCKETS)))).select(*columns)

@@ -17,7 +17,7 @@ from civicpulse.operators.cleaning import exclude_containing, exclude_sentinel
 from civicpulse.operators.clustering import kmeans_by_group
 from civicpulse.operators.grouping import group_count, row_total, top_values
 from civicpulse.operators.modeling import fit_resolution_model, predict_open
-from civicpulse.operators.sampling import sample_rows, with_row_identity
+from civicpulse.operators.sampling import sample_rows
 from civicpulse.plans import explore, jobs, reports
 from civicpulse.schema import UNSPECIFIED, UPDATE_SCHEMA, VALID_CHANNELS
 from civicpulse.sources.tables import read_padded, read_requests, read_table
@@ -29,7 +29,7 @@ from civicpulse.streaming import (
     start_hourly_counts,
     start_latest_state,
 )
-from civicpulse.workspace import job_dir
+from civicpulse.workspace import job_dir, publish, read_published
 
 
 def table_path(folder: str, name: str) -> str:
@@ -80,6 +80,19 @@ def top_complaints_of_top_agencies(spark: SparkSession, folder: str) -> DataFram
     return explore.top_complaints_of_top_agencies(requests_table(spark, folder))
 
 
+def complaints_for_agency(spark: SparkSession, folder: str, agency_name: str = "Metro Public Safety Department") -> DataFrame:
+    """The five most frequent complaint types of one named agency."""
+    return explore.complaints_for_agency(requests_table(spark, folder), agency_name)
+
+
+def agency_name_canonical(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot rewritten with one canonical name per agency acronym; returns its keys and agencies."""
+    src = table_path(folder, "service_requests")
+    out = job_dir(spark, "agency_name_canonical", src)
+    publish(explore.canonical_agencies(requests_table(spark, folder)), out)
+    return read_published(spark, out).select("unique_key", "agency", "agency_name")
+
+
 def channel_counts_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Raw requests per creation year and valid channel."""
     return explore.channel_counts_by_year(requests_table(spark, folder))
@@ -184,7 +197,7 @@ def quarantine_invalid_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Rows failing the channel or time-order checks, written to a quarantine table."""
     src = table_path(folder, "service_requests")
     written = jobs.quarantine_invalid_requests_job(spark, src, job_dir(spark, "quarantine_invalid_requests", src))
-    return spark.read.parquet(written["quarantine"])
+    return spark.read.parquet(written["quarantine"]).select("unique_key", "reasons")
 
 
 def zip_borough_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,13 +272,10 @@ def exclude_school_agencies(spark: SparkSession, folder: str) -> DataFrame:
 def sample_requests(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """A repeatable ten percent sample of the requests.
 
-    Each row is identified by its source file name and position in it, so the sample
-    does not change with the partitioning or with the folder the table sits in.
+    The sample does not change when the same rows are stored in other files.
     """
-    raw = with_row_identity(requests_table(spark, folder).select("unique_key", "created_date", "agency_name"))
-    return sample_rows(raw, fraction, seed, ["_source_file", "_source_row"]).select(
-        "unique_key", "created_date", "agency_name"
-    )
+    raw = requests_table(spark, folder).select("unique_key", "created_date", "agency_name")
+    return sample_rows(raw, fraction, seed)
 
 
 def approx_distinct_zips_by_agency(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,7 +332,7 @@ def predict_resolution_days(spark: SparkSession, folder: str) -> DataFrame:
 def location_hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Five k-means clusters of request coordinates per complaint type."""
     rows = requests_table(spark, folder).where(F.col("complaint_type").isNotNull())
-    return kmeans_by_group(rows, "complaint_type", "x_coordinate", "y_coordinate", k=5, rounds=10)
+    return kmeans_by_group(rows, "complaint_type", "x_coordinate", "y_coordinate", k=5)
 
 
 def resolution_by_borough(spark: SparkSession, folder: str) -> DataFrame:

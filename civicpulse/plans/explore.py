@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicpulse.functions.expressions import longer_than
 from civicpulse.functions import day_units, days_from_units, duration_days, time_part
 from civicpulse.operators.changes import duplicate_keys
 from civicpulse.operators.cleaning import keep_domain
@@ -190,7 +191,7 @@ CLOSED_BEFORE_CREATED = "closed_before_created"
 def split_invalid_requests(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw rows into ``(passing, quarantined)``.
 
-    Quarantined rows are ``unique_key`` and ``reasons``, the failed rules in order:
+    Quarantined rows are whole input rows with ``reasons``, the failed rules in order:
     ``bad_channel`` (null or not a valid channel) and ``closed_before_created``.
     """
     checks = F.array(
@@ -200,7 +201,7 @@ def split_invalid_requests(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     reasons = F.filter(checks, lambda r: r.isNotNull())
     tagged = raw.withColumn("_reasons", reasons)
     passing = tagged.where(F.size("_reasons") == 0).drop("_reasons")
-    quarantined = tagged.where(F.size("_reasons") > 0).select("unique_key", F.col("_reasons").alias("reasons"))
+    quarantined = tagged.where(F.size("_reasons") > 0).withColumnRenamed("_reasons", "reasons")
     return passing, quarantined
 
 
@@ -217,6 +218,21 @@ def zip_borough_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
+def canonical_agencies(raw: DataFrame) -> DataFrame:
+    """Every row with its agency acronym trimmed and in upper case and one name per acronym.
+
+    Names are repaired first (mis-decoded apostrophes, surrounding and repeated spaces); the
+    most frequent repaired name of an acronym wins, the smaller one among equals.
+    """
+    acronym = F.upper(F.trim("agency"))
+    repaired = F.regexp_replace(F.trim(F.replace("agency_name", F.lit("\u00e2\u20ac\u2122"), F.lit("\u2019"))), " +", " ")
+    names = raw.select(acronym.alias("_acronym"), repaired.alias("_name")).where("_name is not null")
+    counts = names.groupBy("_acronym", "_name").agg(F.count(F.lit(1)).alias("_n"))
+    best = counts.groupBy("_acronym").agg(F.min(F.struct(-F.col("_n"), "_name")).getField("_name").alias("_name"))
+    joined = raw.withColumn("_key", acronym).join(best, F.col("_key") == F.col("_acronym"), "left")
+    return joined.withColumns({"agency": F.col("_key"), "agency_name": F.col("_name")}).select(*raw.columns)
+
+
 def agency_name_variants(raw: DataFrame) -> DataFrame:
     """Acronyms used with two or more agency names, the names sorted in binary order."""
     pairs = raw.select("agency", "agency_name").where(F.col("agency_name").isNotNull()).distinct()
@@ -353,18 +369,17 @@ def late_change_share(raw: DataFrame, changes: DataFrame, late_hours: float = 24
     A change is late when it was published more than ``late_hours`` after the agency
     acted (``resolution_action_updated_date``); changes without that time are counted
     but never late. Repeated deliveries count once, and changes for keys not in the
-    snapshot are left out. Agencies come from the snapshot through a join on the key,
-    where adaptive execution splits a key with very many changes.
+    snapshot are left out. Changes are summed per key before the join with the snapshot,
+    so a key with very many changes adds one row to it.
     """
     keys = raw.select("unique_key", "agency").distinct()
     delivered = changes.dropDuplicates(["change_id"]).select("unique_key", "change_ts", "resolution_action_updated_date")
-    late = F.timestamp_diff("MICROSECOND", F.col("resolution_action_updated_date"), F.col("change_ts")) > F.lit(
-        int(late_hours * 3_600_000_000)
-    )
+    late = longer_than("resolution_action_updated_date", "change_ts", late_hours)
+    per_key = delivered.groupBy("unique_key").agg(F.count(F.lit(1)).alias("changes"), F.count_if(late).alias("late_changes"))
     return (
-        delivered.join(keys, "unique_key")
+        per_key.join(keys, "unique_key")
         .groupBy("agency")
-        .agg(F.count(F.lit(1)).alias("changes"), F.count_if(late).alias("late_changes"))
+        .agg(F.sum("changes").alias("changes"), F.sum("late_changes").alias("late_changes"))
         .withColumn("late_share", F.col("late_changes") / F.col("changes"))
     )
 

@@ -115,7 +115,7 @@ def run_exploration(spark: SparkSession, raw_path: str, out_dir: str) -> DataFra
     """
     cleaning = clean_requests_job(spark, raw_path, out_dir)
     total = cleaning["raw_rows"]
-    cleaned = spark.read.parquet(cleaning["cleaned"]).persist()
+    cleaned = spark.read.parquet(cleaning["cleaned"])  # each report scans only its own columns
     written = [
         ("null_profile", _written_rows(spark, cleaning["null_profile"])),
         ("cleaned", cleaned.count()),
@@ -124,7 +124,6 @@ def run_exploration(spark: SparkSession, raw_path: str, out_dir: str) -> DataFra
         table = f"{out_dir}/reports/{name}"
         publish(build(cleaned, total).coalesce(1), table)
         written.append((name, _published_rows(spark, table)))
-    cleaned.unpersist()
     return spark.createDataFrame(written, "output string, rows bigint")
 
 

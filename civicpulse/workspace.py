@@ -26,7 +26,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Version of the folder layout under the shared folder. State written by an older
 # layout (for example a stream checkpoint whose outputs were stored differently) is
 # never resumed by a newer one.
-LAYOUT_VERSION = "v3"
+LAYOUT_VERSION = "v4"
 
 
 # Folders made for local sessions without a configured checkpoint directory, per application.

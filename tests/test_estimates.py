@@ -24,13 +24,13 @@ def test_sample_is_repeatable_and_within_bounds(spark, small_dir, odd_dir):
         assert sorted(map(str, other.collect())) != rows_a
 
 
-def test_sample_does_not_depend_on_partitioning(spark, small_dir):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
-        split = sorted(map(str, catalog.sample_requests(spark, small_dir).collect()))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert split == sorted(map(str, catalog.sample_requests(spark, small_dir).collect()))
+def test_sample_does_not_depend_on_files(spark, small_dir, scratch):
+    raw = spark.read.parquet(f"{small_dir}/service_requests.parquet")
+    samples = []
+    for parts in (1, 3, 10):
+        raw.repartition(parts).write.parquet(f"{scratch}/{parts}/service_requests.parquet")
+        samples.append(sorted(map(str, catalog.sample_requests(spark, f"{scratch}/{parts}").collect())))
+    assert samples[0] and samples[0] == samples[1] == samples[2]
 
 
 def test_approx_distinct_within_five_percent(spark, odd_dir):
@@ -78,7 +78,7 @@ def test_kmeans_matches_plain_lloyd_iterations(spark):
     rows.append(("missing", "Noise", None, 1.0))
     rows.append(("not-a-number", "Noise", float("nan"), 1.0))
     df = spark.createDataFrame(rows, "unique_key string, complaint_type string, x double, y double")
-    out = kmeans_by_group(df, "complaint_type", "x", "y", k=3, rounds=8)
+    out = kmeans_by_group(df, "complaint_type", "x", "y", k=3)
     got = {(r.complaint_type, r.cluster_id): (r.center_x, r.center_y, r.requests) for r in out.collect()}
     starts = (
         df.where(F.col("x").isNotNull() & ~F.isnan("x"))
@@ -89,7 +89,7 @@ def test_kmeans_matches_plain_lloyd_iterations(spark):
     for g in ("Noise", "Heat"):
         pts = np.array([(r.x, r.y) for r in rows_of(df, g)])
         init = np.array([(r.x, r.y) for r in starts if r.complaint_type == g][:3])
-        want = _lloyd(pts, init.copy(), 8)
+        want = _lloyd(pts, init.copy(), 100)
         for c in range(3):
             assert np.allclose(got[(g, c)][:2], want[c], atol=1e-6)
         assert sum(got[(g, c)][2] for c in range(3)) == 90
@@ -112,7 +112,7 @@ def test_model_beats_the_mean_on_held_out_requests(spark):
     assert mean_absolute_error(model, test) < baseline
     predicted = predict_open(model, raw)
     assert predicted.where(F.col("predicted_days") < 0).count() == 0
-    assert predicted.count() == raw.where((F.col("status") != "Closed") | F.col("closed_date").isNull()).count()
+    assert predicted.count() == raw.where("closed_date is null").select("unique_key").distinct().count()
 
 
 def test_lower_median_matches_sorting(spark):
@@ -135,3 +135,14 @@ def test_lower_median_matches_sorting(spark):
             groups.setdefault(g, []).append(v)
     want = {g: sorted(vs)[math.ceil(len(vs) / 2) - 1] for g, vs in groups.items()}
     assert got == want
+
+
+def test_canonical_agency_names(spark):
+    from civicpulse.plans.explore import canonical_agencies
+
+    # Spellings made up for the test: a mis-decoded apostrophe, extra blanks and a tie.
+    names = ["Mayorâ€™s  Office ", "Mayor’s Office", "Office", None, "B", "A"]
+    rows = list(zip(["may", "MAY", " MAY ", "MAY", "X", "X"], names))
+    df = spark.createDataFrame([(str(i), a, n) for i, (a, n) in enumerate(rows)], "unique_key string, agency string, agency_name string")
+    got = [tuple(r)[1:] for r in canonical_agencies(df).orderBy("unique_key").collect()]
+    assert got == [("MAY", "Mayor’s Office")] * 4 + [("X", "A")] * 2

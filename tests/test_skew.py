@@ -36,8 +36,10 @@ def skewed(spark):
 
 def test_per_row_group_counts_broadcast_the_groups(spark, skewed):
     out = explore.agency_volume_per_request(skewed)
+    out.collect()  # Spark picks the join from the size it measures
     plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    final = plan.split("Initial Plan")[0]
+    assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
     counts = {r.agency_name: r.agency_requests for r in out.select("agency_name", "agency_requests").distinct().collect()}
     assert counts["Hot Agency"] == 1000 and out.count() == 3000
 
@@ -61,7 +63,7 @@ def test_group_counts_without_broadcast_shuffle_and_agree(spark, skewed):
     rows = skewed.select("unique_key", "agency_name")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = partition_count(rows, "agency_name", "n", max_broadcast_rows=0)
+        shuffled = partition_count(rows, "agency_name", "n")
         got = sorted(map(tuple, shuffled.collect()))
         plan = shuffled._jdf.queryExecution().executedPlan().toString()
     finally:

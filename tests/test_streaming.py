@@ -93,3 +93,14 @@ def test_export_loader_matches_batch_parse(spark, small_dir, scratch):
     rows, quarantine = parse_export_lines(lines)
     assert _rows(read_loaded_exports(spark, table)) == _rows(latest_export_rows(rows))
     assert read_export_quarantine(spark, table).count() == quarantine.count()
+
+
+def test_export_loader_keeps_lines_that_arrive_apart_from_their_header(spark, small_dir, scratch):
+    lines = spark.read.schema(EXPORT_LINE_SCHEMA).parquet(os.path.join(small_dir, "request_export_lines.parquet"))
+    landing, table, ckpt = (os.path.join(scratch, name) for name in ("landing", "table", "ckpt"))
+    for i, piece in enumerate(lines.repartition(4, F.xxhash64("line_id")).randomSplit([1.0] * 4, seed=8)):
+        piece.coalesce(1).write.parquet(os.path.join(landing, f"part={i}"))
+        _run(start_export_loader(spark, landing, table, ckpt, max_files_per_trigger=1))
+    rows, quarantine = parse_export_lines(lines)
+    assert _rows(read_loaded_exports(spark, table)) == _rows(latest_export_rows(rows))
+    assert _rows(read_export_quarantine(spark, table)) == _rows(quarantine)

@@ -30,3 +30,16 @@ def test_time_queries_ignore_the_session_zone(spark, odd_dir, zone):
             assert_same_rows([tuple(r) for r in df.collect()], expected, 1e-4 if name.startswith("resolution") else 1e-9, name)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_hours_skipped_by_a_zone_count(spark):
+    from civicpulse.functions.expressions import duration_seconds, longer_than
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("select timestamp_ntz'2021-03-14 02:30:00.7' a, timestamp_ntz'2021-03-14 03:30:00.2' b")
+        row = row.select(duration_seconds("a", "b"), longer_than("a", "b", 0.9), longer_than("a", "b", 1)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == (3600, True, False)
