@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpulse.llm import byte_bpe, decontamination, jaccard_join, license_scan, repeated_strings, storage, token_files, toxicity
+from civicpulse.llm import byte_bpe, decontamination, jaccard_join, license_scan, quality, repeated_strings, storage, token_files, toxicity
 from civicpulse.llm.shipping import ship_library
 
 
@@ -117,3 +117,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents contain, whole or reworded in part."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     return decontamination.find_benchmark(_documents(spark, folder), benchmark)
+
+
+def quality_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether to keep it."""
+    return quality.text_quality(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))

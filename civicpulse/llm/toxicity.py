@@ -179,7 +179,8 @@ def toxicity(spark, model: ToxicityModel):
         for run in _slices(texts):
             text, feature = features(run, model.slots)
             total = np.bincount(text, model.weights[feature], minlength=len(run)) + model.bias
-            scores.append(1 / (1 + np.exp(-np.clip(total, -700, 700))))
+            with np.errstate(over="ignore"):
+                scores.append(1 / (1 + np.exp(-total)))
         return pa.array(np.concatenate(scores) if scores else np.zeros(0), pa.float64())
 
     column = F.arrow_udf(score, "double")
