@@ -123,10 +123,11 @@ def _codec(content: bytes, pattern: str) -> BytePairCodec:
 
 
 def bpe_functions(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
-    """Column functions ``(encode, decode)`` for the vocabulary in ``ranks_path``.
+    """Column functions ``(encode, decode, round_trip)`` for the vocabulary in ``ranks_path``.
 
     ``encode(text)`` gives the ids as a binary column of little-endian unsigned 32-bit
-    integers; ``decode(ids)`` gives the bytes back. The file is read once, where the job is
+    integers; ``decode(ids)`` gives the bytes back. ``round_trip(text)`` does both in one worker
+    and gives a struct of ``ids`` and ``decoded``. The file is read once, where the job is
     submitted, and sent to the executors (a vocabulary has a fixed size).
     """
     with open(ranks_path, "rb") as file:
@@ -140,8 +141,12 @@ def bpe_functions(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PAT
         codec = _codec(content.value, pattern)
         return pa.array([codec.decode(run.as_py()) for run in ids], pa.binary())
 
-    # Marked so that Spark never repeats the encoding inside an expression that uses its result.
-    encode_column = F.arrow_udf(encode_batch, "binary").asNondeterministic()
+    def round_trip_batch(texts: pa.Array) -> pa.Array:
+        ids = encode_batch(texts)
+        return pa.StructArray.from_arrays([ids, decode_batch(ids)], names=["ids", "decoded"])
+
+    encode_column = F.arrow_udf(encode_batch, "binary")
+    round_trip_column = F.arrow_udf(round_trip_batch, "ids binary, decoded binary")
     decode_column = F.arrow_udf(decode_batch, "binary")
 
     def encode(text: Column) -> Column:
@@ -150,4 +155,7 @@ def bpe_functions(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PAT
     def decode(ids: Column) -> Column:
         return decode_column(ids)
 
-    return encode, decode
+    def round_trip(text: Column) -> Column:
+        return round_trip_column(text)
+
+    return encode, decode, round_trip

@@ -39,7 +39,7 @@ FRAGMENTS = 8
 COMMON_IN_TASK = 8
 MAX_COMMON = 200_000
 
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 250_000
 
 
 class _WordHashes(dict):
@@ -81,7 +81,7 @@ def _common_ngrams(docs: DataFrame, n: int) -> np.ndarray:
                 grams = ngram_set(text.as_py(), n)
                 held.append(grams)
                 size += len(grams)
-                if size > 4_000_000:
+                if size > 2_000_000:
                     yield repeated(held)
                     held, size = [], 0
         if held:

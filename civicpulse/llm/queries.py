@@ -42,9 +42,9 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again: sizes and digests of both."""
-    encode, decode = byte_bpe.bpe_functions(spark, _tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = _documents(spark, folder).select("doc_id", encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", "ids", decode(F.col("ids")).alias("decoded")).select(
+    _, _, round_trip = byte_bpe.bpe_functions(spark, _tokenizer_file("byte_bpe_50k.tiktoken"))
+    encoded = _documents(spark, folder).select("doc_id", round_trip(F.col("text")).alias("both"))
+    return encoded.select("doc_id", "both.ids", "both.decoded").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

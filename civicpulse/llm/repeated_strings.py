@@ -38,8 +38,8 @@ SHALLOW = 32
 
 _PAD = 255  # never occurs in UTF-8
 _SLICE_BYTES = 1 << 20
-_HELD_ANCHORS = 2_000_000
-_HELD_CONTEXTS = 60_000
+_HELD_ANCHORS = 1_000_000
+_HELD_CONTEXTS = 20_000
 
 _BYTE_VALUES = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -325,7 +325,10 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     runs = by_anchor.mapInArrow(_compare_rows, "doc_id long, start int, n int")
     runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
     cut = F.arrow_udf(_cut, "spans array<struct<first long, end long>>, kept binary")
-    result = texts.join(runs, "doc_id", "left").select("doc_id", F.octet_length("text"), cut("text", "runs").alias("cut"))
+    # Both joins read the texts in the same form, so that Spark moves them only once.
+    without_id = texts.where("doc_id is null").withColumn("runs", F.lit(None).cast(runs.schema["runs"].dataType))
+    result = known.join(runs, "doc_id", "left").unionByName(without_id)
+    result = result.select("doc_id", F.octet_length("text"), cut("text", "runs").alias("cut"))
     return result.toDF("doc_id", "n_bytes", "cut").select(
         "doc_id", F.coalesce(F.col("n_bytes").cast("long"), F.lit(0)).alias("n_bytes"), "cut.spans", "cut.kept"
     )

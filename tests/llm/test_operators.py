@@ -67,8 +67,10 @@ def test_byte_bpe_equals_the_public_tokenizer(spark, docs, nothing):
     with open(path, "rb") as file:
         ranks = byte_bpe.parse_ranks(file.read())
     expected = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    encode, decode = byte_bpe.bpe_functions(spark, path)
+    encode, decode, round_trip = byte_bpe.bpe_functions(spark, path)
     encoded = docs.select("text", encode(F.col("text")).alias("ids")).withColumn("back", decode(F.col("ids")))
+    both = docs.select("text", round_trip(F.col("text")).alias("b")).select("text", "b.*")
+    assert sorted(map(str, both.collect())) == sorted(map(str, encoded.toDF("text", "ids", "decoded").collect()))
     for row in encoded.collect():
         ids = expected.encode_ordinary(row.text or "")
         assert bytes(row.ids) == struct.pack(f"<{len(ids)}I", *ids)
