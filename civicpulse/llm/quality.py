@@ -143,10 +143,10 @@ def text_quality(
     perplexity = F.arrow_udf(score, "double")("text").alias("perplexity")
     known = trusted.select("lang", perplexity)
     limit = F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
-    # One row per language, and one for all of them.
+    # One row per language of the trusted texts, so at most max_trusted, and one for all of them.
     limits = known.groupBy("lang").agg(limit).where("lang is not null")
     overall = known.agg(F.coalesce(limit, F.lit(float("inf"))).alias("overall"))
-    scored = docs.select("doc_id", "lang", perplexity).join(limits, "lang", "left").join(F.broadcast(overall))
+    scored = docs.select("doc_id", "lang", perplexity).join(F.broadcast(limits), "lang", "left").join(F.broadcast(overall))
     threshold = F.coalesce("threshold", "overall")
     keep = F.coalesce(F.col("perplexity") <= threshold, F.lit(False))
     return scored.select("doc_id", "lang", "perplexity", threshold.alias("threshold"), keep.alias("keep"))
