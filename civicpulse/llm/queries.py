@@ -10,7 +10,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpulse.llm import byte_bpe, decontamination, jaccard_join, license_scan, quality, repeated_strings, storage, token_files, toxicity
+from civicpulse.llm import (
+    byte_bpe,
+    decontamination,
+    fingerprints,
+    jaccard_join,
+    license_scan,
+    quality,
+    repeated_strings,
+    storage,
+    token_files,
+    toxicity,
+)
+from civicpulse.llm.neighbours import with_next_text
 from civicpulse.llm.shipping import ship_library
 
 
@@ -122,3 +134,37 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def quality_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether to keep it."""
     return quality.text_quality(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, with their likeness.
+
+    The edit replaces the last quarter of the characters by the beginning of the next document.
+    ``near_next`` is the likeness to that next document.
+    """
+    docs = with_next_text(_documents(spark, folder))
+    n_chars, tail = F.char_length("text"), F.floor(F.char_length("text") / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n_chars - tail), F.substring("next_text", F.lit(1), tail))
+    rows = docs.select("doc_id", "text", "next_text", n_chars.cast("long").alias("n_chars"), edited.alias("edited"))
+    versions = {"own": "text", "edit": "edited", "next": "next_text"}
+    rows = rows.select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        *[fingerprints.piece_digests(F.col(text)).alias(name) for name, text in versions.items()],
+    )
+    rows = rows.select("*", *[fingerprints.sketch(F.col(name)).alias(f"{name}_sketch") for name in versions])
+
+    def difference(other: str) -> Column:
+        return fingerprints.differing_pieces(F.col("own"), F.col(other), F.col("own_sketch"), F.col(f"{other}_sketch"))
+
+    rows = rows.select("*", difference("edit").alias("edit_difference"), difference("next").alias("next_difference"))
+    return rows.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        fingerprints.as_text(F.col("own_sketch")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edit_sketch")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("own"), F.col("edit"), F.col("edit_difference")).alias("near_edited"),
+        fingerprints.likeness(F.col("own"), F.col("next"), F.col("next_difference")).alias("near_next"),
+    )
