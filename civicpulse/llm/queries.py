@@ -16,6 +16,7 @@ from civicpulse.llm import (
     fingerprints,
     jaccard_join,
     license_scan,
+    pitman_yor,
     quality,
     repeated_strings,
     storage,
@@ -168,3 +169,20 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         fingerprints.likeness(F.col("own"), F.col("edit"), F.col("edit_difference")).alias("near_edited"),
         fingerprints.likeness(F.col("own"), F.col("next"), F.col("next_difference")).alias("near_next"),
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model learned from the documents outside fold 1.
+
+    ``train_tokens`` counts the tokens learned from; ``base_score`` is what single-word counts give.
+    """
+    scores, model = pitman_yor.text_scores(_documents(spark, folder), _fold() != 1)
+    return scores.select(
+        "doc_id",
+        (_fold() == 1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
