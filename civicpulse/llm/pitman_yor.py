@@ -8,8 +8,8 @@ restaurants are one small array, while the table of words grows with the corpus.
 
 A model is learned in four steps, each a distributed table:
 
-1. ``token_blocks`` turns texts into rows of one block of documents and one word, with the document and
-   context of each occurrence.
+1. ``token_blocks`` turns texts into rows of one block of documents and one word, with the place of each
+   occurrence: ``(document * CONTEXTS + context) * 2``, plus 1 if the document may be learned from.
 2. Occurrences are counted by word and context; a word's contexts form one row of at most ``CONTEXTS`` entries.
 3. Gibbs sweeps seat the customers of each word anew, given the tables of all others as
    of the sweep before. Rows are independent, so a sweep shuffles only the restaurants' totals.
@@ -37,17 +37,18 @@ CONTEXTS = 1024
 END = 0  # the end token's id; the ids of words are 64-bit hashes
 
 _SLICE_BYTES = 8 << 20
+_SLICE_ROWS = 1 << 20  # so that a place fits 32 bits
 _PENDING = 2_000_000
 
 _BLOCKS = (
-    "block long, word long, learn boolean, docs array<int>, contexts array<int>, "
+    "block long, word long, places array<int>, "
     "doc_ids array<long>, learned array<boolean>, n_tokens array<long>"
 )
 _WORDS = (
     "word long, contexts array<int>, n array<long>, tables array<long>, top_tables long, "
-    "seated array<float>, parent array<double>"
+    "seated array<float>, parent array<float>"
 )
-_SUMS = "block long, docs array<int>, known array<int>, base array<double>, score array<double>"
+_SUMS = "block long, docs array<int>, known array<int>, base array<double>, score array<float>"
 
 
 def _word_ids(words: list[bytes]) -> np.ndarray:
@@ -93,7 +94,7 @@ def token_blocks(docs: DataFrame, learn: Column) -> DataFrame:
             while first < len(texts):
                 words: list[bytes | None] = []
                 lengths, size, last = [], 0, first
-                while last < len(texts) and size < _SLICE_BYTES:
+                while last < len(texts) and size < _SLICE_BYTES and last - first < _SLICE_ROWS:
                     text = (texts[last].as_py() or "").encode()
                     found = text.lower().split()
                     words += found
@@ -107,21 +108,19 @@ def token_blocks(docs: DataFrame, learn: Column) -> DataFrame:
     def block_rows(block, words, lengths, ids, learned) -> Iterator[pa.RecordBatch]:
         word = _word_ids(words)
         context = np.append(END, word[:-1]).view(np.uint64) % CONTEXTS
-        doc = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        doc = np.repeat(np.arange(len(lengths)), lengths)
         may_learn = np.repeat(learned.to_numpy(zero_copy_only=False).astype(bool), lengths)
-        order = np.lexsort((may_learn, word))
-        word, may_learn = word[order], may_learn[order]
-        starts = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (may_learn[1:] != may_learn[:-1])))
+        place = (doc * CONTEXTS + context.astype(np.int64)) * 2 + may_learn
+        order = np.argsort(word, kind="stable")
+        word = word[order]
+        starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
         yield _batch(
             _BLOCKS,
             len(starts),
             block=np.full(len(starts), block),
             word=word[starts],
-            learn=may_learn[starts],
-            docs=_lists(doc[order], starts),
-            contexts=_lists(context[order].astype(np.int32), starts),
+            places=_lists(place[order].astype(np.int32), starts),
         )
-        one = np.array([0])
         offsets = pa.array([0, len(ids)], pa.int32())
         yield _batch(
             _BLOCKS,
@@ -129,7 +128,7 @@ def token_blocks(docs: DataFrame, learn: Column) -> DataFrame:
             block=np.array([block]),
             doc_ids=pa.ListArray.from_arrays(offsets, ids),
             learned=pa.ListArray.from_arrays(offsets, learned),
-            n_tokens=_lists(lengths, one),
+            n_tokens=_lists(lengths, np.array([0])),
         )
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)))
@@ -181,13 +180,14 @@ def fit(
     samples: int = 3,
     seed: int = 1,
 ) -> PitmanYor:
-    """Learn from the rows of ``token_blocks`` marked ``learn``.
+    """Learn from the documents of ``token_blocks`` that may be learned from.
 
     ``discounts`` and ``concentrations`` are those of the parent restaurant and of the contexts.
     """
-    counts = blocks.where("learn").select("word", F.explode("contexts").alias("context")).groupBy("word", "context").count()
+    places = blocks.select("word", F.explode("places").alias("place")).where("place % 2 = 1")
+    counts = places.groupBy("word", F.expr(f"place div 2 % {CONTEXTS}").cast("int").alias("context")).count()
     entries = F.array_sort(F.collect_list(F.struct("context", "count")))
-    grouped = counts.groupBy("word").agg(entries.alias("entries"))
+    grouped = counts.repartition("word").groupBy("word").agg(entries.alias("entries"))
     words = storage.written(
         grouped.select(
             "word",
@@ -196,7 +196,7 @@ def fit(
             F.transform("entries.count", lambda n: F.lit(1).cast("long")).alias("tables"),
             F.lit(1).cast("long").alias("top_tables"),
             F.transform("entries.count", lambda n: F.lit(0).cast("float")).alias("seated"),
-            F.array().cast("array<double>").alias("parent"),
+            F.array().cast("array<float>").alias("parent"),
         ),
         "word-counts",
     )
@@ -296,8 +296,8 @@ def score_blocks(blocks: DataFrame, model: PitmanYor) -> DataFrame:
         for batch in batches:
             if not len(batch):
                 continue
-            doc, row = _flat(batch.column("docs"))
-            context, _ = _flat(batch.column("contexts"))
+            place, row = _flat(batch.column("places"))
+            doc, context = np.divmod(place // 2, CONTEXTS)
             seen, seen_row = _flat(batch.column("seen"))
             seated, _ = _flat(batch.column("seated"))
             count = batch.column("count").fill_null(0).to_numpy(zero_copy_only=False)
@@ -324,7 +324,7 @@ def score_blocks(blocks: DataFrame, model: PitmanYor) -> DataFrame:
         "parent",
         F.aggregate("n", F.lit(0).cast("long"), lambda total, n: total + n).alias("count"),
     )
-    occurrences = blocks.where("word is not null").select("word", "block", "docs", "contexts")
+    occurrences = blocks.where("word is not null").select("word", "block", "places")
     scored = occurrences.join(words, "word", "left").drop("word").mapInArrow(score, _SUMS)
     listed = blocks.where("doc_ids is not null").select("block", "doc_ids", "learned", "n_tokens")
 
