@@ -1,20 +1,19 @@
 """Log probability of texts under a hierarchical Pitman-Yor language model.
 
 Tokens are lower-cased words (``A-Z`` only) between blanks, and an end token after each text. A token is
-predicted from the one before. Every context is a restaurant whose tables are customers
-of one shared parent restaurant, which itself falls back on equal chances for all words. Contexts
-are told apart by a hash of the previous token into ``CONTEXTS`` values, so the totals of all
-restaurants are one small array, while the table of words grows with the corpus.
+predicted from the one before. Every previous token is a restaurant of its own, whose tables are customers
+of one shared parent restaurant, which itself falls back on equal chances for all words.
 
-A model is learned in four steps, each a distributed table:
+All state is in distributed tables that grow with the corpus: restaurants by context, words, and pairs of both.
 
-1. ``token_blocks`` turns texts into rows of one block of documents and one word, with the place of each
-   occurrence: ``(document * CONTEXTS + context) * 2``, plus 1 if the document may be learned from.
-2. Occurrences are counted by word and context; a word's contexts form one row of at most ``CONTEXTS`` entries.
-3. Gibbs sweeps seat the customers of each word anew, given the tables of all others as
-   of the sweep before. Rows are independent, so a sweep shuffles only the restaurants' totals.
-4. ``score_blocks`` joins the blocks to the words, averages the predictive probabilities over the samples, and adds
-   up their logarithms by document.
+1. ``token_blocks`` turns texts into rows of one block of documents and one pair of context and word, with
+   the place of each occurrence: ``document * 2``, plus 1 if the document may be learned from.
+2. Occurrences are counted by pair.
+3. Gibbs sweeps seat the customers of each pair anew, given the tables of all others as of the sweep
+   before. A single customer always has one table, so only pairs seen more than once are joined to
+   the totals of their restaurant and their word.
+4. ``score_blocks`` joins the blocks to the pairs' predictive probabilities, averaged over the samples, and adds
+   up their logarithms by document. A block has one row per pair, so frequent pairs are no hot keys.
 
 Null texts count as empty; an empty text is one end token. Repeated rows and null ids are
 scored like any other row. Without texts to learn from, all tokens are equally likely.
@@ -23,6 +22,7 @@ scored like any other row. Without texts to learn from, all tokens are equally l
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,21 +33,19 @@ from pyspark.sql import functions as F
 
 from civicpulse.llm import storage
 
-CONTEXTS = 1024
 END = 0  # the end token's id; the ids of words are 64-bit hashes
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
+_BATCH_ROWS = 1 << 15
 _SLICE_ROWS = 1 << 20  # so that a place fits 32 bits
 _PENDING = 2_000_000
 
 _BLOCKS = (
-    "block long, word long, places array<int>, "
+    "block long, context long, word long, n long, places array<int>, "
     "doc_ids array<long>, learned array<boolean>, n_tokens array<long>"
 )
-_WORDS = (
-    "word long, contexts array<int>, n array<long>, tables array<long>, top_tables long, "
-    "seated array<float>, parent array<float>"
-)
+_SEATS = "context long, word long, n long, tables long, past long"
+_WORDS = "word long, count long, single long, own long, top long, kept array<double>"
 _SUMS = "block long, docs array<int>, known array<int>, base array<double>, score array<float>"
 
 
@@ -81,7 +79,7 @@ def _batch(ddl: str, rows: int, **columns: pa.Array | np.ndarray) -> pa.RecordBa
 
 
 def token_blocks(docs: DataFrame, learn: Column) -> DataFrame:
-    """The occurrences of each word in blocks of documents, and one row per block that lists its documents.
+    """The occurrences of each pair of words in blocks of documents, and one row per block that lists its documents.
 
     ``learn`` tells which documents the model may learn from.
     """
@@ -107,20 +105,22 @@ def token_blocks(docs: DataFrame, learn: Column) -> DataFrame:
 
     def block_rows(block, words, lengths, ids, learned) -> Iterator[pa.RecordBatch]:
         word = _word_ids(words)
-        context = np.append(END, word[:-1]).view(np.uint64) % CONTEXTS
+        context = np.append(END, word[:-1])
         doc = np.repeat(np.arange(len(lengths)), lengths)
         may_learn = np.repeat(learned.to_numpy(zero_copy_only=False).astype(bool), lengths)
-        place = (doc * CONTEXTS + context.astype(np.int64)) * 2 + may_learn
-        order = np.argsort(word, kind="stable")
-        word = word[order]
-        starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-        yield _batch(
+        order = np.lexsort((context, word))
+        word, context, may_learn = word[order], context[order], may_learn[order]
+        starts = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (context[1:] != context[:-1])))
+        pairs = _batch(
             _BLOCKS,
             len(starts),
             block=np.full(len(starts), block),
+            context=context[starts],
             word=word[starts],
-            places=_lists(place[order].astype(np.int32), starts),
+            n=np.add.reduceat(may_learn.astype(np.int64), starts),
+            places=_lists((doc[order] * 2 + may_learn).astype(np.int32), starts),
         )
+        yield from (pairs.slice(first, _BATCH_ROWS) for first in range(0, len(starts), _BATCH_ROWS))
         offsets = pa.array([0, len(ids)], pa.int32())
         yield _batch(
             _BLOCKS,
@@ -160,15 +160,20 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(lengths)), lengths)
 
 
+@dataclass(frozen=True)
 class PitmanYor:
-    """A learned model: ``words``, one row per word, and the totals that all rows share."""
+    """A learned model.
 
-    def __init__(self, words: DataFrame, n_tokens: int, n_words: int, fallback: np.ndarray, unknown: np.ndarray):
-        self.words = words
-        self.n_tokens = n_tokens
-        self.n_words = n_words
-        self.fallback = fallback  # sample x context: probability left to the parent
-        self.unknown = unknown  # per sample: the parent's probability of a word never seen
+    The chance of ``word`` after ``context`` is the mean over the samples of ``fallback`` (of the context)
+    times ``parent`` (of the word), plus ``seated`` of the pair.
+    """
+
+    contexts: DataFrame  # context, customers, fallback: probability left to the parent, per sample
+    words: DataFrame  # word, count, parent: the parent's probability, per sample
+    pairs: DataFrame  # context, word, seated; also the pairs that occur only in texts not learned from, with 0
+    n_tokens: int
+    n_words: int
+    unknown: list[float]  # per sample: the parent's probability of a word never seen
 
 
 def fit(
@@ -184,84 +189,105 @@ def fit(
 
     ``discounts`` and ``concentrations`` are those of the parent restaurant and of the contexts.
     """
-    places = blocks.select("word", F.explode("places").alias("place")).where("place % 2 = 1")
-    counts = places.groupBy("word", F.expr(f"place div 2 % {CONTEXTS}").cast("int").alias("context")).count()
-    entries = F.array_sort(F.collect_list(F.struct("context", "count")))
-    grouped = counts.repartition("word").groupBy("word").agg(entries.alias("entries"))
-    words = storage.written(
-        grouped.select(
-            "word",
-            F.col("entries.context").alias("contexts"),
-            F.col("entries.count").alias("n"),
-            F.transform("entries.count", lambda n: F.lit(1).cast("long")).alias("tables"),
-            F.lit(1).cast("long").alias("top_tables"),
-            F.transform("entries.count", lambda n: F.lit(0).cast("float")).alias("seated"),
-            F.array().cast("array<float>").alias("parent"),
-        ),
-        "word-counts",
-    )
     (top_discount, discount), (top_concentration, concentration) = discounts, concentrations
-    customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
+    counted = blocks.where("word is not null").groupBy("context", "word").agg(F.sum("n").alias("n"))
+    pairs = storage.written(counted, "word-pairs")
+    single = F.count_if(F.col("n") == 1).alias("single")
+    learned = pairs.where("n > 0")
+    nothing = F.array().cast("array<double>")
+    contexts = learned.groupBy("context").agg(F.sum("n").alias("customers"), single).withColumn("fallback", nothing)
+    words = learned.groupBy("word").agg(F.sum("n").alias("count"), single, F.lit(1).cast("long").alias("top"))
+    words = words.withColumn("kept", nothing)
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    seats = pairs.where("n > 1").withColumns({"tables": one, "past": none})
+
+    def with_tables(totals: DataFrame, key: str, name: str) -> DataFrame:
+        """``totals`` with the number of tables of all pairs of each key."""
+        more = seats.groupBy(key).agg(F.sum("tables").alias("more"))
+        joined = totals.join(more, key, "left")
+        return joined.withColumn(name, F.col("single") + F.coalesce("more", none)).drop("more")
+
+    def seat_words(number: int, top_tables: int, n_words: int, keep: bool):
+        """Seat the customers of the parent restaurant: the tables of all others."""
+
+        def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rng = np.random.default_rng([seed, number, 0, TaskContext.get().partitionId()])
+            for batch in batches:
+                own, top = (batch.column(name).to_numpy() for name in ("own", "top"))
+                if number:
+                    strength = top_concentration + top_discount * (top_tables - top)
+                    top = _seat(own, strength, top_discount, np.full(len(own), 1 / (n_words + 1)), rng)
+                kept = np.array(batch.column("kept").to_pylist(), np.float64).reshape(len(own), -1)
+                if keep:
+                    kept = np.column_stack([kept, own - top_discount * top])
+                same = {name: batch.column(name) for name in ("word", "count", "single", "own")}
+                lists = _lists(kept.ravel(), np.arange(len(own)) * kept.shape[1])
+                yield _batch(_WORDS, len(own), **same, top=top, kept=lists)
 
-    def read_totals() -> tuple[int, int]:
-        """Update the restaurants' totals; return the number of words and of the parent's tables."""
-        rows = words.select(F.explode(F.arrays_zip("contexts", "n", "tables")).alias("e")).groupBy("e.contexts")
-        for context, n, t in rows.agg(F.sum("e.n"), F.sum("e.tables")).collect():  # at most CONTEXTS rows
-            customers[context], tables[context] = n, t
-        n_words, top_tables = words.agg(F.count("*"), F.sum("top_tables")).first()
-        return n_words, top_tables or 0
+        return seat
 
-    def sweep(n_words: int, top_tables: int, number: int) -> DataFrame:
-        keep = number >= burn_in
-        all_customers, all_tables = customers.copy(), tables.copy()
-        top_customers = all_tables.sum()
+    def seat_pairs(number: int, rest: float, total: float, keep: bool):
+        """Seat the customers of each pair, given the tables of its restaurant and its word."""
 
-        def seat_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rng = np.random.default_rng([seed, number, TaskContext.get().partitionId()])
+        def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rng = np.random.default_rng([seed, number, 1, TaskContext.get().partitionId()])
             for batch in batches:
-                context, row = _flat(batch.column("contexts"))
-                n, t, seated = (_flat(batch.column(name))[0] for name in ("n", "tables", "seated"))
-                top = batch.column("top_tables").to_numpy()
-                rows = len(top)
-                own = np.bincount(row, t, rows)
-                rest = (top_concentration + top_discount * top_tables) / (n_words + 1)
-                parent = (own - top_discount * top + rest) / (top_concentration + top_customers)
-                if keep:
-                    mean = (n - discount * t) / (concentration + all_customers[context]) / samples
-                    seated = seated + mean.astype(np.float32)
-                    past = np.array(batch.column("parent").to_pylist(), np.float64).reshape(rows, -1)
-                    past = np.column_stack([past, parent])
-                else:
-                    past = np.zeros((rows, 0))
-                t = _seat(n, concentration + discount * (all_tables[context] - t), discount, parent[row], rng)
-                own = np.bincount(row, t, rows).astype(np.int64)
-                strength = top_concentration + top_discount * (top_tables - top)
-                top = _seat(own, strength, top_discount, np.full(rows, 1 / (n_words + 1)), rng)
-                starts = np.searchsorted(row, np.arange(rows))
-                yield _batch(
-                    _WORDS,
-                    rows,
-                    word=batch.column("word"),
-                    contexts=_lists(context, starts),
-                    n=_lists(n, starts),
-                    tables=_lists(t, starts),
-                    top_tables=top,
-                    seated=_lists(seated, starts),
-                    parent=_lists(past.ravel(), np.arange(rows) * past.shape[1]),
-                )
-
-        return storage.written(words.mapInArrow(seat_words, _WORDS), "seated-words")
-
-    fallback, unknown = [], []
-    # Sweep k also records the predictions of the seating that sweep k - 1 left.
+                names = ("n", "tables", "past", "all_tables", "own", "top")
+                n, tables, past, all_tables, own, top = (batch.column(name).to_numpy() for name in names)
+                parent = (own - top_discount * top + rest) / total
+                seated = _seat(n, concentration + discount * (all_tables - tables), discount, parent, rng)
+                same = {name: batch.column(name) for name in ("context", "word", "n")}
+                yield _batch(_SEATS, len(n), **same, tables=seated, past=past + tables * keep)
+
+        return seat
+
+    n_words = top_tables = 0
+    rests, totals = [], []
     for number in range(burn_in + samples):
-        n_words, top_tables = read_totals()
-        if number >= burn_in:
-            fallback.append((concentration + discount * tables) / (concentration + customers))
-            rest = (top_concentration + top_discount * top_tables) / (n_words + 1)
-            unknown.append(rest / (top_concentration + tables.sum()))
-        words = sweep(n_words, top_tables, number)
-    return PitmanYor(words, int(customers.sum()), n_words, np.array(fallback), np.array(unknown))
+        keep = number >= burn_in
+        contexts = with_tables(contexts, "context", "tables")
+        if keep:
+            left = (concentration + discount * F.col("tables")) / (concentration + F.col("customers"))
+            contexts = contexts.withColumn("fallback", F.array_append("fallback", left))
+        contexts = storage.written(contexts, "restaurants")
+        columns = [field.split()[0] for field in _WORDS.split(", ")]
+        own = with_tables(words, "word", "own").select(columns)
+        words = storage.written(own.mapInArrow(seat_words(number, top_tables, n_words, keep), _WORDS), "seated-words")
+        sums = words.agg(F.count("*"), F.sum("top"), F.sum("own"), F.sum("count")).first()
+        n_words, top_tables, tables, n_tokens = (value or 0 for value in sums)
+        rest, total = (top_concentration + top_discount * top_tables) / (n_words + 1), top_concentration + tables
+        if keep:
+            rests.append(rest)
+            totals.append(total)
+        if number < burn_in + samples - 1:
+            joined = seats.join(contexts.select("context", F.col("tables").alias("all_tables")), "context")
+            joined = joined.join(words.select("word", "own", "top"), "word")
+            seats = storage.written(joined.mapInArrow(seat_pairs(number, rest, total, keep), _SEATS), "seated-pairs")
+
+    past = seats.select("context", "word", "n", (F.col("past") + F.col("tables")).alias("past"))
+    past = past.unionByName(pairs.where("n < 2").withColumn("past", F.col("n") * samples))
+    seated = (F.col("n") - discount / samples * F.col("past")).alias("seated")
+    parent = F.array(*[(F.col("kept")[k] + rests[k]) / totals[k] for k in range(samples)])
+    return PitmanYor(
+        contexts.select("context", "customers", "fallback"),
+        words.select("word", "count", parent.alias("parent")),
+        past.join(contexts.select("context", "customers"), "context", "left").select(
+            "context", "word", (seated / (concentration + F.coalesce("customers", none))).alias("seated")
+        ),
+        n_tokens,
+        n_words,
+        [rest / total for rest, total in zip(rests, totals)],
+    )
+
+
+def pair_chances(model: PitmanYor) -> DataFrame:
+    """``context``, ``word``, ``count`` of the word, and ``chance`` of the word after the context, for all pairs."""
+    samples = range(len(model.unknown))
+    parts = [F.coalesce(F.col("fallback")[k], F.lit(1.0)) * F.coalesce(F.col("parent")[k], F.lit(model.unknown[k])) for k in samples]
+    chance = F.col("seated") + sum(parts[1:], parts[0]) / len(parts)
+    joined = model.pairs.join(model.contexts.drop("customers"), "context", "left").join(model.words, "word", "left")
+    count = F.coalesce("count", F.lit(0).cast("long"))
+    return joined.select("context", "word", count.alias("count"), chance.alias("chance"))
 
 
 def score_blocks(blocks: DataFrame, model: PitmanYor) -> DataFrame:
@@ -270,8 +296,7 @@ def score_blocks(blocks: DataFrame, model: PitmanYor) -> DataFrame:
     Returns ``doc_id``, ``learned``, ``n_tokens``, ``n_known`` (tokens the model has seen), ``base_score``
     (log10 probability from single-word counts, each raised by one half), and ``score`` (the model's).
     """
-    n_tokens, n_words, fallback, unknown = model.n_tokens, model.n_words, model.fallback, model.unknown
-    n_samples = len(unknown)
+    n_tokens, n_words = model.n_tokens, model.n_words
 
     def sums(pending: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         """Occurrences added up by document, one row per block."""
@@ -297,19 +322,11 @@ def score_blocks(blocks: DataFrame, model: PitmanYor) -> DataFrame:
             if not len(batch):
                 continue
             place, row = _flat(batch.column("places"))
-            doc, context = np.divmod(place // 2, CONTEXTS)
-            seen, seen_row = _flat(batch.column("seen"))
-            seated, _ = _flat(batch.column("seated"))
-            count = batch.column("count").fill_null(0).to_numpy(zero_copy_only=False)
-            parent = np.array([p or unknown for p in batch.column("parent").to_pylist()]).reshape(len(batch), n_samples)
-            chance = np.einsum("ts,st->t", parent[row], fallback[:, context]) / n_samples
-            if len(seen):
-                wanted, have = row * CONTEXTS + context, seen_row * CONTEXTS + seen
-                at = np.minimum(np.searchsorted(have, wanted), len(have) - 1)
-                chance += np.where(have[at] == wanted, seated[at], 0)
+            doc = place // 2
+            count, chance = (batch.column(name).to_numpy() for name in ("count", "chance"))
             base = np.log10((count + 0.5) / (n_tokens + 0.5 * (n_words + 1)))
             block = batch.column("block").to_numpy()
-            pending.append((block[row], doc, (count > 0)[row], base[row], np.log10(chance)))
+            pending.append((block[row], doc, (count > 0)[row], base[row], np.log10(chance)[row]))
             size += len(doc)
             if size >= _PENDING:
                 yield sums(pending)
@@ -317,15 +334,9 @@ def score_blocks(blocks: DataFrame, model: PitmanYor) -> DataFrame:
         if pending:
             yield sums(pending)
 
-    words = model.words.select(
-        "word",
-        F.col("contexts").alias("seen"),
-        "seated",
-        "parent",
-        F.aggregate("n", F.lit(0).cast("long"), lambda total, n: total + n).alias("count"),
-    )
-    occurrences = blocks.where("word is not null").select("word", "block", "places")
-    scored = occurrences.join(words, "word", "left").drop("word").mapInArrow(score, _SUMS)
+    occurrences = blocks.where("word is not null").select("context", "word", "block", "places")
+    found = occurrences.join(pair_chances(model), ["context", "word"]).select("block", "places", "count", "chance")
+    scored = found.mapInArrow(score, _SUMS)
     listed = blocks.where("doc_ids is not null").select("block", "doc_ids", "learned", "n_tokens")
 
     def add_up(table: pa.Table) -> pa.Table:

@@ -68,13 +68,21 @@ def test_contexts_help_on_held_out_texts(scored):
 def test_chances_of_all_words_add_up_to_one(scored):
     _, model = scored
     words = model.words.collect()
-    for context in (0, 5, 700):
-        fallback = model.fallback[:, context]
+    for context in model.contexts.orderBy("context").limit(3).collect():
+        fallback = np.array(context.fallback)
         total = float(np.mean(fallback * model.unknown))
-        for word in words:
-            total += float(np.mean(fallback * np.array(word.parent)))
-            total += sum(s for c, s in zip(word.contexts, word.seated) if c == context)
-        assert total == pytest.approx(1, abs=1e-4)
+        total += sum(float(np.mean(fallback * np.array(word.parent))) for word in words)
+        total += model.pairs.where(F.col("context") == context.context).agg(F.sum("seated")).first()[0]
+        assert total == pytest.approx(1, abs=1e-6)
+
+
+def test_every_previous_word_is_a_context_of_its_own(spark, scored):
+    # Invented texts: each of 3000 words is always followed by its own partner.
+    texts = [" ".join(f"a{k} b{k}" for k in range(first, first + 100)) for first in range(0, 3000, 100)]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts * 4)], SCHEMA)
+    model = pitman_yor.text_scores(docs, F.lit(True))[1]
+    assert model.contexts.count() == 6001
+    assert model.pairs.groupBy("context").count().where("count > 2 and context <> 0").count() == 0
 
 
 def test_nothing_to_learn_from(spark, scored):
