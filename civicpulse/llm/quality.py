@@ -97,10 +97,9 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     return np.log(np.maximum(probability, 1e-12))
 
 
-def _trusted(docs: DataFrame, labels: DataFrame, max_texts: int) -> DataFrame:
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+def _to_learn_from(docs: DataFrame, good: DataFrame, max_texts: int) -> DataFrame:
     chosen = F.broadcast(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts))  # bounded list of ids
-    return docs.join(chosen, "doc_id", "left_semi").select("text", "lang")
+    return docs.join(chosen, "doc_id", "left_semi").select("text")
 
 
 def _count_grams(texts: DataFrame) -> np.ndarray:
@@ -124,11 +123,12 @@ def text_quality(
 ) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity`` per character, ``threshold`` and ``keep`` of every document.
 
-    Trusted texts are those that ``labels`` (``doc_id``, ``quality``) marks with quality 1, at most
-    ``max_trusted`` of them, chosen by a hash of the id.
+    Trusted texts are those that ``labels`` (``doc_id``, ``quality``) marks with quality 1. The model learns
+    from at most ``max_trusted`` of them, chosen by a hash of the id; the thresholds are those of all.
     """
-    trusted = storage.written(_trusted(docs, labels, max_trusted), "trusted-texts")
-    model = docs.sparkSession.sparkContext.broadcast(kneser_ney(_count_grams(trusted)).astype(np.float32).ravel())
+    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    counts = _count_grams(_to_learn_from(docs, good, max_trusted))
+    model = docs.sparkSession.sparkContext.broadcast(kneser_ney(counts).astype(np.float32).ravel())
 
     def score(texts: pa.Array) -> pa.Array:
         table, scores = model.value, []
@@ -141,12 +141,13 @@ def text_quality(
         return pa.array(scores, pa.float64())
 
     perplexity = F.arrow_udf(score, "double")("text").alias("perplexity")
-    known = trusted.select("lang", perplexity)
+    scored = storage.written(docs.select("doc_id", "lang", perplexity), "perplexities")
+    known = scored.join(good, "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
-    # One row per language of the trusted texts, so at most max_trusted, and one for all of them.
-    limits = known.groupBy("lang").agg(limit).where("lang is not null")
+    # Written first, so that Spark knows the size and broadcasts the limits unless there are very many languages.
+    limits = storage.written(known.where("lang is not null").groupBy("lang").agg(limit), "language-limits")
     overall = known.agg(F.coalesce(limit, F.lit(float("inf"))).alias("overall"))
-    scored = docs.select("doc_id", "lang", perplexity).join(F.broadcast(limits), "lang", "left").join(F.broadcast(overall))
+    scored = scored.join(limits, "lang", "left").join(F.broadcast(overall))
     threshold = F.coalesce("threshold", "overall")
     keep = F.coalesce(F.col("perplexity") <= threshold, F.lit(False))
     return scored.select("doc_id", "lang", "perplexity", threshold.alias("threshold"), keep.alias("keep"))

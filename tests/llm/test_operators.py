@@ -206,6 +206,18 @@ def test_toxicity_and_quality_on_held_out_texts(spark, docs, nothing):
     assert docs.where(none(F.col("text")) > 0).count() == 0
 
 
+def test_quality_thresholds_cover_all_trusted_texts(spark, docs):
+    rnd = random.Random(8)
+    words = "the town hall opens late today because staff are away near by".split()
+    # Invented texts; one in forty is in a rarer language.
+    rows = [(i, " ".join(rnd.choices(words, k=30)), "en" if i % 40 else "xx", None, None) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 10 != 5)) for i in range(400)], "doc_id long, quality int")
+    decisions = quality.text_quality(spark.createDataFrame(rows, SCHEMA), labels, max_trusted=4).collect()
+    for lang in ("en", "xx"):
+        trusted = [r.perplexity for r in decisions if r.lang == lang and r.doc_id % 10 != 5]
+        assert {r.threshold for r in decisions if r.lang == lang} == {max(trusted)}
+
+
 def test_license_detections_and_suppression(spark, docs):
     scan = license_scan.license_scan({"cc by": "cc-by"})
     rows = ["Under CC-BY 4.0, cc by cc by.", "GNU Lesser General Public License, version 2.1", None, ""]
