@@ -1,14 +1,13 @@
 """Find benchmark items in documents, also when they were reworded in part.
 
-Latent semantic retrieval narrows the search, an exact comparison decides:
-
-1. Documents are cut into blocks of ``BLOCK`` words. Each block is a TF-IDF vector over the
-   terms that characterise the benchmark (the rarest ``RARE_TERMS`` of every piece of an item,
-   rare by their count over all documents).
-2. A randomised singular value decomposition of the matrix of all blocks gives a latent
-   space. Two passes over the blocks are summed into matrices of terms by dimensions.
-3. Runs of one to ``MAX_RUN`` blocks are compared with all pieces by the cosine in that space.
-4. For a candidate, the longest common subsequence of words tells how much of the piece the
+An exact filter narrows the search, so that nothing is lost however many items there are:
+
+1. Documents are cut into blocks of ``BLOCK`` words. Runs of neighbouring blocks are compared with
+   all pieces of items, in runs of one to ``MAX_RUN`` blocks.
+2. A run that holds a share of a piece's words leaves out only the rest of them. So of the piece's rarest
+   words (by their count over all documents), a few more than may be left out, it holds at least these few.
+   Runs with the rarest word of the answer are candidates as well.
+3. For a candidate, the longest common subsequence of words tells how much of the piece the
    run holds in order. It is a match from ``min_share`` on, or from the lower ``min_reworded``
    on if the run also holds the answer.
 
@@ -35,14 +34,11 @@ from civicpulse.llm.words import spaced_words
 BLOCK = 32
 PIECE = 64
 MAX_RUN = 3  # blocks; a piece lies inside some run wherever it starts
-RARE_TERMS = 8
 ANSWER_WORDS = 5
-DIMENSIONS = 256
-OVERSAMPLING = 16
-MIN_COSINE = 0.5
 
-_PARTS = 16
+_HITS = 4  # rare words that a run must hold to be compared with a piece
 _STEP = 4096  # blocks compared at a time
+_CANDIDATES = 1 << 16  # checked at a time
 
 
 @dataclass(frozen=True)
@@ -122,63 +118,63 @@ def _block_counts(coded: DataFrame, n_words: int) -> np.ndarray:
     return counts
 
 
-def _project(codes: np.ndarray, term: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``matrix`` rows summed over the terms of every block; also the block and term of each word used."""
-    terms = term[codes]
-    block, column = np.nonzero(terms)
-    terms = terms[block, column] - 1
-    sums = np.zeros((len(codes), matrix.shape[1]), np.float32)
-    if len(block):
-        starts = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
-        sums[block[starts]] = np.add.reduceat(matrix[terms], starts)
-    return sums, block, terms
-
-
-def _gram_times(coded: DataFrame, term: np.ndarray, idf: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """``A'A right`` for the matrix ``A`` of all blocks by terms."""
-    shared = coded.sparkSession.sparkContext.broadcast((term, idf[:, None] * right.astype(np.float32)))
-    shape = right.shape
-
-    def multiply(batches):
-        term, weighted = shared.value
-        total = np.zeros(shape)
-        for batch in batches:
-            for _, _, codes in _blocks(batch):
-                sums, block, terms = _project(codes, term, weighted)
-                if len(terms):
-                    order = np.argsort(terms, kind="stable")
-                    ordered = terms[order]
-                    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-                    total[ordered[starts]] += np.add.reduceat(sums[block[order]], starts)
-        yield rows(enumerate(np.array_split(total, _PARTS)))
-
-    def rows(parts):
-        numbers, values = zip(*((number, part.tobytes()) for number, part in parts))
-        return pa.record_batch([pa.array(numbers, pa.int32()), pa.array(values, pa.binary())], names=["part", "matrix"])
-
-    def add(batches):
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for number, part in zip(*(column.to_pylist() for column in batch.columns)):
-                totals[number] = totals.get(number, 0) + np.frombuffer(part)
-        if totals:
-            yield rows(totals.items())
-
-    parts = coded.mapInArrow(multiply, "part int, matrix binary").repartition(_PARTS, "part")
-    found = sorted(parts.mapInArrow(add, "part int, matrix binary").collect(), key=lambda row: row.part)
-    if not found:
-        return np.zeros(shape)
-    return idf[:, None] * np.concatenate([np.frombuffer(row.matrix) for row in found]).reshape(shape)
-
-
-def latent_space(coded: DataFrame, term: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Right singular vectors of the blocks-by-terms matrix for its largest singular values."""
-    width = min(len(idf), DIMENSIONS + OVERSAMPLING)
-    start = np.random.default_rng(7).standard_normal((len(idf), width))
-    basis, _ = np.linalg.qr(_gram_times(coded, term, idf, start))
-    small = basis.T @ _gram_times(coded, term, idf, basis)
-    values, vectors = np.linalg.eigh((small + small.T) / 2)
-    return basis @ vectors[:, np.argsort(-values)[:DIMENSIONS]]
+class _Filter:
+    """Which runs may hold which pieces. A piece has two tests: for its words, and for its answer."""
+
+    def __init__(self, pieces: list[_Piece], counts: np.ndarray, min_share: float, min_reworded: float):
+        n, self.n_words = len(pieces), len(counts)
+        lengths = np.array([len(p.codes) for p in pieces])
+        shares = np.repeat([min_share, min(min_share, min_reworded)], n)
+        self.least = np.maximum(np.ceil(shares * np.tile(lengths, 2) - 1e-9), 1).astype(np.int64)
+        self.hits = np.append(np.minimum(self.least[:n], _HITS), np.ones(n, np.int64))
+        words, tests = [], []
+        for k, piece in enumerate(pieces):
+            rarest = piece.codes[np.lexsort((piece.codes, counts[piece.codes]))]
+            own = np.unique(rarest[: lengths[k] - self.least[k] + self.hits[k]])
+            answer = piece.answer[np.argsort(counts[piece.answer], kind="stable")][:1]
+            words += [own, answer]
+            tests += [np.full(len(own), k), np.full(len(answer), n + k)]
+        words, tests = np.concatenate(words), np.concatenate(tests)
+        self.tests = tests[np.argsort(words, kind="stable")]
+        self.starts = np.append(0, np.cumsum(np.bincount(words, minlength=self.n_words)))
+        self.members = np.unique(np.concatenate([k * self.n_words + p.codes for k, p in enumerate(pieces)]))
+        self.n_pieces = n
+
+    def block_hits(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(block, test, number of words)`` for all blocks that hold words of a test."""
+        block, column = np.nonzero((self.starts[1:] > self.starts[:-1])[codes])
+        word = codes[block, column]
+        each = self.starts[word + 1] - self.starts[word]
+        at = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each - self.starts[word], each)
+        return self._summed(np.repeat(block, each), self.tests[at], np.ones(len(at), np.int64))
+
+    def _summed(self, run: np.ndarray, test: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys, place = np.unique(run * len(self.least) + test, return_inverse=True)
+        return (*np.divmod(keys, len(self.least)), np.bincount(place, hits, len(keys)).astype(np.int64))
+
+    def candidates(
+        self, found: tuple[np.ndarray, ...], number: np.ndarray, codes: np.ndarray, length: int
+    ) -> list[tuple[int, int]]:
+        """``(first block, piece)`` of the runs of ``length`` blocks that may hold a piece."""
+        run, test, hits = (np.tile(column, length) for column in found)
+        run -= np.repeat(np.arange(length), len(found[0]))
+        inside = np.flatnonzero((run >= 0) & (run + length <= len(codes)))
+        inside = inside[number[run[inside]] == number[run[inside] + length - 1]]
+        run, test, hits = self._summed(run[inside], test[inside], hits[inside])
+        run, test = (column[hits >= self.hits[test]] for column in (run, test))
+        pairs = []
+        for first in range(0, len(run), _CANDIDATES):
+            r, t = run[first : first + _CANDIDATES], test[first : first + _CANDIDATES]
+            piece = t % self.n_pieces
+            # A common subsequence has at most as many words as the run takes from the piece.
+            taken = np.zeros(len(r), np.int64)
+            for k in range(length):
+                wanted = piece[:, None] * self.n_words + codes[r + k]
+                at = np.minimum(np.searchsorted(self.members, wanted), len(self.members) - 1)
+                taken += (self.members[at] == wanted).sum(axis=1)
+            enough = taken >= self.least[t]
+            pairs += zip(r[enough].tolist(), piece[enough].tolist())
+        return sorted(set(pairs))
 
 
 def common_subsequence(piece: np.ndarray, run: np.ndarray) -> int:
@@ -209,8 +205,8 @@ def find_benchmark(
 ) -> DataFrame:
     """Benchmark items found in ``docs`` (``doc_id``, ``text``), one row per document and item.
 
-    ``share`` is the largest part of a piece found in order, ``first_word`` the start of the run
-    of words that holds it, and ``has_answer`` whether that run holds the answer.
+    ``share`` is the largest part of a piece found in order, ``first_word`` the start of the shortest
+    run of blocks that holds it, and ``has_answer`` whether that run holds the answer.
     """
     schema = "doc_id long, item_id long, share double, has_answer boolean, first_word long"
     vocabulary, pieces = _pieces(benchmark)
@@ -218,55 +214,31 @@ def find_benchmark(
         return docs.sparkSession.createDataFrame([], schema)
     coded = _coded(docs, vocabulary)
     counts = _block_counts(coded, len(vocabulary))
-    rare = {int(c) for p in pieces for c in sorted(set(p.codes.tolist()), key=lambda c: (counts[c], c))[:RARE_TERMS]}
-    terms = np.array(sorted(rare))
-    term = np.zeros(len(vocabulary) + 1, np.int64)
-    term[terms] = np.arange(1, len(terms) + 1)
-    idf = np.log((counts[0] + 2) / (counts[terms] + 1)).astype(np.float32)
-    space = idf[:, None] * latent_space(coded, term, idf).astype(np.float32)
-
-    latent = np.stack([space[term[p.codes][term[p.codes] > 0] - 1].sum(axis=0) for p in pieces])
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    member = np.zeros((len(pieces), len(vocabulary) + 1), bool)
-    for k, piece in enumerate(pieces):
-        member[k, piece.codes] = True
-    least = np.ceil(min(min_share, min_reworded) * np.array([len(p.codes) for p in pieces]))
-    shared = docs.sparkSession.sparkContext.broadcast((pieces, term, space, latent.T.astype(np.float32), member, least))
+    shared = docs.sparkSession.sparkContext.broadcast((pieces, _Filter(pieces, counts, min_share, min_reworded)))
 
     def search(batches):
-        pieces, term, space, latent, member, least = shared.value
+        pieces, narrow = shared.value
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
             found = []
             for number, place, codes in _blocks(batch):
-                blocks, _, _ = _project(codes, term, space)
+                hits = narrow.block_hits(codes)
                 for length in range(1, MAX_RUN + 1):
-                    last = len(codes) - length + 1
-                    if last < 1:
-                        break
-                    sums = sum(blocks[k : last + k] for k in range(length))
-                    norms = np.linalg.norm(sums, axis=1)
-                    usable = np.flatnonzero((norms > 0) & (number[:last] == number[length - 1 :]))
-                    close = sums[usable] @ latent >= MIN_COSINE * norms[usable, None]
-                    run, piece = np.nonzero(close)
-                    run = usable[run]
-                    # A common subsequence has at most as many words as the run takes from the piece.
-                    taken = sum(member[piece[:, None], codes[run + k]].sum(axis=1) for k in range(length))
-                    for r, p in zip(run[taken >= least[piece]], piece[taken >= least[piece]]):
+                    for r, p in narrow.candidates(hits, number, codes, length):
                         words = codes[r : r + length].ravel()
-                        share = common_subsequence(pieces[p].codes, words) / len(pieces[p].codes)
                         answer = _holds(words, pieces[p].answer)
+                        share = common_subsequence(pieces[p].codes, words) / len(pieces[p].codes)
                         if share >= min_share or (share >= min_reworded and answer):
-                            found.append((ids[number[r]], pieces[p].item_id, share, answer, int(place[r]) * BLOCK))
-            types = (pa.int64(), pa.int64(), pa.float64(), pa.bool_(), pa.int64())
+                            found.append((ids[number[r]], pieces[p].item_id, share, answer, length, int(place[r]) * BLOCK))
+            types = (pa.int64(), pa.int64(), pa.float64(), pa.bool_(), pa.int64(), pa.int64())
             columns = zip(*found) if found else [[]] * len(types)
             yield pa.record_batch(
                 [pa.array(c, t) for c, t in zip(columns, types)],
-                names=["doc_id", "item_id", "share", "has_answer", "first_word"],
+                names=["doc_id", "item_id", "share", "has_answer", "blocks", "first_word"],
             )
 
-    matches = coded.mapInArrow(search, schema)
-    best = F.max(F.struct("share", "has_answer", (-F.col("first_word")).alias("before"))).alias("best")
-    return matches.groupBy("doc_id", "item_id").agg(best).select(
+    matches = coded.mapInArrow(search, schema.replace("first_word", "blocks long, first_word"))
+    tightest = F.struct("share", "has_answer", (-F.col("blocks")).alias("short"), (-F.col("first_word")).alias("before"))
+    return matches.groupBy("doc_id", "item_id").agg(F.max(tightest).alias("best")).select(
         "doc_id", "item_id", "best.share", "best.has_answer", (-F.col("best.before")).alias("first_word")
     )

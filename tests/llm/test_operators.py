@@ -171,6 +171,32 @@ def test_benchmark_items_are_found_also_reworded(spark, docs, nothing):
     assert decontamination.find_benchmark(docs, benchmark.where("item_id > 7")).count() == 0
 
 
+def test_thousands_of_benchmark_items_match_brute_force(spark, docs):
+    # Invented documents, and passages of them as items: every other one with a third of its words replaced.
+    rnd = random.Random(4)
+    kinds = [f"w{k}" for k in range(3000)]
+    texts = [rnd.choices(kinds, weights=[1 / (k + 1) for k in range(3000)], k=220) for _ in range(20)]
+    items = []
+    for k in range(2000):
+        words, n = rnd.choice(texts), rnd.randint(15, 59)
+        first = rnd.randrange(len(words) - n)
+        items.append([w if k % 2 or rnd.random() > 0.33 else rnd.choice(kinds) for w in words[first : first + n]])
+    wanted, block, run = set(), decontamination.BLOCK, decontamination.MAX_RUN
+    coded = [np.array([int(w[1:]) for w in words]) for words in texts]
+    for i, item in enumerate(items):
+        codes = np.array([int(w[1:]) for w in item])
+        answer = f" {' '.join(item[-5:])} "
+        for d, words in enumerate(texts):
+            for first in range(0, len(words) - block * (run - 1), block):
+                share = decontamination.common_subsequence(codes, coded[d][first : first + block * run]) / len(item)
+                if share >= 0.7 or share >= 0.5 and answer in f" {' '.join(words[first : first + block * run])} ":
+                    wanted.add((d, i))
+    rows = spark.createDataFrame([(d, " ".join(words), None, None, None) for d, words in enumerate(texts)], SCHEMA)
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark(rows, benchmark).collect()}
+    assert len(wanted) > 1300 and found == wanted
+
+
 def test_common_subsequence_of_words():
     rnd = np.random.default_rng(2)
     for _ in range(50):
