@@ -33,7 +33,7 @@ from civicpulse.llm.words import spaced_words
 
 BLOCK = 32
 PIECE = 64
-MAX_RUN = 3  # blocks; a piece lies inside some run wherever it starts
+MAX_RUN = 4  # blocks; a piece has at most 96 words, so it lies inside some run wherever it starts
 ANSWER_WORDS = 5
 
 _HITS = 4  # rare words that a run must hold to be compared with a piece

@@ -197,6 +197,17 @@ def test_thousands_of_benchmark_items_match_brute_force(spark, docs):
     assert len(wanted) > 1300 and found == wanted
 
 
+def test_long_benchmark_items_are_found_wherever_they_start(spark, docs):
+    # Invented words; the copies keep 80% of the item in order, but not its end.
+    item = [f"w{k}" for k in range(96)]
+    copy = [w if k % 6 and k < 95 else "other" for k, w in enumerate(item)]
+    rows = [(k, " ".join(["before"] * k + copy + ["after"] * 40), None, None, None) for k in range(32)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.find_benchmark(spark.createDataFrame(rows, SCHEMA), benchmark).collect()
+    assert sorted(r.doc_id for r in found) == list(range(32))
+    assert {r.share for r in found} == {79 / 96}
+
+
 def test_common_subsequence_of_words():
     rnd = np.random.default_rng(2)
     for _ in range(50):
