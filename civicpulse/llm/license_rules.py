@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-# label, keywords that must all occur, weight (how sure a match is), versions, pattern
+# label, keyword that every match holds, weight (how sure a match is), versions, pattern
 FAMILIES = [
     ("agpl", "affero", 0.95, "1.0 3.0", r"(?:gnu )?affero general public licen[sc]e(?: version)?(?: v)? ?{v}"),
     ("agpl", "agpl", 0.9, "1.0 3.0", r"agpl ?v? ?{v}"),
@@ -51,7 +51,8 @@ FAMILIES = [
     ("openrail", "rail", 0.9, "", r"open ?rail(?: m)?(?: licen[sc]e)?"),
     ("bsd-4-clause", "bsd", 0.95, "", r"(?:4|four) clause bsd|bsd 4 clause|original bsd licen[sc]e"),
     ("bsd-3-clause", "bsd", 0.95, "", r"(?:3|three) clause bsd|bsd 3 clause|(?:new|modified|revised) bsd licen[sc]e"),
-    ("bsd-2-clause", "bsd", 0.95, "", r"(?:2|two) clause bsd|bsd 2 clause|(?:simplified|freebsd) (?:bsd )?licen[sc]e"),
+    ("bsd-2-clause", "bsd", 0.95, "", r"(?:2|two) clause bsd|bsd 2 clause|simplified bsd licen[sc]e|freebsd (?:bsd )?licen[sc]e"),
+    ("bsd-2-clause", "simplified licen", 0.5, "", r"simplified licen[sc]e"),
     ("0bsd", "bsd", 0.95, "", r"(?:0|zero) clause bsd|0bsd|bsd zero clause"),
     ("bsd", "bsd", 0.85, "", r"bsd (?:style )?licen[sc]e"),
     ("bsd", "redistribution", 0.9, "", r"redistribution and use in source and binary forms with or without modification"),
@@ -64,7 +65,8 @@ FAMILIES = [
     ("unlicense", "unlicen", 0.95, "", r"(?:the )?unlicen[sc]e"),
     ("wtfpl", "wtfpl", 0.95, "", r"wtfpl(?: 2)?"),
     ("postgresql", "postgresql", 0.95, "", r"postgresql licen[sc]e"),
-    ("psf", "python", 0.95, "2.0", r"(?:psf|python(?: software foundation)?) licen[sc]e(?: agreement)?(?: version)? ?{v}"),
+    ("psf", "psf", 0.95, "2.0", r"psf licen[sc]e(?: agreement)?(?: version)? ?{v}"),
+    ("psf", "python", 0.95, "2.0", r"python(?: software foundation)? licen[sc]e(?: agreement)?(?: version)? ?{v}"),
     ("openssl", "openssl", 0.95, "", r"openssl licen[sc]e"),
     ("curl", "curl", 0.9, "", r"curl licen[sc]e"),
     ("w3c", "w3c", 0.95, "", r"w3c (?:software|document)(?: and document)? (?:notice and )?licen[sc]e"),
@@ -73,7 +75,8 @@ FAMILIES = [
     ("public-domain", "public domain", 0.7, "", r"(?:in|into|released to|dedicated to) the public domain"),
     ("proprietary", "proprietary", 0.7, "", r"proprietary and confidential|confidential and proprietary"),
     ("no-redistribution", "without", 0.7, "", r"may not be (?:reproduced|copied|distributed)[a-z ]{0,60} without"),
-    ("all-rights-reserved", "reserved", 0.8, "", r"all rights reserved|tous droits reserves|tous droits réservés"),
+    ("all-rights-reserved", "reserved", 0.8, "", r"all rights reserved"),
+    ("all-rights-reserved", "tous droits", 0.8, "", r"tous droits r(?:e|é|É)serv(?:e|é|É)s"),
     ("all-rights-reserved", "rechte", 0.8, "", r"alle rechte vorbehalten"),
     ("all-rights-reserved", "derechos", 0.8, "", r"todos los derechos reservados"),
     ("copyright", "copyright", 0.5, "", r"copyright (?:c |©)?(?:19|20)[0-9]{2}"),

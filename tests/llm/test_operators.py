@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import struct
 import zlib
 
@@ -15,6 +16,7 @@ from civicpulse.llm import (
     byte_bpe,
     decontamination,
     jaccard_join,
+    license_rules,
     license_scan,
     quality,
     repeated_strings,
@@ -23,6 +25,7 @@ from civicpulse.llm import (
     toxicity,
 )
 from civicpulse.llm.shipping import ship_library
+from civicpulse.llm.words import spaced_words
 
 SCHEMA = "doc_id long, text string, lang string, score double, n long"
 
@@ -255,6 +258,49 @@ def test_quality_thresholds_cover_all_trusted_texts(spark, docs):
         assert {r.threshold for r in decisions if r.lang == lang} == {max(trusted)}
 
 
+def _matches(pattern, rnd: random.Random) -> str:
+    """A random text that a parsed regular expression matches."""
+    text = ""
+    for kind, value in pattern:
+        match str(kind):
+            case "LITERAL":
+                text += chr(value)
+            case "IN":
+                text += _matches([rnd.choice(value)], rnd)
+            case "RANGE":
+                text += chr(rnd.randint(*value))
+            case "NEGATE" | "NOT_LITERAL":
+                text += "x"
+            case "BRANCH":
+                text += _matches(rnd.choice(value[1]), rnd)
+            case "SUBPATTERN":
+                text += _matches(value[-1], rnd)
+            case "MAX_REPEAT":
+                least, most, inner = value
+                text += "".join(_matches(inner, rnd) for _ in range(rnd.randint(least, min(most, least + 3))))
+            case _:
+                raise ValueError(kind)
+    return text
+
+
+def test_license_keywords_occur_in_all_that_their_patterns_match():
+    rnd = random.Random(6)
+    for rule in license_rules.default_rules():
+        parsed = re._parser.parse(rule.pattern)
+        for _ in range(100):
+            text = _matches(parsed, rnd)
+            assert re.fullmatch(rule.pattern, text) and rule.keyword in text, (rule, text)
+
+
+@pytest.mark.parametrize(
+    ("notice", "label"),
+    [("© Exemple. Tous droits réservés.", "all-rights-reserved"), ("TOUS DROITS RÉSERVÉS", "all-rights-reserved"), ("PSF license", "psf")],
+)
+def test_license_notices_without_other_keywords(notice, label):
+    words = b" ".join(spaced_words(notice).split())
+    assert [d[0] for d in license_scan.detect(words, tuple(license_rules.default_rules()))] == [label]
+
+
 def test_license_detections_and_suppression(spark, docs):
     scan = license_scan.license_scan({"cc by": "cc-by"})
     rows = ["Under CC-BY 4.0, cc by cc by.", "GNU Lesser General Public License, version 2.1", None, ""]
