@@ -290,14 +290,12 @@ def pair_chances(model: PitmanYor) -> DataFrame:
     return joined.select("context", "word", count.alias("count"), chance.alias("chance"))
 
 
-def score_blocks(blocks: DataFrame, model: PitmanYor) -> DataFrame:
-    """Scores of the documents in ``blocks``.
+def score_blocks(blocks: DataFrame, chances: DataFrame, n_tokens: int, n_words: int) -> DataFrame:
+    """Scores of the documents in ``blocks``, given the ``chances`` of all their pairs as from ``pair_chances``.
 
     Returns ``doc_id``, ``learned``, ``n_tokens``, ``n_known`` (tokens the model has seen), ``base_score``
     (log10 probability from single-word counts, each raised by one half), and ``score`` (the model's).
     """
-    n_tokens, n_words = model.n_tokens, model.n_words
-
     def sums(pending: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         """Occurrences added up by document, one row per block."""
         block, doc, known, base, score = (np.concatenate(column) for column in zip(*pending))
@@ -335,7 +333,7 @@ def score_blocks(blocks: DataFrame, model: PitmanYor) -> DataFrame:
             yield sums(pending)
 
     occurrences = blocks.where("word is not null").select("context", "word", "block", "places")
-    found = occurrences.join(pair_chances(model), ["context", "word"]).select("block", "places", "count", "chance")
+    found = occurrences.join(chances, ["context", "word"]).select("block", "places", "count", "chance")
     scored = found.mapInArrow(score, _SUMS)
     listed = blocks.where("doc_ids is not null").select("block", "doc_ids", "learned", "n_tokens")
 
@@ -358,4 +356,4 @@ def text_scores(docs: DataFrame, learn: Column, **settings) -> tuple[DataFrame,
     """Scores of all ``docs`` under a model of those where ``learn`` is true, and that model."""
     blocks = storage.written(token_blocks(docs, learn), "token-blocks")
     model = fit(blocks, **settings)
-    return score_blocks(blocks, model), model
+    return score_blocks(blocks, pair_chances(model), model.n_tokens, model.n_words), model

@@ -1,11 +1,12 @@
-"""Text quality from the perplexity of a character model trained on trusted text.
+"""Text quality from the perplexity of a word model trained on trusted text.
 
-The model is an interpolated n-gram model with modified Kneser-Ney smoothing over ``ORDER``
-symbols. Characters are reduced to ``SYMBOLS`` symbols (letters without their case but with one
-symbol for all capitals, digits, and the punctuation that tells prose from markup), so the
-whole model is one table of ``SYMBOLS ** ORDER`` probabilities, 39 MB however large the corpus.
-Counts are summed over the tasks that read trusted text; scoring looks every position of
-every text up in the table.
+The model is a bigram model with interpolated modified Kneser-Ney smoothing. Tokens are lower-case words of any
+script, single characters of scripts without spaces, and single marks, so that markup and real words in
+random order are both unlikely. All counts are distributed tables that grow with the trusted text, joined to
+the distinct pairs of words in blocks of documents.
+
+No text is judged by a model that has seen it: texts are halved by a hash, and each half is scored by the
+counts of the trusted texts in the other one. So the scores of trusted texts can serve as thresholds.
 
 A text is kept if its perplexity does not exceed a high quantile of the trusted texts of its
 language, so that languages the model finds harder are not penalised. Languages without
@@ -15,133 +16,72 @@ have no perplexity and are not kept. Without any trusted text every other text i
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.llm import storage
-
-ORDER = 4
-SYMBOLS = 56
-
-_PUNCTUATION = b".,;:!?|#$%&*'\"-("
-_SLICE_BYTES = 1 << 20
-
-
-def _symbol_table() -> np.ndarray:
-    """Symbol of every byte; 0 stands for the time before a text begins."""
-    table = np.full(256, 47, np.int32)  # other characters
-    table[97:123] = np.arange(1, 27)
-    table[65:91] = 27
-    table[48:58] = 28
-    table[32] = 29
-    table[[9, 10, 13]] = 30
-    table[np.frombuffer(_PUNCTUATION, np.uint8)] = np.arange(31, 31 + len(_PUNCTUATION))
-    table[128:] = 48 + np.arange(128) % 8
-    return table
-
-
-_SYMBOL = _symbol_table()
-
-
-def _grams(texts: list[bytes]) -> np.ndarray:
-    """The n-gram that ends at each byte of the joined texts, as an index into the model."""
-    edge = bytes(ORDER - 1)
-    joined = edge + edge.join(texts)
-    symbols = _SYMBOL[np.frombuffer(joined, np.uint8)]
-    lengths = np.array([len(t) for t in texts])
-    inside = np.ones(len(joined), bool)
-    starts = np.cumsum(lengths + ORDER - 1) - lengths
-    for k in range(1, ORDER):
-        inside[starts - k] = False
-    symbols[~inside] = 0
-    gram = np.zeros(len(joined) - ORDER + 1, np.int32)
-    for k in range(ORDER):
-        gram = gram * SYMBOLS + symbols[k : len(gram) + k]
-    return gram[inside[ORDER - 1 :]]
-
-
-def _slices(texts: pa.Array):
-    run, size = [], 0
-    for text in texts:
-        run.append((text.as_py() or "").encode())
-        size += len(run[-1])
-        if size >= _SLICE_BYTES:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Natural log probabilities of the last symbol given the others, from n-gram counts.
-
-    ``counts`` has one axis per position. Lower orders count in how many contexts an n-gram
-    was seen. Each order has its own three discounts, estimated from the counts of counts.
-    """
-    orders = [counts]
-    while orders[-1].ndim > 1:
-        orders.append((orders[-1] > 0).sum(axis=0))
-    probability = np.full(counts.shape[-1], 1 / counts.shape[-1])
-    for order in reversed(orders):
-        n1, n2, n3, n4 = (max(int((order == k).sum()), 1) for k in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 1, 2, 3])
-        discount = discounts[np.minimum(order, 3)]
-        total = order.sum(axis=-1, keepdims=True)
-        seen = total > 0
-        own = np.where(seen, (order - discount) / np.maximum(total, 1), 0)
-        left = np.where(seen, discount.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1)
-        probability = (own + left * probability).astype(np.float32)
-    return np.log(np.maximum(probability, 1e-12))
-
-
-def _to_learn_from(docs: DataFrame, good: DataFrame, max_texts: int) -> DataFrame:
-    chosen = F.broadcast(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts))  # bounded list of ids
-    return docs.join(chosen, "doc_id", "left_semi").select("text")
-
-
-def _count_grams(texts: DataFrame) -> np.ndarray:
-    def count(batches):
-        total = np.zeros(SYMBOLS**ORDER, np.int64)
-        for batch in batches:
-            for run in _slices(batch.column("text")):
-                grams, n = np.unique(_grams(run), return_counts=True)
-                total[grams] += n
-        used = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(used), pa.array(total[used])], names=["gram", "n"])
-
-    rows = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(SYMBOLS**ORDER, np.int64)
-    counts[rows["gram"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    return counts.reshape((SYMBOLS,) * ORDER)
-
-
-def text_quality(
-    docs: DataFrame, labels: DataFrame, *, quantile: float = 0.998, max_trusted: int = 20_000
-) -> DataFrame:
-    """``doc_id``, ``lang``, ``perplexity`` per character, ``threshold`` and ``keep`` of every document.
-
-    Trusted texts are those that ``labels`` (``doc_id``, ``quality``) marks with quality 1. The model learns
-    from at most ``max_trusted`` of them, chosen by a hash of the id; the thresholds are those of all.
+from civicpulse.llm.pitman_yor import score_blocks, token_blocks
+
+_SINGLE = r"([^\p{L}\p{N}\p{M}\s]|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
+
+def _discount(counts: DataFrame, n: str) -> Column:
+    """The discount of a count ``n``, estimated from the counts of counts."""
+    row = counts.agg(*[F.count_if(F.col(n) == k) for k in (1, 2, 3, 4)]).first()
+    n1, n2, n3, n4 = (max(value, 1) for value in row)
+    y = n1 / (n1 + 2 * n2)
+    one, two, more = 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3
+    one, two, more = (min(max(d, 0.05), most) for d, most in ((one, 1), (two, 2), (more, 3)))
+    return F.when(F.col(n) == 0, 0.0).when(F.col(n) == 1, one).when(F.col(n) == 2, two).otherwise(more)
+
+
+def kneser_ney(pairs: DataFrame, n: str) -> DataFrame:
+    """``context``, ``word``, ``count`` and ``chance`` of all ``pairs``, from their counts in the column ``n``."""
+    seen = pairs.where(F.col(n) > 0)
+    words = storage.written(seen.groupBy("word").agg(F.count("*").alias("types")), "word-types")
+    discount = _discount(words, "types")
+    n_words, types, left = words.agg(F.count("*"), F.sum("types"), F.sum(discount)).first()
+    if not n_words:
+        return pairs.select("context", "word", F.lit(0).cast("long").alias("count"), F.lit(1.0).alias("chance"))
+    # What the discounts leave is shared by all words and one that was never seen.
+    words = words.select("word", ((F.col("types") - discount + left / (n_words + 1)) / types).alias("parent"))
+    discount = _discount(seen, n)
+    contexts = seen.groupBy("context").agg(F.sum(n).alias("total"), F.sum(discount).alias("left"))
+    joined = pairs.join(contexts, "context", "left").join(words, "word", "left")
+    parent = F.coalesce("parent", F.lit(left / (n_words + 1) / types))
+    chance = F.coalesce((F.col(n) - discount + F.col("left") * parent) / F.col("total"), parent)
+    return joined.select("context", "word", F.col(n).alias("count"), chance.alias("chance"))
+
+
+def _perplexities(docs: DataFrame, good: DataFrame) -> DataFrame:
+    """``key`` and ``perplexity`` of all texts that have words."""
+    trusted = docs.join(good.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    text = F.regexp_replace(F.lower("text"), _SINGLE, " $1 ")
+    rows = trusted.select(_key().alias("doc_id"), text.alias("text"), "trusted", F.pmod(F.xxhash64("text"), F.lit(2)).alias("half"))
+    halves = [storage.written(token_blocks(rows.where(F.col("half") == k), F.col("trusted")), "quality-blocks") for k in (0, 1)]
+    counts = [half.where("word is not null").select("context", "word", *columns) for half, columns in zip(
+        halves, (["n", F.lit(0).cast("long").alias("other")], [F.lit(0).cast("long").alias("n"), F.col("n").alias("other")])
+    )]
+    pairs = counts[0].union(counts[1]).groupBy("context", "word").agg(F.sum("n").alias("n0"), F.sum("other").alias("n1"))
+    pairs = storage.written(pairs, "quality-pairs")
+    scores = [score_blocks(half, kneser_ney(pairs, n), 1, 1) for half, n in zip(halves, ("n1", "n0"))]
+    perplexity = F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity")
+    scored = scores[0].union(scores[1]).where("n_tokens > 1").select(F.col("doc_id").alias("key"), perplexity)
+    return scored.groupBy("key").agg(F.min("perplexity").alias("perplexity"))  # equal rows have equal scores
+
+
+def _key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def text_quality(docs: DataFrame, labels: DataFrame, *, quantile: float = 0.998) -> DataFrame:
+    """``doc_id``, ``lang``, ``perplexity`` per token, ``threshold`` and ``keep`` of every document.
+
+    Trusted texts are those that ``labels`` (``doc_id``, ``quality``) marks with quality 1.
     """
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    counts = _count_grams(_to_learn_from(docs, good, max_trusted))
-    model = docs.sparkSession.sparkContext.broadcast(kneser_ney(counts).astype(np.float32).ravel())
-
-    def score(texts: pa.Array) -> pa.Array:
-        table, scores = model.value, []
-        for run in _slices(texts):
-            sums = np.concatenate([[0.0], np.cumsum(table[_grams(run)], dtype=np.float64)])
-            ends = np.cumsum([len(t) for t in run])
-            lengths = np.diff(ends, prepend=0)
-            mean = (sums[ends] - sums[ends - lengths]) / np.maximum(lengths, 1)
-            scores += [float(np.exp(-m)) if n else None for m, n in zip(mean, lengths)]
-        return pa.array(scores, pa.float64())
-
-    perplexity = F.arrow_udf(score, "double")("text").alias("perplexity")
-    scored = storage.written(docs.select("doc_id", "lang", perplexity), "perplexities")
+    good = storage.written(labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct(), "trusted-ids")
+    rows = docs.select("doc_id", "lang", _key().alias("key"))
+    scored = storage.written(rows.join(_perplexities(docs, good), "key", "left").drop("key"), "perplexities")
     known = scored.join(good, "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
     # Written first, so that Spark knows the size and broadcasts the limits unless there are very many languages.

@@ -252,12 +252,31 @@ def test_quality_thresholds_cover_all_trusted_texts(spark, docs):
     # Invented texts; one in forty is in a rarer language.
     rows = [(i, " ".join(rnd.choices(words, k=30)), "en" if i % 40 else "xx", None, None) for i in range(400)]
     labels = spark.createDataFrame([(i, int(i % 10 != 5)) for i in range(400)], "doc_id long, quality int")
-    decisions = quality.text_quality(spark.createDataFrame(rows, SCHEMA), labels, max_trusted=4).collect()
+    decisions = quality.text_quality(spark.createDataFrame(rows, SCHEMA), labels).collect()
     for lang in ("en", "xx"):
         trusted = [r.perplexity for r in decisions if r.lang == lang and r.doc_id % 10 != 5]
         assert {r.threshold for r in decisions if r.lang == lang} == {max(trusted)}
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijkl", "абвгдежзиклм"])
+def test_quality_rejects_real_words_in_random_order(spark, docs, letters):
+    # Invented language in which each word is followed by one of two others.
+    rnd = random.Random(9)
+    words = ["".join(rnd.choices(letters, k=5)) for _ in range(200)]
+    rows = []
+    for i in range(400):
+        at, text = rnd.randrange(200), []
+        for _ in range(60):
+            text.append(words[at])
+            at = (at * 2 + rnd.randrange(2)) % 200
+        if i % 8 == 0:
+            rnd.shuffle(text)
+        rows.append((i, " ".join(text), "en", None, None))
+    labels = spark.createDataFrame([(i, int(i % 8 > 0)) for i in range(300)], "doc_id long, quality int")
+    kept = {r.doc_id: r.keep for r in quality.text_quality(spark.createDataFrame(rows, SCHEMA), labels).collect()}
+    assert np.mean([kept[i] == (i % 8 > 0) for i in range(300, 400)]) > 0.95
+
+
 def _matches(pattern, rnd: random.Random) -> str:
     """A random text that a parsed regular expression matches."""
     text = ""
