@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.llm import (
+    boundary_bpe,
     byte_bpe,
     decontamination,
     fingerprints,
@@ -19,6 +20,7 @@ from civicpulse.llm import (
     pitman_yor,
     quality,
     repeated_strings,
+    source_divergence,
     storage,
     token_files,
     toxicity,
@@ -186,3 +188,20 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def source_divergence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Sources ranked by how much their vocabulary differs, and the terms each source overuses."""
+    return source_divergence.source_divergence(_documents(spark, folder))
+
+
+def boundary_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document between forced boundaries and decode it again: sizes and digests of both."""
+    encode, decode = boundary_bpe.boundary_bpe(spark, _tokenizer_file("byte_bpe_50k.json"))
+    encoded = _documents(spark, folder).select("doc_id", encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
+    )

@@ -14,12 +14,12 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/civicpulse/llm/{name}-{uuid.uuid4().hex}"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
+def written(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` to the shared folder, in one folder per value of ``partition_by`` if given, and read it back.
 
     Later steps then start from files that outlive any executor, instead of repeating or
     losing the work behind ``df``.
     """
     path = new_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").partitionBy(*[partition_by] if partition_by else []).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
