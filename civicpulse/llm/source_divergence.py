@@ -38,7 +38,9 @@ TOP_TERMS = 50
 EXTRA = 5
 SCALE = 1_000_000_000
 
-# Numbers in the table of sources by terms that a task fills at a time; bounds its memory.
+# Terms compared together, in a table of sources by terms; fewer where there are so many sources that it would
+# hold more than TABLE_CELLS numbers. Both bound a task's share of the work and its memory, never the result.
+BLOCK_TERMS = 1024
 TABLE_CELLS = 4 << 20
 
 # A-Z become a-z; all other ASCII characters but a-z separate terms.
@@ -117,7 +119,7 @@ def _pair_distances(groups: DataFrame, counts: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast(
         {lang: ({s: k for k, (s, _) in enumerate(rows)}, np.array([u for _, u in rows])) for lang, rows in sources.items()}
     )
-    width = max(1, TABLE_CELLS // max(map(len, sources.values()), default=1))
+    width = max(1, min(BLOCK_TERMS, TABLE_CELLS // max(map(len, sources.values()), default=1)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
