@@ -105,9 +105,6 @@ CLOSED = "Closed"
 # Share of null values above which cleaning drops a column.
 SPARSE_FRACTION = 0.1
 
-# Timestamp layout of the CSV export: 12-hour clock with AM/PM, calendar year.
-EXPORT_TIMESTAMP_FORMAT = "MM/dd/yyyy hh:mm:ss a"
-
 
 def normalize_name(header: str) -> str:
     """Turn an export header such as ``X Coordinate (State Plane)`` into ``x_coordinate``.

@@ -1,5 +1,6 @@
 """Readers and writers: Parquet tables, CSV exports and raw export lines."""
 
+from civicpulse.sources.csv_files import csv_to_parquet, read_csv, read_export_files
 from civicpulse.sources.exports import (
     EXPORT_LINE_PATTERN,
     check_export_lines,
@@ -9,9 +10,7 @@ from civicpulse.sources.exports import (
     split_csv_fields,
 )
 from civicpulse.sources.tables import (
-    csv_to_parquet,
     normalize_names,
-    read_csv,
     read_padded,
     read_requests,
     read_table,
@@ -26,6 +25,7 @@ __all__ = [
     "parse_export_lines",
     "parse_export_time",
     "read_csv",
+    "read_export_files",
     "read_padded",
     "read_requests",
     "read_table",

@@ -89,7 +89,8 @@ def header_names(header_text: str | Column) -> Column:
     )
 
 
-def _strip_one_cr(line: Column) -> Column:
+def without_carriage_return(line: Column) -> Column:
+    """``line`` without one trailing carriage return."""
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - F.lit(1))).otherwise(line)
 
 
@@ -119,7 +120,7 @@ def check_export_lines(lines: DataFrame, broadcast_headers: bool | None = None)
     it is broadcast when its measured size is at most :data:`MAX_BROADCAST_HEADERS`
     files (``broadcast_headers=None``), otherwise both sides are shuffled by file.
     """
-    base = lines.select("file_name", "line_no", "line", _strip_one_cr(F.col("line")).alias("_text"))
+    base = lines.select("file_name", "line_no", "line", without_carriage_return(F.col("line")).alias("_text"))
     # Header names are parsed once per file, then looked up once per declared column.
     names = base.where(F.col("line_no") == 1).select(
         F.col("file_name").alias("_header_file"), header_names("_text").alias("_names")

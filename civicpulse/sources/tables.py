@@ -1,4 +1,4 @@
-"""Parquet and CSV readers and writers for request tables.
+"""Parquet readers and writers for request tables.
 
 All readers pass a declared schema, so Spark never infers types and Parquet files
 that lack a column (such as a cleaned table) are read with that column as null.
@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from civicpulse.schema import EXPORT_TIMESTAMP_FORMAT, REQUEST_SCHEMA, normalize_name
-from civicpulse.workspace import publish, read_published
+from civicpulse.schema import REQUEST_SCHEMA, normalize_name
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -43,35 +42,6 @@ def normalize_names(df: DataFrame) -> DataFrame:
     return df.toDF(*[normalize_name(c) for c in df.columns])
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType = REQUEST_SCHEMA,
-    timestamp_format: str = EXPORT_TIMESTAMP_FORMAT,
-) -> DataFrame:
-    """Load CSV export files with a header line under a declared schema.
-
-    Quotes inside quoted fields are doubled in the export, so the escape character is
-    the quote itself; with Spark's default backslash escape a field holding ``""`` and
-    commas would be split and shift every later column. Timestamps are wall-clock
-    ``MM/dd/yyyy hh:mm:ss AM`` values read as ``TIMESTAMP_NTZ``. Blanks around values
-    are kept (a ZIP such as ``" 20412"`` stays as written). Rows that do not fit
-    the schema are dropped (use :func:`civicpulse.sources.parse_export_lines` to keep
-    them in a quarantine instead).
-    """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", timestamp_format)
-        .option("mode", "DROPMALFORMED")
-        .csv(path)
-    )
-
-
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet at a new ``path`` (pass ``mode`` to append or replace).
 
@@ -82,9 +52,3 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def csv_to_parquet(spark: SparkSession, src: str, dst: str, schema: T.StructType = REQUEST_SCHEMA) -> DataFrame:
-    """Convert CSV export files to a new version of the Parquet table at ``dst``; returns it."""
-    publish(read_csv(spark, src, schema), dst)
-    return read_published(spark, dst, schema)

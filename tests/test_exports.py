@@ -11,6 +11,7 @@ import pytest
 
 from civicpulse.plans import jobs
 from civicpulse.schema import DOUBLE_COLUMNS, EXPORT_LINE_SCHEMA, REQUEST_COLUMN_NAMES, TIMESTAMP_COLUMNS
+from civicpulse.sources.csv_files import csv_to_parquet, read_csv
 from civicpulse.sources.exports import parse_export_lines
 
 HEADER = (
@@ -193,14 +194,41 @@ def test_csv_reader_keeps_doubled_quotes_in_one_field(spark, scratch):
     with open(path, "w") as fh:
         fh.write(HEADER + "\n")
         fh.write(_line(_values(resolution_description='A 6" pipe, left, open', open_data_channel_type="PHONE")) + "\n")
-    from civicpulse.sources.tables import read_csv
-
     row = read_csv(spark, path).first()
     assert row.resolution_description == 'A 6" pipe, left, open'
     assert row.open_data_channel_type == "PHONE"
     assert row.created_date == dt.datetime(2023, 1, 11, 8, 55, 58)
 
 
+def test_csv_reader_keeps_malformed_lines(spark, scratch):
+    # Made-up files for the test, each with its own order of columns; one is read in many small parts.
+    names, good = HEADER.split(","), made_up_lines()[1][2]
+    lines = [line for name, no, line in made_up_lines() if name == "f1.csv" and no > 1]
+    lines += [" ", HEADER, ",", '"' + good, good, *[good] * 300]
+    folder = os.path.join(scratch, "exports")
+    os.mkdir(folder)
+    with open(os.path.join(folder, "long.csv"), "w", newline="") as file:
+        file.write("\n".join([HEADER, *lines]))
+    with open(os.path.join(folder, "swapped.csv"), "w", newline="") as file:
+        file.write(",".join([names[3], *names[1:3], names[0], *names[4:]]) + "\n" + _line(["DEP", *_values()[1:3], "7", *_values()[4:]]) + "\n")
+    open(os.path.join(folder, "empty.csv"), "w").close()
+
+    want_rows, want_bad = brute_force([("long.csv", no, line) for no, line in enumerate([HEADER, *lines], 1)])
+    bad_text = [lines[no - 2].removesuffix("\r") for _, no in want_bad]
+    small_parts = spark.newSession()
+    small_parts.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    small_parts.conf.set("spark.sql.files.openCostInBytes", "0")
+    for session in (spark, small_parts):
+        rows = read_csv(session, folder).collect()
+        valid = [tuple(r)[:41] for r in rows if r.malformed_line is None]
+        swapped = [r for r in valid if r[0] == "7"]
+        assert len(swapped) == 1 and swapped[0][3] == "DEP"
+        assert sorted((r for r in valid if r[0] != "7"), key=_order) == sorted(want_rows, key=_order)
+        malformed = [r for r in rows if r.malformed_line is not None]
+        assert sorted(r.malformed_line for r in malformed) == sorted(bad_text)
+        assert all(set(tuple(r)[:41]) == {None} for r in malformed)
+
+
 @pytest.mark.parametrize("text,ok", [("12/31/2019 12:00:00 AM", True), ("13/01/2019 01:00:00 AM", False), ("02/29/2021 01:00:00 PM", False)])
 def test_time_rule(spark, text, ok):
     from civicpulse.sources.exports import parse_export_time
@@ -228,8 +256,6 @@ def test_csv_round_trip_returns_the_table(spark, odd_dir, scratch):
     from pyspark.sql import functions as F
 
     from civicpulse.schema import REQUEST_SCHEMA, TIMESTAMP_COLUMNS
-    from civicpulse.sources.tables import csv_to_parquet
-
     raw = spark.read.schema(REQUEST_SCHEMA).parquet(os.path.join(odd_dir, "service_requests.parquet"))
     # The export layout keeps whole seconds only.
     whole = raw.select(
@@ -250,8 +276,8 @@ def test_csv_round_trip_returns_the_table(spark, odd_dir, scratch):
         .csv(csv_dir)
     )
     back = csv_to_parquet(spark, csv_dir, os.path.join(scratch, "table"))
-    assert back.columns == raw.columns
-    assert sorted(map(tuple, back.collect()), key=_order) == sorted(map(tuple, whole.collect()), key=_order)
+    assert back.columns == [*raw.columns, "malformed_line"] and back.where("malformed_line is not null").isEmpty()
+    assert sorted(map(tuple, back.drop("malformed_line").collect()), key=_order) == sorted(map(tuple, whole.collect()), key=_order)
 
 
 def test_reordered_and_wider_headers(spark):
