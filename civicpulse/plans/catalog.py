@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 from civicpulse.operators import profiling
 from civicpulse.operators.cleaning import exclude_containing, exclude_sentinel
 from civicpulse.operators.clustering import kmeans_by_group
+from civicpulse.operators.events import link_reports
 from civicpulse.operators.grouping import group_count, row_total, top_values
 from civicpulse.operators.modeling import fit_resolution_model, predict_open
 from civicpulse.operators.sampling import sample_rows
+from civicpulse.operators.stays import status_stays
 from civicpulse.plans import explore, jobs, reports
 from civicpulse.schema import UNSPECIFIED, UPDATE_SCHEMA, VALID_CHANNELS
 from civicpulse.sources.tables import read_padded, read_requests, read_table
 from civicpulse.streaming import (
+    read_change_details,
     read_hourly_counts,
     read_latest_state,
     read_loaded_exports,
+    start_change_details,
     start_export_loader,
     start_hourly_counts,
     start_latest_state,
@@ -358,6 +362,36 @@ def export_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.export_quarantine_summary(spark, table_path(folder, "request_export_lines"))
 
 
+def link_event_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The event of every request: reports of one topic, close in time and place, chained together."""
+    return link_reports(requests_table(spark, folder))
+
+
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stay of every changed request in a status, with the time spent in it."""
+    return status_stays(read_table(spark, table_path(folder, "request_updates"), UPDATE_SCHEMA))
+
+
+def closing_curve_by_agency(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each agency's requests still open after each number of days."""
+    return explore.closing_curve_by_agency(requests_table(spark, folder))
+
+
+def complaint_pairs_at_address(spark: SparkSession, folder: str) -> DataFrame:
+    """Complaint types that occur at the same addresses, with their lift over chance."""
+    return explore.complaint_pairs_at_address(requests_table(spark, folder))
+
+
+def fill_missing_boroughs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request with its borough, taken from its ZIP code where it was missing."""
+    return explore.fill_missing_boroughs(requests_table(spark, folder))
+
+
+def new_export_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Category values of the loaded exports that the snapshot has never had."""
+    return explore.new_values(incremental_export_load(spark, folder), requests_table(spark, folder), PROFILED_COLUMNS)
+
+
 # Reports on the cleaned rows, shares over the raw row count.
 
 
@@ -506,3 +540,10 @@ def incremental_export_load(spark: SparkSession, folder: str) -> DataFrame:
     _run_stream(start_export_loader(spark, src, f"{base}/table", f"{base}/checkpoint"))
     return read_loaded_exports(spark, f"{base}/table")
 
+
+def stream_changes_with_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change with its request's agency, topic and borough, joined by a checkpointed stream."""
+    changes, snapshot = table_path(folder, "request_updates"), table_path(folder, "service_requests")
+    base = job_dir(spark, "stream_changes_with_requests", changes, snapshot)
+    _run_stream(start_change_details(spark, changes, snapshot, f"{base}/table", f"{base}/checkpoint"))
+    return read_change_details(spark, f"{base}/table")

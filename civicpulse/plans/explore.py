@@ -14,6 +14,7 @@ from civicpulse.functions.expressions import longer_than
 from civicpulse.functions import day_units, days_from_units, duration_days, time_part
 from civicpulse.operators.changes import duplicate_keys
 from civicpulse.operators.cleaning import keep_domain
+from civicpulse.operators.cooccurrence import cooccurring_values
 from civicpulse.operators.grouping import (
     group_count,
     partition_count,
@@ -27,6 +28,7 @@ from civicpulse.operators.reshape import melt
 from civicpulse.operators.quantiles import approx_quantiles, lower_median
 from civicpulse.operators.ranking import dense_rank_desc, group_mode, rank_within, top_per_group, top_rows_per_group
 from civicpulse.operators.stats import partition_stats
+from civicpulse.operators.survival import closing_curve
 from civicpulse.schema import CLOSED, UNSPECIFIED, VALID_CHANNELS
 
 # Default snapshot cut-off for the open backlog.
@@ -460,3 +462,44 @@ __all__ = [
     "top_values",
     "zip_borough_conflicts",
 ]
+
+
+def closing_curve_by_agency(raw: DataFrame, cutoff: dt.datetime = SNAPSHOT_CUTOFF) -> DataFrame:
+    """Per agency name, the share of requests still open after each number of days, open ones counted too."""
+    return closing_curve(raw, cutoff)
+
+
+def complaint_pairs_at_address(raw: DataFrame) -> DataFrame:
+    """Complaint types that share addresses, with how much more often than chance they do."""
+    named = raw.where(F.col("complaint_type") != UNSPECIFIED)
+    return cooccurring_values(named, "incident_address", "complaint_type").toDF(
+        "complaint_a", "complaint_b", "addresses_a", "addresses_b", "addresses_both", "lift"
+    )
+
+
+def new_values(fresh: DataFrame, known: DataFrame, columns: list[str]) -> DataFrame:
+    """``column_name, value, requests``: values of ``columns`` in ``fresh`` that ``known`` never has in the same column."""
+    found = melt(fresh, columns).where("value is not null").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("requests"))
+    return found.join(melt(known, columns).distinct(), ["column_name", "value"], "left_anti")
+
+
+# A ZIP code of five digits, possibly with its four-digit extension.
+ZIP_PATTERN = r"^([0-9]{5})(-[0-9]{4})?\z"
+
+
+def fill_missing_boroughs(raw: DataFrame) -> DataFrame:
+    """``unique_key, borough, borough_source``: unknown boroughs replaced by the most frequent one of the ZIP code.
+
+    ``borough_source`` is ``given``, ``zip`` or ``none``. Equal counts go to the smaller borough. ZIP codes have
+    five digits, so the table of their boroughs never exceeds 100,000 rows and is broadcast.
+    """
+    five = F.nullif(F.regexp_extract(F.trim("incident_zip"), ZIP_PATTERN, 1), F.lit(""))
+    known = F.when(F.col("borough") != UNSPECIFIED, F.col("borough"))
+    rows = raw.select("unique_key", known.alias("given"), F.nullif(five, F.lit("00000")).alias("zip"))
+    counts = rows.where("zip is not null and given is not null").groupBy("zip", "given").agg(F.count(F.lit(1)).alias("n"))
+    most = F.min(F.struct((-F.col("n")).alias("rank"), F.col("given").alias("borough")))
+    by_zip = counts.groupBy("zip").agg(most.alias("most")).select("zip", F.col("most.borough").alias("of_zip"))
+    source = F.when(F.col("given").isNotNull(), "given").when(F.col("of_zip").isNotNull(), "zip").otherwise("none")
+    return rows.join(F.broadcast(by_zip), "zip", "left").select(
+        "unique_key", F.coalesce("given", "of_zip", F.lit(UNSPECIFIED)).alias("borough"), source.alias("borough_source")
+    )

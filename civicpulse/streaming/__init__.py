@@ -11,17 +11,21 @@ output table is read by taking the latest row per key across batch folders
 only merge that table with the batches written since.
 """
 
+from civicpulse.streaming.change_details import compact_change_details, read_change_details, start_change_details
 from civicpulse.streaming.change_state import compact_latest_state, read_latest_state, start_latest_state
 from civicpulse.streaming.export_loader import compact_loaded_exports, read_loaded_exports, start_export_loader
 from civicpulse.streaming.hourly_counts import compact_hourly_counts, read_hourly_counts, start_hourly_counts
 
 __all__ = [
+    "compact_change_details",
     "compact_hourly_counts",
     "compact_latest_state",
     "compact_loaded_exports",
+    "read_change_details",
     "read_hourly_counts",
     "read_latest_state",
     "read_loaded_exports",
+    "start_change_details",
     "start_export_loader",
     "start_hourly_counts",
     "start_latest_state",

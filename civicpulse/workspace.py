@@ -137,3 +137,14 @@ def subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     if not fs.exists(path):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
+def keep_table(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a new place in the shared folder and read it back.
+
+    What follows starts from files that outlive any executor, and from a short plan.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/civicpulse/{LAYOUT_VERSION}/steps/{name}-{new_version_id()}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from civicpulse.operators.changes import latest_changes
 from civicpulse.schema import EXPORT_LINE_SCHEMA, REQUEST_SCHEMA, UPDATE_SCHEMA
 from civicpulse.streaming import (
+    compact_change_details,
     compact_hourly_counts,
     compact_latest_state,
     compact_loaded_exports,
+    read_change_details,
     read_hourly_counts,
     read_latest_state,
     read_loaded_exports,
+    start_change_details,
     start_export_loader,
     start_hourly_counts,
     start_latest_state,
@@ -104,3 +107,31 @@ def test_export_loader_keeps_lines_that_arrive_apart_from_their_header(spark, sm
     rows, quarantine = parse_export_lines(lines)
     assert _rows(read_loaded_exports(spark, table)) == _rows(latest_export_rows(rows))
     assert _rows(read_export_quarantine(spark, table)) == _rows(quarantine)
+
+
+def test_changes_meet_their_requests_in_any_order(spark, odd_dir, scratch):
+    changes = spark.read.schema(UPDATE_SCHEMA).parquet(os.path.join(odd_dir, "request_updates.parquet"))
+    requests = spark.read.schema(REQUEST_SCHEMA).parquet(os.path.join(odd_dir, "service_requests.parquet"))
+    landing = {name: os.path.join(scratch, name) for name in ("changes", "requests")}
+    table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint")
+
+    def run(**options):
+        _run(start_change_details(spark, landing["changes"], landing["requests"], table, checkpoint, **options))
+
+    # Changes and requests take turns, each stop is followed by a restart, and the last requests come last of all.
+    change_parts = changes.randomSplit([1.0] * 3, seed=2)
+    request_parts = requests.randomSplit([1.0] * 3, seed=3)
+    for i in range(3):
+        change_parts[i].write.parquet(f"{landing['changes']}/part={i}")
+        if i == 0:
+            request_parts[0].limit(0).write.parquet(f"{landing['requests']}/part=none")
+        run(max_files_per_trigger=2)
+        if i == 1:
+            compact_change_details(spark, table)
+        request_parts[i].write.parquet(f"{landing['requests']}/part={i}")
+    run()
+    run()
+    got = read_change_details(spark, table)
+    details = requests.select("unique_key", "agency_name", "complaint_type", "borough").distinct()
+    want = changes.distinct().join(details, "unique_key").select(got.columns)
+    assert _rows(got) == _rows(want) and got.count() > 0
