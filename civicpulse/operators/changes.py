@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -96,6 +96,48 @@ def refresh_snapshot(snapshot: DataFrame, fresh: DataFrame, key: str = "unique_k
     return latest_per_key(tagged, key, ["_priority"], [c for c in cols if c != key]).select(*cols)
 
 
+def row_hashes(columns: Sequence[str]) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of a row's ``columns``; rows that differ share both with a chance of 2^-128."""
+    values = [F.col(c) for c in columns]
+    # Spark's hash skips null fields, so the positions of the nulls are hashed too.
+    nulls = F.concat(*[F.when(v.isNull(), F.lit("1")).otherwise(F.lit("0")) for v in values])
+    row = F.struct(*values)
+    return F.xxhash64(F.lit(1), nulls, row), F.xxhash64(F.lit(2), nulls, row)
+
+
+def compare_snapshots(before: DataFrame, after: DataFrame, group: str, key: str = "unique_key") -> DataFrame:
+    """``group, requests_before, added, removed, changed, requests_after`` between two versions of a keyed table.
+
+    Every key is compared in all columns, two nulls being equal. ``removed`` counts under the group a key had
+    before, ``added`` and ``changed`` under the one it has after. Copies of a key count once. Rows are compared by
+    :func:`row_hashes`, so only keys, groups and hashes are shuffled.
+    """
+    first, second = row_hashes(before.columns)
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        row = F.struct(F.col(group).alias("group"), first.alias("first"), second.alias("second"))
+        other = F.lit(None).cast("struct<group: string, first: bigint, second: bigint>")
+        return df.select(key, *[(row if name == c else other).alias(c) for c in ("before", "after")])
+
+    keys = side(before, "before").unionByName(side(after.select(*before.columns), "after"))
+    keys = keys.groupBy(key).agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    new, gone = F.col("before").isNull(), F.col("after").isNull()
+
+    def count(condition: Column, name: str) -> Column:
+        return F.when(condition, 1).otherwise(0).alias(name)
+
+    names = ["requests_before", "added", "removed", "changed", "requests_after"]
+    never = F.lit(False)
+    was = [~new, never, gone, never, never]
+    has = [never, new, never, ~new & (F.col("before") != F.col("after")), ~gone]
+    sides = [
+        F.struct(F.col(f"{side}.group").alias(group), *[count(c, n) for c, n in zip(conditions, names)])
+        for side, conditions in (("before", was), ("after", has))
+    ]
+    parts = F.filter(F.array(F.when(~new, sides[0]), F.when(~gone, sides[1])), lambda part: part.isNotNull())
+    return keys.select(F.inline(parts)).groupBy(group).agg(*[F.sum(n).alias(n) for n in names])
+
+
 def duplicate_keys(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Keys with two or more rows: ``key, copies, identical``.
 
@@ -107,11 +149,7 @@ def duplicate_keys(df: DataFrame, key: str, columns: Sequence[str] | None = None
     reported identical only if both hashes collide, a chance of about 2^-128.
     """
     columns = list(columns) if columns is not None else df.columns
-    values = [F.col(c) for c in columns]
-    # Spark's hash skips null fields, so the positions of the nulls are hashed too.
-    nulls = F.concat(*[F.when(v.isNull(), F.lit("1")).otherwise(F.lit("0")) for v in values])
-    row = F.struct(*values)
-    first, second = F.xxhash64(F.lit(1), nulls, row), F.xxhash64(F.lit(2), nulls, row)
+    first, second = row_hashes(columns)
     return (
         df.groupBy(key)
         .agg(

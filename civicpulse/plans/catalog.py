@@ -16,11 +16,13 @@ from civicpulse.operators import profiling
 from civicpulse.operators.cleaning import exclude_containing, exclude_sentinel
 from civicpulse.operators.clustering import kmeans_by_group
 from civicpulse.operators.events import link_reports
+from civicpulse.operators.forecasting import forecast_daily_counts
 from civicpulse.operators.grouping import group_count, row_total, top_values
 from civicpulse.operators.modeling import fit_resolution_model, predict_open
 from civicpulse.operators.sampling import sample_rows
 from civicpulse.operators.stays import status_stays
 from civicpulse.plans import explore, jobs, reports
+from civicpulse.plans.release import publish_monthly_release as publish_release
 from civicpulse.schema import UNSPECIFIED, UPDATE_SCHEMA, VALID_CHANNELS
 from civicpulse.sources.tables import read_padded, read_requests, read_table
 from civicpulse.streaming import (
@@ -377,6 +379,11 @@ def closing_curve_by_agency(spark: SparkSession, folder: str) -> DataFrame:
     return explore.closing_curve_by_agency(requests_table(spark, folder))
 
 
+def forecast_request_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected requests of each agency name on each of the 90 days after the snapshot."""
+    return forecast_daily_counts(requests_table(spark, folder), explore.SNAPSHOT_CUTOFF.date())
+
+
 def complaint_pairs_at_address(spark: SparkSession, folder: str) -> DataFrame:
     """Complaint types that occur at the same addresses, with their lift over chance."""
     return explore.complaint_pairs_at_address(requests_table(spark, folder))
@@ -508,6 +515,12 @@ def apply_request_updates(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.apply_request_updates(spark, snap, updates, job_dir(spark, "apply_request_updates", snap, updates))
 
 
+def publish_monthly_release(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole monthly run, published as one release; returns what changed per agency."""
+    inputs = [table_path(folder, name) for name in ("service_requests", "request_export_lines", "request_updates")]
+    return publish_release(spark, *inputs, job_dir(spark, "publish_monthly_release", *inputs))
+
+
 # Streams, run until the available input is processed.
 
 

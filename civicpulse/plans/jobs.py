@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicpulse.functions import format_percent
-from civicpulse.operators.changes import apply_changes, dedupe_copies, latest_per_key, refresh_snapshot
+from civicpulse.operators.changes import apply_changes, latest_per_key, refresh_snapshot
 from civicpulse.operators.cleaning import fill_strings, keep_domain
 from civicpulse.plans import reports
 from civicpulse.plans.explore import split_invalid_requests
@@ -235,7 +235,7 @@ def latest_export_rows(rows: DataFrame) -> DataFrame:
 
 
 def refresh_snapshot_with_exports(spark: SparkSession, snapshot_path: str, lines_path: str, out_dir: str) -> DataFrame:
-    """Add valid export rows to the de-duplicated snapshot and publish the new snapshot.
+    """Add valid export rows to the snapshot, one row per key, and publish the new snapshot.
 
     A key present in both takes the export row. Invalid export lines are published to
     ``<out_dir>/quarantine``; the snapshot is published as a new version of
@@ -245,7 +245,7 @@ def refresh_snapshot_with_exports(spark: SparkSession, snapshot_path: str, lines
     try:
         rows, quarantine = split_checked(checked)
         publish(quarantine, f"{out_dir}/quarantine")
-        snapshot = dedupe_copies(read_requests(spark, snapshot_path), "unique_key")
+        snapshot = read_requests(spark, snapshot_path)  # the refresh also reduces copies to one row
         publish(refresh_snapshot(snapshot, latest_export_rows(rows)), f"{out_dir}/snapshot")
     finally:
         checked.unpersist()

@@ -102,11 +102,16 @@ def publish(df: DataFrame, table_dir: str, *, partition_by: list[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{table_dir}/version={version}")
-    fs, marker = _filesystem(df.sparkSession, f"{table_dir}/_commits/{version}")
-    fs.create(marker, False).close()
+    commit_version(df.sparkSession, table_dir, version)
     return version
 
 
+def commit_version(spark: SparkSession, table_dir: str, version: str) -> None:
+    """Make the finished folder ``<table_dir>/version=<version>``, of one table or of many, the current one."""
+    fs, marker = _filesystem(spark, f"{table_dir}/_commits/{version}")
+    fs.create(marker, False).close()
+
+
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """The latest committed version of a published table, or None if there is none."""
     fs, commits = _filesystem(spark, f"{table_dir}/_commits")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from civicpulse.operators.clustering import kmeans_by_group
+from civicpulse.operators.forecasting import forecast_daily_counts
 from civicpulse.operators.modeling import fit_resolution_model, mean_absolute_error, predict_open, split_by_key, training_rows
 from civicpulse.plans import catalog, explore
 
@@ -146,3 +149,24 @@ def test_canonical_agency_names(spark):
     df = spark.createDataFrame([(str(i), a, n) for i, (a, n) in enumerate(rows)], "unique_key string, agency string, agency_name string")
     got = [tuple(r)[1:] for r in canonical_agencies(df).orderBy("unique_key").collect()]
     assert got == [("MAY", "Mayor’s Office")] * 4 + [("X", "A")] * 2
+
+
+def test_forecast_beats_the_same_weekday_last_year(spark):
+    # Made-up requests: weekday, season and a step in the level, with counts that scatter around them.
+    rnd = random.Random(9)
+    first, cutoff = dt.date(2019, 1, 1), dt.date(2022, 7, 1)
+    actual, rows = {}, []
+    for agency, level in (("A", 12), ("B", 3), (None, 1)):
+        for d in range((cutoff - first).days + 90):
+            day = first + dt.timedelta(days=d)
+            mean = level * (1.3 if day.weekday() < 5 else 0.4) * (1 + 0.4 * math.sin(2 * math.pi * d / 365.25)) * (1 + (d > 900))
+            actual[agency, day] = n = sum(rnd.random() < mean / 60 for _ in range(60))
+            rows += [(f"{agency}-{d}-{k}", agency, dt.datetime.combine(day, dt.time(rnd.randrange(24)))) for k in range(n)]
+    table = spark.createDataFrame(rows + rows[:50], "unique_key string, agency_name string, created_date timestamp_ntz")
+    ahead = forecast_daily_counts(table, cutoff, 90).collect()
+    assert {(r.agency_name, r.day) for r in ahead} == {key for key in actual if key[1] >= cutoff}
+    error = sum((r.requests - actual[r.agency_name, r.day]) ** 2 for r in ahead)
+    last_year = sum((actual[r.agency_name, r.day - dt.timedelta(days=364)] - actual[r.agency_name, r.day]) ** 2 for r in ahead)
+    assert error < 0.7 * last_year
+    assert sum(r.low <= actual[r.agency_name, r.day] <= r.high for r in ahead) > 0.8 * len(ahead)
+    assert forecast_daily_counts(table.limit(0), cutoff).collect() == []

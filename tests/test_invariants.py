@@ -38,3 +38,30 @@ def test_cleaned_shares_cover_the_cleaned_rows(spark, odd_dir):
     assert sum(r.count_service_requests for r in catalog.borough_share(spark, odd_dir).collect()) == cleaned
     rollup = {r.level: r.requests for r in catalog.channel_year_rollup(spark, odd_dir).where(F.col("level") == "total").collect()}
     assert rollup["total"] == cleaned
+
+
+def test_preview_shows_twenty_existing_requests(spark, odd_dir):
+    shown = catalog.preview_requests(spark, odd_dir)
+    raw = catalog.requests_table(spark, odd_dir)
+    assert shown.count() == 20
+    columns = ["unique_key", "agency_name", "complaint_type", "status"]
+    existing = {tuple(r) for r in raw.select(columns).collect()}
+    assert shown.columns == columns and {tuple(r) for r in shown.collect()} <= existing
+
+
+def test_share_still_open_never_rises(spark, odd_dir):
+    curves: dict = {}
+    for r in catalog.closing_curve_by_agency(spark, odd_dir).orderBy("agency_name", "day").collect():
+        assert 0 <= r.share_open <= 1 and 0 < r.closed <= r.at_risk
+        curves.setdefault(r.agency_name, []).append(r.share_open)
+    assert all(later <= earlier for curve in curves.values() for earlier, later in zip(curve, curve[1:]))
+
+
+def test_new_export_values_never_occur_in_the_snapshot(spark, odd_dir):
+    exports = [r.asDict() for r in catalog.incremental_export_load(spark, odd_dir).collect()]
+    snapshot = [r.asDict() for r in catalog.requests_table(spark, odd_dir).collect()]
+    want = []
+    for column in catalog.PROFILED_COLUMNS:
+        new = {r[column] for r in exports} - {r[column] for r in snapshot} - {None}
+        want += [(column, value, sum(r[column] == value for r in exports)) for value in new]
+    assert sorted(map(tuple, catalog.new_export_values(spark, odd_dir).collect())) == sorted(want) != []
