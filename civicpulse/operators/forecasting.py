@@ -1,9 +1,10 @@
 """Forecast daily volumes per group from the days before.
 
 Rows are counted per group and day first, so a group's history is one short series however many rows it
-has, and all groups are fitted in parallel. The model is a regression on the weekday, the season of the
-year and a trend, in which recent days weigh more; a penalty keeps short histories near their mean. How fast
-old days lose weight is chosen per group by what would have forecast its latest months best.
+has, and all groups are fitted in parallel. A forecast is a level times a pattern. The pattern of weekdays and
+seasons is learned from the whole history, each day relative to the year around it. The level is a mean in
+which recent days weigh more; how much more is chosen per group by what would have forecast its latest months
+best.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from civicpulse.operators.changes import dedupe_copies
 # Days after which an observation counts half; each group takes the best of these on its latest TRIAL_DAYS.
 HALF_LIVES = (60, 180, 540, 1620)
 TRIAL_DAYS = 180
-PENALTY = 30.0
+# Counts that speak for a flat pattern before any are seen; keeps small groups from following noise.
+PRIOR_COUNTS = 30.0
 SEASONAL_WAVES = 3
 
 
@@ -32,7 +34,7 @@ def forecast_daily_counts(
     group is a group of its own.
     """
     end = (cutoff - dt.date(1970, 1, 1)).days
-    half_lives, trial_days, penalty, waves = HALF_LIVES, TRIAL_DAYS, PENALTY, SEASONAL_WAVES
+    half_lives, trial_days, prior, waves = HALF_LIVES, TRIAL_DAYS, PRIOR_COUNTS, SEASONAL_WAVES
 
     def fit(history):
         import numpy as np
@@ -43,15 +45,22 @@ def forecast_daily_counts(
         counts[history["day"].to_numpy() - first] = history["n"].to_numpy()
         day = np.arange(first, end + days)
         year = 2 * np.pi * day[:, None] * np.arange(1, waves + 1) / 365.25
-        inputs = np.hstack([np.ones((len(day), 1)), (day[:, None] - end) / 3652.5, np.eye(7)[day % 7], np.sin(year), np.cos(year)])
-        # The mean itself is not penalised.
-        ridge = penalty * np.diag([0.0, *[1.0] * (inputs.shape[1] - 1)])
+        inputs = np.hstack([np.ones((len(day), 1)), np.eye(7)[day % 7], np.sin(year), np.cos(year)])
+        flat = np.eye(inputs.shape[1])[0]
 
         def expected(n_past, half_life):
-            """Counts of all days by a fit to the first ``n_past``."""
-            past, weight = inputs[:n_past], 0.5 ** (np.arange(n_past, 0, -1) / half_life)
-            factors = np.linalg.solve((past.T * weight) @ past + ridge, (past.T * weight) @ counts[:n_past])
-            return np.maximum(inputs @ factors, 0)
+            """Counts of all days, learned from the first ``n_past``."""
+            past, seen = inputs[:n_past], counts[:n_past]
+            so_far, at = np.concatenate([[0], np.cumsum(seen)]), np.arange(n_past)
+            # The mean of the year around each day; at both ends, of the first and the last whole year.
+            since = np.clip(at - 182, 0, max(n_past - 365, 0))
+            until = np.minimum(since + 365, n_past)
+            around = (so_far[until] - so_far[since]) / (until - since)
+            ridge = prior * np.eye(len(flat))
+            pattern = inputs @ np.linalg.solve((past.T * around) @ past + ridge, past.T @ seen + prior * flat)
+            pattern = np.maximum(pattern, 0.01)
+            weight = 0.5 ** (np.arange(n_past, 0, -1) / half_life)
+            return pattern * (weight @ seen) / (weight @ pattern[:n_past])
 
         known = max(len(counts) - trial_days, 1)
         errors = [np.square(expected(known, h)[known : len(counts)] - counts[known:]).sum() for h in half_lives]

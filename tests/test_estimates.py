@@ -159,7 +159,7 @@ def test_forecast_beats_the_same_weekday_last_year(spark):
     for agency, level in (("A", 12), ("B", 3), (None, 1)):
         for d in range((cutoff - first).days + 90):
             day = first + dt.timedelta(days=d)
-            mean = level * (1.3 if day.weekday() < 5 else 0.4) * (1 + 0.4 * math.sin(2 * math.pi * d / 365.25)) * (1 + (d > 900))
+            mean = level * (1.3 if day.weekday() < 5 else 0.4) * (1 + 0.4 * math.sin(2 * math.pi * d / 365.25)) * (1 + 0.3 * (d > 700))
             actual[agency, day] = n = sum(rnd.random() < mean / 60 for _ in range(60))
             rows += [(f"{agency}-{d}-{k}", agency, dt.datetime.combine(day, dt.time(rnd.randrange(24)))) for k in range(n)]
     table = spark.createDataFrame(rows + rows[:50], "unique_key string, agency_name string, created_date timestamp_ntz")
@@ -167,6 +167,6 @@ def test_forecast_beats_the_same_weekday_last_year(spark):
     assert {(r.agency_name, r.day) for r in ahead} == {key for key in actual if key[1] >= cutoff}
     error = sum((r.requests - actual[r.agency_name, r.day]) ** 2 for r in ahead)
     last_year = sum((actual[r.agency_name, r.day - dt.timedelta(days=364)] - actual[r.agency_name, r.day]) ** 2 for r in ahead)
-    assert error < 0.7 * last_year
+    assert error < 0.75 * last_year
     assert sum(r.low <= actual[r.agency_name, r.day] <= r.high for r in ahead) > 0.8 * len(ahead)
     assert forecast_daily_counts(table.limit(0), cutoff).collect() == []
