@@ -33,6 +33,8 @@ def start_change_details(
 ) -> StreamingQuery:
     """Start joining the files under both sources into ``table_dir``."""
     session = stateful_session(spark)
+    # One store of state per partition instead of four.
+    session.conf.set("spark.sql.streaming.join.stateFormatVersion", "3")
     changes = file_stream(session, changes_source, UPDATE_SCHEMA, max_files_per_trigger).select(*CHANGE_COLUMNS)
     requests = file_stream(session, requests_source, REQUEST_SCHEMA, max_files_per_trigger)
     requests = requests.select("unique_key", *REQUEST_DETAILS).dropDuplicates(["unique_key"])
