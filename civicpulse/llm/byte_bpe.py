@@ -17,18 +17,24 @@ from __future__ import annotations
 import base64
 import functools
 import struct
+from collections.abc import Callable
 
 import ahocorasick
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.llm.chunks import ChunkMemory
+from civicpulse.llm.slices import in_slices
 
 # The split pattern published with the GPT-2 family of byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Pairs of tokens whose compatibility a worker remembers; bounds its memory, not the result.
+REMEMBERED_PAIRS = 300_000
+
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
     """Token bytes and their ranks from a ``.tiktoken`` file: base64 and rank per line."""
@@ -71,6 +77,8 @@ class BytePairCodec:
         """Whether merging the joint bytes of two tokens gives back these two tokens."""
         known = self._compatible.get((left, right))
         if known is None:
+            if len(self._compatible) > REMEMBERED_PAIRS:
+                self._compatible.clear()
             known = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
             self._compatible[left, right] = known
         return known
@@ -133,21 +141,27 @@ def bpe_functions(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PAT
     with open(ranks_path, "rb") as file:
         content = spark.sparkContext.broadcast(file.read())
 
-    def encode_batch(texts: pa.Array) -> pa.Array:
+    def encode_slice(texts: pa.Array) -> pa.Array:
         codec = _codec(content.value, pattern)
         return pa.array([codec.encode(text.as_py()) for text in texts], pa.binary())
 
-    def decode_batch(ids: pa.Array) -> pa.Array:
+    def decode_slice(ids: pa.Array) -> pa.Array:
         codec = _codec(content.value, pattern)
         return pa.array([codec.decode(run.as_py()) for run in ids], pa.binary())
 
-    def round_trip_batch(texts: pa.Array) -> pa.Array:
-        ids = encode_batch(texts)
-        return pa.StructArray.from_arrays([ids, decode_batch(ids)], names=["ids", "decoded"])
+    def round_trip_slice(texts: pa.Array) -> pa.Array:
+        ids = encode_slice(texts)
+        return pa.StructArray.from_arrays([ids, decode_slice(ids)], names=["ids", "decoded"])
+
+    def sliced(function: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+        def apply(values: pa.Array) -> pa.Array:
+            return in_slices(values, pc.fill_null(pc.binary_length(values), 0), function)
+
+        return apply
 
-    encode_column = F.arrow_udf(encode_batch, "binary")
-    round_trip_column = F.arrow_udf(round_trip_batch, "ids binary, decoded binary")
-    decode_column = F.arrow_udf(decode_batch, "binary")
+    encode_column = F.arrow_udf(sliced(encode_slice), "binary")
+    round_trip_column = F.arrow_udf(sliced(round_trip_slice), "ids binary, decoded binary")
+    decode_column = F.arrow_udf(sliced(decode_slice), "binary")
 
     def encode(text: Column) -> Column:
         return encode_column(text)

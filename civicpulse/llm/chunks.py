@@ -9,13 +9,16 @@ which makes remembering their tokens worthwhile.
 from __future__ import annotations
 
 import re
+from collections import ChainMap
 from collections.abc import Callable
 
 _SPACE_BEFORE_BLANK = re.compile(r" (?:\s|\Z)")
 _CHUNK_START = re.compile(r" (?=\S)")
 
-# Chunks a worker remembers before it starts afresh; bounds its memory, not the result.
-REMEMBERED_CHUNKS = 600_000
+# What a worker remembers before it starts afresh; bounds its memory, not the result. Long chunks, such as texts
+# without spaces, hardly ever repeat and are not kept.
+REMEMBERED_BYTES = 64 << 20
+LONGEST_REMEMBERED = 64
 
 
 class ChunkMemory:
@@ -27,6 +30,7 @@ class ChunkMemory:
     def __init__(self, encode_many: Callable[[list[str]], list[bytes]]):
         self._encode_many = encode_many
         self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
 
     def encode_text(self, text: str) -> bytes:
         """The encoded bytes of a whole text."""
@@ -34,9 +38,17 @@ class ChunkMemory:
             first, *rest = _CHUNK_START.split(text)
         else:
             first, *rest = text.split(" ")
-        if len(self._known) > REMEMBERED_CHUNKS:
+        if self._known_bytes > REMEMBERED_BYTES:
             self._known.clear()
+            self._known_bytes = 0
+        found = self._known
         if new := list(set(rest).difference(self._known)):
-            self._known.update(zip(new, self._encode_many([" " + chunk for chunk in new])))
+            encoded = dict(zip(new, self._encode_many([" " + chunk for chunk in new])))
+            kept = {chunk: ids for chunk, ids in encoded.items() if len(chunk) <= LONGEST_REMEMBERED}
+            self._known |= kept
+            # Each entry takes two objects and a place in the table besides its characters.
+            self._known_bytes += sum(map(len, kept)) + sum(map(len, kept.values())) + 150 * len(kept)
+            if len(kept) < len(encoded):
+                found = ChainMap(encoded, self._known)
         start = self._encode_many([first])[0] if first else b""
-        return start + b"".join(map(self._known.__getitem__, rest))
+        return start + b"".join(map(found.__getitem__, rest))
