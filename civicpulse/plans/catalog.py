@@ -20,9 +20,13 @@ from civicpulse.operators.forecasting import forecast_daily_counts
 from civicpulse.operators.grouping import group_count, row_total, top_values
 from civicpulse.operators.modeling import fit_resolution_model, predict_open
 from civicpulse.operators.sampling import sample_rows
+from civicpulse.operators.sentences import sentence_use
 from civicpulse.operators.stays import status_stays
+from civicpulse.operators.tiles import tile_counts
+from civicpulse.operators.worklist import open_worklist
 from civicpulse.plans import explore, jobs, reports
 from civicpulse.plans.release import publish_monthly_release as publish_release
+from civicpulse.plans.star import build_star_schema as publish_star
 from civicpulse.schema import UNSPECIFIED, UPDATE_SCHEMA, VALID_CHANNELS
 from civicpulse.sources.tables import read_padded, read_requests, read_table
 from civicpulse.streaming import (
@@ -30,7 +34,9 @@ from civicpulse.streaming import (
     read_hourly_counts,
     read_latest_state,
     read_loaded_exports,
+    read_surges,
     start_change_details,
+    start_daily_counts,
     start_export_loader,
     start_hourly_counts,
     start_latest_state,
@@ -399,6 +405,21 @@ def new_export_values(spark: SparkSession, folder: str) -> DataFrame:
     return explore.new_values(incremental_export_load(spark, folder), requests_table(spark, folder), PROFILED_COLUMNS)
 
 
+def request_map_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per web map tile and complaint type, from the zoom of a city to that of a street block."""
+    return tile_counts(requests_table(spark, folder), "complaint_type")
+
+
+def resolution_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """The standard sentences with which each agency reports what it did, and how often it uses them."""
+    return sentence_use(requests_table(spark, folder))
+
+
+def open_request_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request open after the latest changes, its age set against what such requests usually take."""
+    return open_worklist(apply_request_updates(spark, folder), explore.SNAPSHOT_CUTOFF)
+
+
 # Reports on the cleaned rows, shares over the raw row count.
 
 
@@ -521,6 +542,12 @@ def publish_monthly_release(spark: SparkSession, folder: str) -> DataFrame:
     return publish_release(spark, *inputs, job_dir(spark, "publish_monthly_release", *inputs))
 
 
+def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The refreshed snapshot as a fact table with five dimension tables; returns the fact table."""
+    snap, lines = table_path(folder, "service_requests"), table_path(folder, "request_export_lines")
+    return publish_star(spark, snap, lines, job_dir(spark, "build_star_schema", snap, lines))
+
+
 # Streams, run until the available input is processed.
 
 
@@ -560,3 +587,11 @@ def stream_changes_with_requests(spark: SparkSession, folder: str) -> DataFrame:
     base = job_dir(spark, "stream_changes_with_requests", changes, snapshot)
     _run_stream(start_change_details(spark, changes, snapshot, f"{base}/table", f"{base}/checkpoint"))
     return read_change_details(spark, f"{base}/table")
+
+
+def stream_complaint_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per complaint type, borough and day, marked where they are far above the weeks before."""
+    src = table_path(folder, "service_requests")
+    base = job_dir(spark, "stream_complaint_surges", src)
+    _run_stream(start_daily_counts(spark, src, f"{base}/table", f"{base}/checkpoint"))
+    return read_surges(spark, f"{base}/table")

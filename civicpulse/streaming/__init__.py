@@ -15,9 +15,11 @@ from civicpulse.streaming.change_details import compact_change_details, read_cha
 from civicpulse.streaming.change_state import compact_latest_state, read_latest_state, start_latest_state
 from civicpulse.streaming.export_loader import compact_loaded_exports, read_loaded_exports, start_export_loader
 from civicpulse.streaming.hourly_counts import compact_hourly_counts, read_hourly_counts, start_hourly_counts
+from civicpulse.streaming.surges import compact_daily_counts, read_surges, start_daily_counts
 
 __all__ = [
     "compact_change_details",
+    "compact_daily_counts",
     "compact_hourly_counts",
     "compact_latest_state",
     "compact_loaded_exports",
@@ -25,7 +27,9 @@ __all__ = [
     "read_hourly_counts",
     "read_latest_state",
     "read_loaded_exports",
+    "read_surges",
     "start_change_details",
+    "start_daily_counts",
     "start_export_loader",
     "start_hourly_counts",
     "start_latest_state",
