@@ -8,9 +8,9 @@ suffixes that can have an equal neighbour are ever sorted:
 1. Every string of ``LENGTH`` bytes has one *anchor*: the ``GRAM`` bytes in it with the
    smallest hash. Equal strings have equal anchors at the same place. About one position
    in 35 is an anchor; those that occur only once in the corpus are dropped.
-2. Repeated anchors are sent, with the bytes around them, to a task per anchor. Contexts that
-   are equal as a whole are settled before that, so a passage in very many documents
-   costs one row per task, not one per copy.
+2. Repeated anchors are sent to a task per anchor, with the bytes of those strings around them
+   that have this anchor. Contexts that are equal as a whole are settled before that, so a
+   passage in very many documents costs one row per task, not one per copy.
 3. There the suffixes that start around the anchor are sorted to ``LENGTH`` bytes by
    deep-shallow sorting: a multikey sort on eight bytes at a time down to ``SHALLOW`` bytes, then
    blind tries for groups that still agree. A trie compares a suffix with one leaf only and
@@ -59,20 +59,25 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(text number, position, gram hash)`` of all anchors of the texts, in order."""
+def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """``(text number, position, gram hash, first, n)`` of all anchors of the texts, in order.
+
+    The ``n`` strings that start from ``first`` on are those with this anchor.
+    """
     global _tables
     data = np.frombuffer(b"".join(texts), np.uint8)
     size = len(data)
     if size < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+        none = np.empty(0, np.int64)
+        return none, none, np.empty(0, np.uint64), none, none
     if len(_tables[0]) < size:
         _tables = (_powers(_BASE, size), _powers(pow(_BASE, -1, 1 << 64), size))
     # Hash of every gram from differences of one running sum.
     running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * _tables[0][:size])])
     grams = _mix((running[GRAM:] - running[:-GRAM]) * _tables[1][: size - GRAM + 1])
-    # Smallest hash in every window; the position in its low bits tells where it stands.
-    bits = np.uint64(size.bit_length())
+    # Smallest hash in every window; the position in its low bits tells where it stands. Equal high bits
+    # leave the choice to the order of positions, which is the same in equal strings.
+    bits = np.uint64(32)
     least = ((grams >> bits) << bits) | np.arange(len(grams), dtype=np.uint64)
     width, step = REACH + 1, 1
     while step * 2 <= width:
@@ -87,10 +92,13 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     long = lengths >= LENGTH
     np.add.at(inside, starts[long], 1)
     np.add.at(inside, ends[long] - LENGTH + 1, -1)
-    at = (least[np.cumsum(inside)[: len(least)] > 0] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    at = at[np.concatenate([[True], at[1:] != at[:-1]])] if len(at) else at
+    string = np.flatnonzero(np.cumsum(inside)[: len(least)] > 0)
+    at = (least[string] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    run = np.flatnonzero(np.diff(at, prepend=-1))
+    n = np.diff(run, append=len(at))
+    at = at[run]
     text = np.searchsorted(ends, at, side="right")
-    return text, at - starts[text], grams[at]
+    return text, at - starts[text], grams[at], string[run] - starts[text], n
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[bytes]]]:
@@ -123,7 +131,7 @@ def _anchor_rows(batches):
     held, size = [], 0
     for batch in batches:
         for ids, texts in _slices(batch):
-            text, at, gram = anchors(texts)
+            text, at, gram, _, _ = anchors(texts)
             held.append((ids[text], at, gram))
             size += len(at)
             if size >= _HELD_ANCHORS:
@@ -148,8 +156,7 @@ def _context_rows(batches):
     """
 
     def rows(held):
-        doc_id, at, size = (np.concatenate([h[k] for h in held]) for k in range(3))
-        contexts = np.concatenate([h[3] for h in held])
+        doc_id, at, first, n, contexts = (np.concatenate(column) for column in zip(*held))
         eights = np.ascontiguousarray(contexts).view("<u8")
         key = np.zeros(len(contexts), np.uint64)
         gram = np.zeros(len(contexts), np.uint64)
@@ -162,8 +169,6 @@ def _context_rows(batches):
         same = (key[order][1:] == key[order][:-1]) & (eights[order[1:]] == eights[order[:-1]]).all(axis=1)
         settled = np.zeros(len(key), bool)
         settled[order[1:]] = same
-        first = np.maximum(at - REACH, 0)
-        n = np.minimum(at, size - LENGTH) - first + 1
         return pa.record_batch(
             [
                 pa.array(np.where(settled, _mix(doc_id.astype(np.uint64) + at.astype(np.uint64)), gram).view(np.int64)),
@@ -175,18 +180,26 @@ def _context_rows(batches):
             names=["gram", "doc_id", "at", "n", "context"],
         )
 
+    column = np.arange(CONTEXT)
     held, count = [], 0
     for batch in batches:
-        for doc_id, text, places in zip(*(batch.column(c) for c in ("doc_id", "text", "places"))):
-            data = (text.as_py() or "").encode()
-            at = np.sort(places.values.to_numpy(zero_copy_only=False).astype(np.int64))
-            at = at[at + GRAM <= len(data)]
-            if not len(at) or len(data) < LENGTH:
-                continue
-            padded = np.frombuffer(b"\xff" * REACH + data + b"\xff" * REACH, np.uint8)
-            for part in np.array_split(at, -(-len(at) // _HELD_CONTEXTS)):
-                contexts = np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[part]
-                held.append((np.full(len(part), doc_id.as_py()), part, np.full(len(part), len(data)), contexts))
+        done = 0
+        for ids, texts in _slices(batch):
+            places = batch.column("places").slice(done, len(texts))
+            done += len(texts)
+            text, at, _, first, n = anchors(texts)
+            owner = np.repeat(np.arange(len(texts)), pc.list_value_length(places).to_numpy())
+            wanted = np.isin((text << 32) | at, (owner << 32) | places.flatten().to_numpy())
+            starts = np.cumsum([0] + [len(t) for t in texts])
+            padded = np.frombuffer(b"".join([b"\xff" * REACH, *texts, b"\xff" * REACH]), np.uint8)
+            windows = np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)
+            chosen = np.flatnonzero(wanted)
+            for part in np.array_split(chosen, -(-len(chosen) // _HELD_CONTEXTS)) if len(chosen) else ():
+                contexts = windows[starts[text[part]] + at[part]]
+                # Only the strings with this anchor are compared here; bytes around them are blanked.
+                left = (first[part] - at[part] + REACH)[:, None]
+                contexts[(column < left) | (column >= left + n[part][:, None] + LENGTH - 1)] = _PAD
+                held.append((ids[text[part]], at[part], first[part], n[part], contexts))
                 count += len(part)
                 if count >= _HELD_CONTEXTS:
                     yield rows(held)
