@@ -6,13 +6,15 @@ if its keyword occurs. Where detections overlap, the order of the rules decides:
 inside the interval of an earlier rule's detection is dropped, so "lesser general public
 license" is not also reported as "general public license".
 
-A null or empty text has no words and no detections.
+A null or empty text has no words and no detections. Repeated rows are scanned one by one, with equal results.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -57,15 +59,26 @@ def _compiled(rules: tuple[Rule, ...]) -> list[tuple[Rule, bytes, re.Pattern]]:
 def detect(words: bytes, rules: tuple[Rule, ...]) -> list[tuple[str, int, int, float]]:
     """Detections ``(label, first word, last word, weight)`` left after suppression, in text order."""
     kept: list[tuple[int, int, Rule]] = []
+    starts: list[int] = []  # of the kept detections in text order
+    reach: list[int] = []  # the furthest end of each and all before it
     for rule, keyword, pattern in _compiled(rules):
-        if keyword in words:
-            for match in pattern.finditer(words):
-                if not any(start <= match.start() and match.end() <= end for start, end, _ in kept):
-                    kept.append((*match.span(), rule))
-    return [
-        (rule.label, words.count(b" ", 0, start), words.count(b" ", 0, end), rule.weight)
-        for start, end, rule in sorted(kept, key=lambda d: d[:2])
-    ]
+        if keyword not in words:
+            continue
+        new = []
+        for match in pattern.finditer(words):
+            before = bisect_right(starts, match.start())
+            if not before or reach[before - 1] < match.end():
+                new.append((*match.span(), rule))
+        if new:
+            kept = sorted(kept + new, key=lambda d: d[:2])
+            starts = [start for start, _, _ in kept]
+            reach = list(accumulate((end for _, end, _ in kept), max))
+    found, word, counted = [], 0, 0
+    for start, end, rule in kept:
+        word += words.count(b" ", counted, start)
+        counted = start
+        found.append((rule.label, word, word + words.count(b" ", start, end), rule.weight))
+    return found
 
 
 def license_scan(phrases: dict[str, str], rules: list[Rule] | None = None):
