@@ -6,12 +6,14 @@ random order are both unlikely. All counts are distributed tables that grow with
 the distinct pairs of words in blocks of documents.
 
 No text is judged by a model that has seen it: texts are halved by a hash, and each half is scored by the
-counts of the trusted texts in the other one. So the scores of trusted texts can serve as thresholds.
+counts of the trusted texts in the other one. So the scores of trusted texts can serve as thresholds. The halves
+are cut in the middle between the hashes of the trusted texts, so both have some if there are two different ones.
 
 A text is kept if its perplexity does not exceed a high quantile of the trusted texts of its
 language, so that languages the model finds harder are not penalised. Languages without
 trusted text, and a null language, use the quantile of all trusted text. Empty and null texts
-have no perplexity and are not kept. Without any trusted text every other text is kept.
+have no perplexity and are not kept. With fewer than two different trusted texts nothing can set a threshold, and
+every other text is kept. Repeated rows have equal results.
 """
 
 from __future__ import annotations
@@ -53,11 +55,18 @@ def kneser_ney(pairs: DataFrame, n: str) -> DataFrame:
     return joined.select("context", "word", F.col(n).alias("count"), chance.alias("chance"))
 
 
-def _perplexities(docs: DataFrame, good: DataFrame) -> DataFrame:
+def _middle(docs: DataFrame, good: DataFrame) -> int | None:
+    """A hash with trusted texts on both sides of it; None without two different ones."""
+    known = docs.where(F.col("text").rlike(r"\S")).join(good, "doc_id", "left_semi").select(F.xxhash64("text").alias("hash"))
+    low, high = known.agg(F.min("hash"), F.max("hash")).first()
+    return None if low == high else (low + high) // 2
+
+
+def _perplexities(docs: DataFrame, good: DataFrame, middle: int) -> DataFrame:
     """``key`` and ``perplexity`` of all texts that have words."""
-    trusted = docs.join(good.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    trusted = docs.select("doc_id", "text").join(good.withColumn("trusted", F.lit(True)), "doc_id", "left")
     text = F.regexp_replace(F.lower("text"), _SINGLE, " $1 ")
-    rows = trusted.select(_key().alias("doc_id"), text.alias("text"), "trusted", F.pmod(F.xxhash64("text"), F.lit(2)).alias("half"))
+    rows = trusted.select(_key().alias("doc_id"), text.alias("text"), "trusted", (F.xxhash64("text") > middle).cast("int").alias("half"))
     halves = [storage.written(token_blocks(rows.where(F.col("half") == k), F.col("trusted")), "quality-blocks") for k in (0, 1)]
     counts = [half.where("word is not null").select("context", "word", *columns) for half, columns in zip(
         halves, (["n", F.lit(0).cast("long").alias("other")], [F.lit(0).cast("long").alias("n"), F.col("n").alias("other")])
@@ -81,8 +90,9 @@ def text_quality(docs: DataFrame, labels: DataFrame, *, quantile: float = 0.998)
     """
     good = storage.written(labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct(), "trusted-ids")
     rows = docs.select("doc_id", "lang", _key().alias("key"))
-    scored = storage.written(rows.join(_perplexities(docs, good), "key", "left").drop("key"), "perplexities")
-    known = scored.join(good, "doc_id", "left_semi")
+    middle = _middle(docs, good)
+    scored = storage.written(rows.join(_perplexities(docs, good, middle or 0), "key", "left").drop("key"), "perplexities")
+    known = scored.join(good, "doc_id", "left_semi").where(F.lit(middle is not None))
     limit = F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
     # Written first, so that Spark knows the size and broadcasts the limits unless there are very many languages.
     limits = storage.written(known.where("lang is not null").groupBy("lang").agg(limit), "language-limits")

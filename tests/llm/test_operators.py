@@ -6,6 +6,7 @@ import os
 import random
 import re
 import struct
+import time
 import zlib
 
 import numpy as np
@@ -258,6 +259,17 @@ def test_quality_thresholds_cover_all_trusted_texts(spark, docs):
         assert {r.threshold for r in decisions if r.lang == lang} == {max(trusted)}
 
 
+@pytest.mark.parametrize("trusted", [0, 1])
+def test_quality_keeps_all_without_a_threshold(spark, docs, trusted):
+    rnd = random.Random(9)
+    rows = [(i, " ".join(rnd.choices(["sun", "sea", "sand", "sky", "salt"], k=40)), "en", 1) for i in range(60)]
+    labels = spark.createDataFrame([(i, int(i < trusted)) for i in range(60)], "doc_id long, quality int")
+    # The column ``trusted`` only has a clashing name.
+    texts = spark.createDataFrame([*rows, (60, " ", "en", 1)], "doc_id long, text string, lang string, trusted int")
+    kept = {r.doc_id: r.keep for r in quality.text_quality(texts, labels).collect()}
+    assert kept == {i: i < 60 for i in range(61)}
+
+
 @pytest.mark.parametrize("letters", ["abcdefghijkl", "абвгдежзиклм"])
 def test_quality_rejects_real_words_in_random_order(spark, docs, letters):
     # Invented language in which each word is followed by one of two others.
@@ -328,3 +340,26 @@ def test_license_detections_and_suppression(spark, docs):
     assert [p.word for p in first.phrases] == [1, 5, 7] and first.n_words == 9
     assert {d.label for d in second.detections} == {"lgpl-2.1"}
     assert all(e.n_words == 0 and not e.phrases and not e.detections for e in empty)
+
+
+def test_license_detections_match_brute_force():
+    rules = tuple(license_rules.default_rules())
+    rnd = random.Random(4)
+    for _ in range(30):
+        notices = [_matches(re._parser.parse(rnd.choice(rules).pattern), rnd) for _ in range(12)]
+        words = b" ".join(f"{notice} word".encode() for notice in notices)
+        kept = []
+        for rule in rules:
+            for match in re.finditer(rf"(?<!\S)(?:{rule.pattern})(?!\S)".encode(), words):
+                if not any(a <= match.start() and match.end() <= b for a, b, _ in kept):
+                    kept.append((*match.span(), rule))
+        kept.sort(key=lambda d: d[:2])
+        wanted = [(r.label, words.count(b" ", 0, a), words.count(b" ", 0, b), r.weight) for a, b, r in kept]
+        assert wanted and license_scan.detect(words, rules) == wanted
+
+
+def test_license_scan_takes_a_text_of_very_many_notices():
+    words = b" ".join([b"licensed under the mit license"] * 100_000)
+    began = time.perf_counter()
+    assert len(license_scan.detect(words, tuple(license_rules.default_rules()))) >= 100_000
+    assert time.perf_counter() - began < 30
