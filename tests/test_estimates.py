@@ -98,6 +98,25 @@ def test_kmeans_matches_plain_lloyd_iterations(spark):
         assert sum(got[(g, c)][2] for c in range(3)) == 90
 
 
+def test_kmeans_rounds_shuffle_sums_instead_of_points(spark, capsys):
+    from civicpulse.operators.clustering import _assigner, _pack
+    from civicpulse.workspace import keep_table
+
+    points = spark.range(2_000_000).selectExpr("concat('type ', id % 3) as g", "double(id % 3 + id % 7 * 100) as _x", "double(0) as _y")
+    starts = spark.createDataFrame([(f"type {i}", [0.0, 1000.0, 250.0], [0.0, 0.0, 0.0]) for i in range(3)], "g string, cx array<double>, cy array<double>")
+    assigned = _assigner(_pack(points, "g"), "g", 4)(keep_table(starts, "centres"))
+    assigned.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+    got = {r.g: r for r in assigned.collect()}
+    assert sum(sum(r.n) for r in got.values()) == 2_000_000
+    for i in range(3):
+        r = got[f"type {i}"]
+        # 0 and 100 are nearest to the first centre, 200 to 600 to the third; the second has none and stays.
+        assert len(r.mx) == 3 and r.n[1] == 0 and r.mx[1] == 1000.0
+        assert abs(r.mx[0] - (i + 50)) < 0.01 and abs(r.mx[2] - (i + 400)) < 0.01
+
+
 def rows_of(df, group):
     return df.where((F.col("complaint_type") == group) & F.col("x").isNotNull() & ~F.isnan("x")).collect()
 
