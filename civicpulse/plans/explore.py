@@ -30,6 +30,7 @@ from civicpulse.operators.ranking import dense_rank_desc, group_mode, rank_withi
 from civicpulse.operators.stats import partition_stats
 from civicpulse.operators.survival import closing_curve
 from civicpulse.schema import CLOSED, UNSPECIFIED, VALID_CHANNELS
+from civicpulse.workspace import keep_table
 
 # Default snapshot cut-off for the open backlog.
 SNAPSHOT_CUTOFF = dt.datetime(2023, 1, 1)
@@ -231,6 +232,9 @@ def canonical_agencies(raw: DataFrame) -> DataFrame:
     names = raw.select(acronym.alias("_acronym"), repaired.alias("_name")).where("_name is not null")
     counts = names.groupBy("_acronym", "_name").agg(F.count(F.lit(1)).alias("_n"))
     best = counts.groupBy("_acronym").agg(F.min(F.struct(-F.col("_n"), "_name")).getField("_name").alias("_name"))
+    # Written first, so that Spark knows how small it is and leaves the rows where they are; a shuffle by
+    # acronym would send all requests of a large agency to one task.
+    best = keep_table(best, "agency-names")
     joined = raw.withColumn("_key", acronym).join(best, F.col("_key") == F.col("_acronym"), "left")
     return joined.withColumns({"agency": F.col("_key"), "agency_name": F.col("_name")}).select(*raw.columns)
 

@@ -170,6 +170,15 @@ def test_canonical_agency_names(spark):
     assert got == [("MAY", "Mayor’s Office")] * 4 + [("X", "A")] * 2
 
 
+def test_requests_of_a_large_agency_are_not_shuffled_together(spark, capsys):
+    from civicpulse.plans.explore import canonical_agencies
+
+    rows = spark.range(2_000_000).selectExpr("string(id) as unique_key", "if(id % 10 = 0, 'b', 'a') as agency", "'Office' as agency_name")
+    canonical_agencies(rows).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_forecast_beats_the_same_weekday_last_year(spark):
     # Made-up requests: weekday, season and a step in the level, with counts that scatter around them.
     rnd = random.Random(9)
