@@ -63,3 +63,13 @@ def test_job_folders_are_stable_per_input():
     a = workspace.job_dir(session, "clean", "/data/x.parquet")
     assert a == workspace.job_dir(session, "clean", "/data/x.parquet")
     assert a != workspace.job_dir(session, "clean", "/data/y.parquet")
+
+
+def test_published_tables_are_compressed_with_zstd(spark, scratch):
+    from pathlib import Path
+
+    from civicpulse.workspace import publish
+
+    publish(spark.range(10), f"{scratch}/table")
+    files = [p.name for p in Path(scratch).glob("table/version=*/*.parquet")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
