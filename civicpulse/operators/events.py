@@ -99,9 +99,10 @@ def link_reports(
     visits = (
         reports.where("topic is not null and day is not null and (address is not null or x is not null)")
         .groupBy(*where)
-        .agg(F.min("report").alias("visit"), F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("n"))
+        .agg(F.min("report").alias("smallest"), F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("n"))
     )
-    visits = keep_table(visits, "visits")
+    # Links are shuffled many times, so they hold numbers instead of the reports' longer keys.
+    visits = keep_table(visits.withColumn("visit", F.monotonically_increasing_id()), "visits")
 
     # Addresses that share a point count as one place there.
     point = Window.partitionBy("topic", "day", "x", "y")
@@ -118,9 +119,9 @@ def link_reports(
         .unionByName(_nearby(at_point.where("own = visit"), distance))
     )
     events = visits.join(connected_components(links).withColumnRenamed("node", "visit"), "visit", "left")
-    events = events.withColumn("event_id", F.coalesce("component", "visit"))
-    sizes = events.groupBy("event_id").agg(F.sum("n").alias("reports"))
-    events = events.join(sizes, "event_id").select(*[F.col(c).alias(f"_{c}") for c in where], "event_id", "reports")
+    events = events.withColumn("event", F.coalesce("component", "visit"))
+    sizes = events.groupBy("event").agg(F.min("smallest").alias("event_id"), F.sum("n").alias("reports"))
+    events = events.join(sizes, "event").select(*[F.col(c).alias(f"_{c}") for c in where], "event_id", "reports")
     same = [reports[c].eqNullSafe(events[f"_{c}"]) for c in where]
     return reports.join(events, same, "left").select(
         F.col("report").alias(key), F.coalesce("event_id", "report").alias("event_id"), F.coalesce("reports", F.lit(1)).alias("reports")

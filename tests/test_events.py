@@ -103,3 +103,15 @@ def test_components_of_paths_stars_and_rings(spark):
     assert {r.node: r.component for r in got} == components(linked, [(a, b) for a, b in links if a != b])
     assert len(got) == len(linked)
     assert connected_components(spark.createDataFrame([], "a string, b string")).collect() == []
+
+
+def test_links_hold_numbers_instead_of_report_keys(spark, monkeypatch):
+    from civicpulse.operators import events
+
+    seen, components = [], events.connected_components
+    monkeypatch.setattr(events, "connected_components", lambda links: seen.append(links.dtypes) or components(links))
+    rows = [(f"r{i}", "Noise", dt.datetime(2022, 1, 1 + i, 12), "1 Elm St", None, None) for i in (2, 0, 1, 5)]
+    columns = "unique_key string, complaint_type string, created_date timestamp_ntz, incident_address string, x_coordinate double, y_coordinate double"
+    got = {tuple(r) for r in events.link_reports(spark.createDataFrame(rows, columns)).collect()}
+    assert got == {("r0", "r0", 3), ("r1", "r0", 3), ("r2", "r0", 3), ("r5", "r5", 1)}
+    assert seen == [[("a", "bigint"), ("b", "bigint")]]
