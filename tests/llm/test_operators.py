@@ -10,11 +10,13 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from civicpulse.llm import (
     byte_bpe,
+    chunks,
     decontamination,
     jaccard_join,
     license_rules,
@@ -363,3 +365,52 @@ def test_license_scan_takes_a_text_of_very_many_notices():
     began = time.perf_counter()
     assert len(license_scan.detect(words, tuple(license_rules.default_rules()))) >= 100_000
     assert time.perf_counter() - began < 30
+
+
+def test_chunks_in_use_stay_remembered(monkeypatch):
+    monkeypatch.setattr(chunks, "REMEMBERED_BYTES", 4000)
+    encoded = []
+    memory = chunks.ChunkMemory(lambda text: encoded.append(text) or text.encode())
+    long = "y" * 100
+    for k in range(100):
+        text = f"start often {k} {long} {long}  end"
+        assert memory.encode_text(text) == text.encode()
+    assert encoded.count(" often") == 1
+    assert encoded.count(" " + long) == 100  # once per text
+
+
+def test_tokens_of_odd_texts_equal_the_public_tokenizer():
+    from tokenizers import Tokenizer
+
+    with open(_tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
+        content = file.read()
+    public = Tokenizer.from_str(content)
+    public.encode_special_tokens = True
+    encode = token_files._tokenizer(content)
+    rnd = random.Random(2)
+    parts = [*" \n\t\x1c\x85　 aabcethes'sdré한🙂12#|.,́ ", " the", "<|endoftext|>", "x" * 70]
+    for _ in range(3000):
+        text = "".join(rnd.choices(parts, k=rnd.randrange(25)))
+        ids = public.encode(text, add_special_tokens=False).ids
+        assert encode(text) == struct.pack(f"<{len(ids)}I", *ids)
+
+
+def test_token_files_code_each_document_once(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "FILE_TOKENS", 500)
+    coded = spark.sparkContext.accumulator(0)
+    pack = token_files.pack
+
+    def counted(*arguments):
+        coded.add(1)
+        return pack(*arguments)
+
+    rows = [(None if k == 7 else (k * 37) % 200 - 50, struct.pack("<20I", *range(k, k + 20))) for k in range(200)]
+    tokens = storage.written(spark.createDataFrame(rows, "doc_id long, ids binary").repartition(3), "test-ids")
+    monkeypatch.setattr(token_files, "pack", counted)
+    path = storage.new_folder(spark, "test-token-files")
+    token_files.write_token_files(tokens, path)
+    got = sorted(token_files.read_token_files(spark, path).collect(), key=lambda r: r.start)
+    assert [(r.doc_id, bytes(r.ids)) for r in got] == sorted(rows, key=lambda r: (r[0] is not None, r[0]))
+    assert [r.start for r in got] == [20 * k for k in range(200)]
+    assert coded.value == len(rows)
+    assert spark.read.parquet(f"{path}/blocks").select("file_no").distinct().count() > 1
