@@ -414,3 +414,12 @@ def test_token_files_code_each_document_once(spark, monkeypatch):
     assert [r.start for r in got] == [20 * k for k in range(200)]
     assert coded.value == len(rows)
     assert spark.read.parquet(f"{path}/blocks").select("file_no").distinct().count() > 1
+
+
+def test_repeated_anchors_are_moved_in_few_bits():
+    text = "".join(random.Random(3).choices("abcdefgh ", k=400))
+    batch = pa.record_batch([pa.array(range(50)), pa.array([text] * 50)], names=["doc_id", "text"])
+    (rows,) = repeated_strings._anchor_rows([batch])
+    gram, salt = (rows.column(name).to_numpy() for name in ("gram", "salt"))
+    assert salt.max() == 49 and not (gram & 0xFFFF).any()
+    assert len(set(zip(gram, salt))) == len(gram) and all(rows.column("repeated").to_pylist())
