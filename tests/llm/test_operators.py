@@ -379,6 +379,19 @@ def test_chunks_in_use_stay_remembered(monkeypatch):
     assert encoded.count(" " + long) == 100  # once per text
 
 
+def test_each_distinct_chunk_of_many_texts_is_encoded_once(monkeypatch):
+    monkeypatch.setattr(chunks, "REMEMBERED_BYTES", 4000)
+    encoded = []
+    memory = chunks.ChunkMemory(lambda text: encoded.append(text) or text.encode())
+    # Far more made-up words than are remembered, in changing order.
+    words = [f"w{k}" for k in range(3000)]
+    texts = ["", None, " ", "a  b ", *[" ".join(["", *words[k:], *words[:k]]) for k in range(0, 3000, 300)], "x"]
+    assert memory.encode_texts(pa.array(texts)).to_pylist() == [(text or "").encode() for text in texts]
+    assert all(encoded.count(f" {word}") == 1 for word in words[::100])
+    assert memory.encode_texts(pa.array(texts)[2:4]).to_pylist() == [b" ", b"a  b "]
+    assert memory.encode_texts(pa.array([], pa.string())).to_pylist() == []
+
+
 def test_tokens_of_odd_texts_equal_the_public_tokenizer():
     from tokenizers import Tokenizer
 
