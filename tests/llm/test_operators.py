@@ -379,6 +379,23 @@ def test_chunks_in_use_stay_remembered(monkeypatch):
     assert encoded.count(" " + long) == 100  # once per text
 
 
+def test_workers_forget_the_words_of_a_similarity_join(spark, docs):
+    def remembered(batches):
+        for _ in batches:
+            yield pa.record_batch([pa.array([len(vars(jaccard_join)["_word_hashes"])])], names=["words"])
+
+    jaccard_join.similar_documents(docs, n=3, percent=90).collect()
+    held = spark.range(0, 64, 1, 16).mapInArrow(remembered, "words long").collect()
+    assert {row.words for row in held} == {0}
+
+
+def test_checked_encoding_gives_the_ids_and_whether_they_decode(spark, docs):
+    path = _tokenizer("byte_bpe_50k.tiktoken")
+    encode, _, _ = byte_bpe.bpe_functions(spark, path)
+    both = docs.select(encode(F.col("text")).alias("ids"), byte_bpe.checked_encoding(spark, path)(F.col("text")).alias("checked"))
+    assert both.where("ids = checked.ids and checked.decodes").count() == docs.count()
+
+
 def test_each_distinct_chunk_of_many_texts_is_encoded_once(monkeypatch):
     monkeypatch.setattr(chunks, "REMEMBERED_BYTES", 4000)
     encoded = []
